@@ -8,9 +8,6 @@ and cuts excess that is made only of trailing spaces.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,19 +39,22 @@ def join_array(c: str | Column, sep: str) -> Column:
     return F.array_join(_col(c), sep)
 
 
-_SPACES = re.compile(r"\s+")
+def _normal_form_udf():
+    """Build the pandas UDF inside a function so that it ships to Python
+    workers by value and needs nothing but the standard library there."""
+
+    def normalize(values: pd.Series) -> pd.Series:
+        import re as re_
+        import unicodedata as ud
 
+        spaces = re_.compile(r"\s+")
 
-def _normal_form_value(value: str | None) -> str | None:
-    if value is None:
-        return None
-    folded = unicodedata.normalize("NFC", value).lower()
-    return _SPACES.sub(" ", folded).strip()
+        def one(value: str) -> str:
+            return spaces.sub(" ", ud.normalize("NFC", value).lower()).strip()
 
+        return values.map(one, na_action="ignore")
 
-@F.pandas_udf(StringType())
-def _normal_form_udf(values: pd.Series) -> pd.Series:
-    return values.map(_normal_form_value, na_action="ignore")
+    return F.pandas_udf(normalize, StringType())
 
 
 def normal_form(c: str | Column) -> Column:
@@ -63,4 +63,4 @@ def normal_form(c: str | Column) -> Column:
     Spark has no Unicode normalisation function, so this runs as an
     Arrow-batched pandas UDF. Apply it to distinct values, not to every line.
     """
-    return _normal_form_udf(_col(c))
+    return _normal_form_udf()(_col(c))
