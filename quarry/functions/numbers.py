@@ -32,8 +32,11 @@ def overflows_decimal(c: str | Column, precision: int, scale: int) -> Column:
 
 
 def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
-    """Round half away from zero and store as ``decimal(precision, scale)``."""
-    return round_half_away(c, scale).cast(f"decimal({precision},{scale})")
+    """Round half away from zero and store as ``decimal(precision, scale)``; null on overflow.
+
+    Loads check :func:`overflows_decimal` first and fail instead of storing a null.
+    """
+    return round_half_away(c, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def parse_integer(text: str | Column, spark_type: str = "bigint") -> Column:

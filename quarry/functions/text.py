@@ -29,9 +29,14 @@ def too_long(c: str | Column, limit: int) -> Column:
 
 
 def fit_varchar(c: str | Column, limit: int) -> Column:
-    """The value as ``varchar(limit)`` stores it: trailing spaces beyond the limit cut."""
+    """The value as ``varchar(limit)`` stores it: trailing spaces beyond the limit cut.
+
+    A value that is too long even without its trailing spaces is left whole,
+    so that the length check still sees it.
+    """
     value = _col(c)
-    return F.when(F.length(value) > limit, F.substring(value, 1, limit)).otherwise(value)
+    cut = (F.length(value) > limit) & ~too_long(value, limit)
+    return F.when(cut, F.substring(value, 1, limit)).otherwise(value)
 
 
 def join_array(c: str | Column, sep: str) -> Column:

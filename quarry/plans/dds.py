@@ -305,9 +305,19 @@ def link_order_product(lines: DataFrame, orders_: DataFrame, products_: DataFram
     return assign_keys(rows, "link_id")
 
 
+def discount_report(lines: DataFrame) -> DataFrame:
+    """Staging discounts that the fact's ``decimal(3,2)`` column cannot hold, as a report row."""
+    return check_decimal(lines.select("discount"), "discount", 3, 2).agg(
+        F.lit("link_order_product").alias("table_name"),
+        F.lit("decimal_3_2").alias("check_name"),
+        F.lit("discount").alias("columns"),
+        F.count(F.lit(1)).cast("long").alias("violations"),
+    )
+
+
 def require_discounts_fit(lines: DataFrame) -> None:
     """Fail before the fact load if a discount does not fit ``decimal(3,2)``."""
-    n = check_decimal(lines.select("discount"), "discount", 3, 2).count()
+    n = discount_report(lines).first()["violations"]
     if n:
         raise ConstraintViolation([("link_order_product", "decimal_3_2", "discount", n)])
 
@@ -349,7 +359,6 @@ def build_table(
     if table == "link_order_customer":
         return link_order_customer(lines, need("orders"), need("customers"))
     if table == "link_order_product":
-        require_discounts_fit(lines)
         return link_order_product(lines, need("orders"), need("products"))
     raise KeyError(table)
 
@@ -365,6 +374,8 @@ def _query(table: str):
         lines = staging.order_lines(spark, folder)
         people = staging.region_managers(spark, folder)
         built: dict[str, DataFrame] = {}
+        if table == "link_order_product":
+            require_discounts_fit(lines)
         result = build_table(spark, lines, people, table, built)
         for name, df in built.items():
             if name in _TEXT_CHECKED:

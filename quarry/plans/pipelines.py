@@ -1,0 +1,128 @@
+"""Whole-model builds: stage, check, then publish to a new location.
+
+Each table is built from staging and from the staged copies of the tables it
+looks up, and staged under the session's checkpoint folder, which cuts the
+lineage: later tables read stored dimensions instead of re-running their
+plans, and a lost executor costs a re-read, not a rebuild. When every table
+is staged, all declared constraints are checked; only if none is violated are
+the tables written to ``<root>/<run id>/<table>``, link, property and fact
+tables laid out by ``order_id``. A failed check writes nothing under
+``root``, and every rebuild goes to a new run folder, so a rerun after a stop
+starts clean and never mixes with an earlier build.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.operators.checks import enforce, table_report
+from quarry.plans import dds, dm
+from quarry.runtime import materialize, scratch_path
+from quarry.sources import staging
+from quarry.sources.tables import write_table
+
+DM_AUDITS = ("audit_product_duplicates", "audit_order_duplicates")
+
+
+def new_run_folder(root: str) -> str:
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _sizes(spark: SparkSession, run: str, names: list[str]) -> DataFrame:
+    """(table_name, row_count) of each published table, read back from storage."""
+    parts = [
+        spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.col("row_count").cast("long")
+        )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _publish(run: str, tables: dict[str, DataFrame], layout: dict[str, tuple[str, ...]]) -> None:
+    for name, df in tables.items():
+        write_table(df, f"{run}/{name}", layout.get(name, ()))
+
+
+def build_dm(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, DataFrame]:
+    """Build, check and publish the dimension-layer model; returns (run folder, sizes)."""
+    staged: dict[str, DataFrame] = {}
+    for table in dm.TABLES:
+        staged[table] = materialize(dm.build_table(lines, table, staged), f"dm-{table}")
+    audits = {
+        "audit_product_duplicates": materialize(dm.audit_product_duplicates(staged["product"]), "dm-audit-product"),
+        "audit_order_duplicates": materialize(dm.audit_order_duplicates(staged["orders"]), "dm-audit-order"),
+    }
+    enforce(reduce(DataFrame.unionByName, [table_report(staged[t], dm.SPECS[t]) for t in dm.TABLES]))
+    run = new_run_folder(root)
+    _publish(run, {**staged, **audits}, {t: dm.SPECS[t].cluster_by for t in dm.TABLES})
+    return run, _sizes(spark, run, list(dm.TABLES) + list(DM_AUDITS))
+
+
+def build_dds(spark: SparkSession, lines: DataFrame, people: DataFrame, root: str) -> tuple[str, DataFrame]:
+    """Build, check and publish the detail-store model; returns (run folder, sizes)."""
+    staged: dict[str, DataFrame] = {}
+    for table in dds.TABLES:
+        staged[table] = materialize(dds.build_table(spark, lines, people, table, staged), f"dds-{table}")
+    # Property loads were staged as inputs of the property table; they are not tables.
+    tables = {t: staged[t] for t in dds.TABLES}
+    enforce(model_report(spark, tables, dds.SPECS, True).unionByName(dds.discount_report(lines)))
+    run = new_run_folder(root)
+    _publish(run, tables, {t: dds.SPECS[t].cluster_by for t in dds.TABLES})
+    return run, _sizes(spark, run, list(dds.TABLES))
+
+
+def model_report(spark: SparkSession, tables: dict[str, DataFrame], specs: dict, with_parents: bool) -> DataFrame:
+    """Every declared constraint of every table, with its violation count."""
+    return reduce(
+        DataFrame.unionByName,
+        [
+            table_report(tables[t], specs[t], parents=tables if with_parents else None)
+            for t in specs
+            if t in tables
+        ],
+    )
+
+
+# ---------------------------------------------------------------- queries
+
+
+def build_dm_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the dimension-layer model from ``folder`` into a new run folder; table sizes."""
+    lines = staging.order_lines(spark, folder)
+    _, sizes = build_dm(spark, lines, scratch_path(spark, "dm-model"))
+    return sizes
+
+
+def build_dds_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the detail-store model from ``folder`` into a new run folder; table sizes."""
+    lines = staging.order_lines(spark, folder)
+    people = staging.region_managers(spark, folder)
+    _, sizes = build_dds(spark, lines, people, scratch_path(spark, "dds-model"))
+    return sizes
+
+
+def dds_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary keys, required columns and foreign keys of every detail-store table, checked."""
+    lines = staging.order_lines(spark, folder)
+    people = staging.region_managers(spark, folder)
+    staged: dict[str, DataFrame] = {}
+    for table in dds.TABLES:
+        staged[table] = materialize(dds.build_table(spark, lines, people, table, staged), f"dds-{table}")
+    tables = {t: staged[t] for t in dds.TABLES}
+    return model_report(spark, tables, dds.SPECS, True).unionByName(dds.discount_report(lines))
+
+
+def dm_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Required columns and text limits of every dimension-layer table, checked."""
+    lines = staging.order_lines(spark, folder)
+    staged: dict[str, DataFrame] = {}
+    for table in dm.TABLES:
+        staged[table] = materialize(dm.build_table(lines, table, staged), f"dm-{table}")
+    return model_report(spark, staged, dm.SPECS, False)

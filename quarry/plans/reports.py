@@ -128,6 +128,8 @@ def _dds(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]
     lines = staging.order_lines(spark, folder)
     people = staging.region_managers(spark, folder)
     built: dict[str, DataFrame] = {}
+    if "link_order_product" in tables:
+        dds.require_discounts_fit(lines)
     for table in tables:
         if table not in built:
             built[table] = dds.build_table(spark, lines, people, table, built)
