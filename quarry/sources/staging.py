@@ -57,6 +57,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching the stored table, for file-stream sources, which need a folder or a glob."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def scan_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one stored table; with a schema, columns are read as declared."""
     reader = spark.read
