@@ -278,30 +278,81 @@ def approx_staging_cardinality(lines: DataFrame, lg_config_k: int = 14) -> DataF
 # ---------------------------------------------------------------- queries
 
 
-def _lines_query(fn):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(staging.order_lines(spark, folder))
-
-    run.__name__ = fn.__name__
-    run.__doc__ = fn.__doc__
-    return run
-
-
-queries = {
-    name: _lines_query(fn)
-    for name, fn in {
-        "customer_name_conflicts": customer_name_conflicts,
-        "customer_segment_conflicts": customer_segment_conflicts,
-        "product_name_conflicts": product_name_conflicts,
-        "product_subcategory_conflicts": product_subcategory_conflicts,
-        "subcategory_category_conflicts": subcategory_category_conflicts,
-        "city_in_many_states": city_in_many_states,
-        "dictionary_spelling_variants": dictionary_spelling_variants,
-        "staging_not_null_violations": staging_not_null_violations,
-        "staging_length_violations": staging_length_violations,
-        "discount_overflow_lines": discount_overflow_lines,
-        "order_line_row_id_repeats": order_line_row_id_repeats,
-        "staging_column_profile": staging_column_profile,
-        "approx_staging_cardinality": approx_staging_cardinality,
-    }.items()
-}
+def customer_name_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes typed with more than one name spelling."""
+    return customer_name_conflicts(staging.order_lines(spark, folder))
+
+
+def customer_segment_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes that appear under more than one segment."""
+    return customer_segment_conflicts(staging.order_lines(spark, folder))
+
+
+def product_name_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes typed with more than one name spelling."""
+    return product_name_conflicts(staging.order_lines(spark, folder))
+
+
+def product_subcategory_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes typed under more than one category and subcategory pair."""
+    return product_subcategory_conflicts(staging.order_lines(spark, folder))
+
+
+def subcategory_category_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Subcategory names that occur under more than one category."""
+    return subcategory_category_conflicts(staging.order_lines(spark, folder))
+
+
+def city_in_many_states_query(spark: SparkSession, folder: str) -> DataFrame:
+    """City names used in more than one (country, state) place."""
+    return city_in_many_states(staging.order_lines(spark, folder))
+
+
+def dictionary_spelling_variants_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary values that differ only in case, spacing or Unicode form."""
+    return dictionary_spelling_variants(staging.order_lines(spark, folder))
+
+
+def staging_not_null_violations_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines missing a value that a warehouse table requires, per column."""
+    return staging_not_null_violations(staging.order_lines(spark, folder))
+
+
+def staging_length_violations_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines too long for their dimension-layer column, per column."""
+    return staging_length_violations(staging.order_lines(spark, folder))
+
+
+def discount_overflow_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose discount does not fit the detail-store fact's decimal(3,2)."""
+    return discount_overflow_lines(staging.order_lines(spark, folder))
+
+
+def order_line_row_id_repeats_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Row ids delivered more than once, telling repeats from changed re-sends."""
+    return order_line_row_id_repeats(staging.order_lines(spark, folder))
+
+
+def staging_column_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every staging column."""
+    return staging_column_profile(staging.order_lines(spark, folder))
+
+
+def approx_staging_cardinality_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct values of every staging column, in one pass."""
+    return approx_staging_cardinality(staging.order_lines(spark, folder))
+
+
+def region_manager_conflicts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions with more than one responsible person."""
+    return region_manager_conflicts(staging.region_managers(spark, folder))
+
+
+def returns_unknown_orders_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned order codes that match no staging order."""
+    return returns_unknown_orders(staging.order_returns(spark, folder), staging.order_lines(spark, folder))
+
+
+def regions_without_manager_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging regions that no person is responsible for."""
+    return regions_without_manager(staging.order_lines(spark, folder), staging.region_managers(spark, folder))
