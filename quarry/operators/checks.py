@@ -150,3 +150,31 @@ def checked(df: DataFrame, spec: TableSpec, **kwargs) -> DataFrame:
     """Run the table's checks now and return ``df`` if it passes."""
     enforce(table_report(df, spec, **kwargs))
     return df
+
+
+def require_line_rules(
+    lines: DataFrame,
+    required: Sequence[str] = (),
+    limits: Mapping[str, int] | None = None,
+    decimals: Mapping[str, tuple[int, int]] | None = None,
+    table: str = "staging",
+) -> None:
+    """Fail before a load if staging values break the rules of the columns they feed.
+
+    A dimension holds the distinct values of its staging columns, so a null
+    or too-long value on any line is exactly a null or too-long member. One
+    scan with one aggregate checks every rule at once, without building the
+    tables first.
+    """
+    checks: list[tuple[str, str, Column]] = []
+    checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in required]
+    checks += [(f"max_length_{n}", c, F.count_if(too_long(c, n))) for c, n in (limits or {}).items()]
+    checks += [
+        (f"decimal_{p}_{s}", c, F.count_if(overflows_decimal(c, p, s))) for c, (p, s) in (decimals or {}).items()
+    ]
+    if not checks:
+        return
+    row = lines.agg(*[agg.alias(f"__c{i}") for i, (_, _, agg) in enumerate(checks)]).first()
+    bad = [(table, check, column, row[f"__c{i}"]) for i, (check, column, _) in enumerate(checks) if row[f"__c{i}"]]
+    if bad:
+        raise ConstraintViolation(bad)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.runtime import default_buckets
+from quarry.runtime import default_buckets, materialize
 
 _BUCKET = "__key_bucket"
 _ROW = "__key_row"
@@ -31,11 +31,11 @@ _POS = "__key_pos"
 _PART = "__key_part"
 
 
-def _offsets(sizes: DataFrame, by: str, start: int | Column) -> DataFrame:
-    """Running row count before each bucket; ``sizes`` has one row per bucket."""
-    running = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _offsets(sizes: DataFrame, by: str, start: int | Column, groups: Sequence[str] = ()) -> DataFrame:
+    """Running row count before each bucket; ``sizes`` has one row per (group and) bucket."""
+    running = Window.partitionBy(*groups).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return sizes.select(
-        by, (F.sum(_SIZE).over(running) - F.col(_SIZE) + start - 1).alias(_OFFSET)
+        *groups, by, (F.sum(_SIZE).over(running) - F.col(_SIZE) + start - 1).alias(_OFFSET)
     )
 
 
@@ -46,6 +46,7 @@ def assign_keys(
     distinct: bool = False,
     buckets: int | None = None,
     start: int | Column = 1,
+    group: str | None = None,
 ) -> DataFrame:
     """Prepend ``key``: consecutive longs from ``start`` over the rows of ``df``.
 
@@ -55,10 +56,14 @@ def assign_keys(
     map-side combine runs first. Identical rows may tie; they get different
     keys, and which copy gets which key does not matter.
     ``start`` may be a column holding a one-row scalar, such as
-    ``max(id) + 1`` of a stored table.
+    ``max(id) + 1`` of a stored table. With ``group``, numbering restarts
+    for each value of that column, so several small tables stacked in one
+    DataFrame are keyed in one pass; the offset table then has one row per
+    group and bucket.
     """
     cols = df.columns
     n = buckets or default_buckets(df.sparkSession)
+    groups = [group] if group else []
     bucketed = df.withColumn(
         _BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
     ).repartition(n, _BUCKET)
@@ -67,12 +72,16 @@ def assign_keys(
     numbered = bucketed.withColumn(
         _ROW,
         F.row_number().over(
-            Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+            Window.partitionBy(*groups, _BUCKET).orderBy(*[F.col(c).asc_nulls_last() for c in cols])
         ),
     )
-    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
-    offsets = _offsets(sizes, _BUCKET, start)
-    return numbered.join(F.broadcast(offsets), _BUCKET).select(
+    # Bucket sizes are read off the numbered rows (the largest row number),
+    # so both branches read the same shuffle output and the input is computed
+    # once; counting the bucketed rows directly would let column pruning
+    # change that shuffle and run the input twice.
+    sizes = numbered.groupBy(*groups, _BUCKET).agg(F.max(_ROW).alias(_SIZE))
+    offsets = _offsets(sizes, _BUCKET, start, groups)
+    return numbered.join(F.broadcast(offsets), [*groups, _BUCKET]).select(
         (F.col(_OFFSET) + F.col(_ROW)).cast("long").alias(key), *cols
     )
 
@@ -89,17 +98,19 @@ def assign_ordered_keys(
 
     Rows are range-partitioned on ``order_by`` followed by every column as a
     tie-breaker, so that one hot value of the ordering column still spreads
-    over many tasks. The numbered layout is checkpointed (reliably, in the
-    session's checkpoint folder) before the per-partition counts are taken.
+    over many tasks. Each row's position (partition index and row number
+    within the partition) is stored with it under the session's checkpoint
+    folder before the per-partition counts are taken, so both passes read
+    the same positions, computed once.
     """
     cols = df.columns
     n = partitions or default_buckets(df.sparkSession)
     order = list(order_by) + [F.col(c).asc_nulls_last() for c in cols]
-    staged = (
+    staged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn(_POS, F.monotonically_increasing_id()),
+        "ordered-keys",
     )
     part = F.shiftright(F.col(_POS), 33)
     sizes = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_SIZE))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import to_decimal
-from quarry.operators.checks import ConstraintViolation, check_decimal, checked
+from quarry.operators.checks import ConstraintViolation, check_decimal, checked, require_line_rules
 from quarry.operators.keys import assign_keys
 from quarry.operators.modeling import build_link, lookup, merge_variants, property_rows
 from quarry.sources import staging
@@ -315,6 +315,70 @@ def discount_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def dictionaries(lines: DataFrame) -> DataFrame:
+    """Every single-column dictionary at once: (dictionary, value, id), ids 1..n per dictionary."""
+    stacked = F.array(
+        *[F.struct(F.lit(t).alias("dictionary"), F.col(src).alias("value")) for t, (src, _, _) in SINGLE.items()]
+    )
+    values = lines.select(F.inline(stacked)).distinct()
+    return assign_keys(values, "id", group="dictionary")
+
+
+def dictionary_from(stack: DataFrame, table: str) -> DataFrame:
+    """One dictionary out of :func:`dictionaries`, with its own column names."""
+    _, key, name = SINGLE[table]
+    return stack.where(F.col("dictionary") == table).select(F.col("id").alias(key), F.col("value").alias(name))
+
+
+GRAIN_COLUMNS = ("ship_mode", "customer_id", "postal_code", "order_date", "ship_date", "region")
+
+
+def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
+    """Distinct order attributes with the order key: one join with the order table for all
+    order-level links and properties."""
+    return _order_key(lines.select("order_id", *GRAIN_COLUMNS).distinct(), orders_)
+
+
+def properties_from_grain(
+    grain: DataFrame, people: DataFrame, employee_: DataFrame
+) -> DataFrame:
+    """The four property loads from :func:`order_grain`, keyed 1..n together."""
+    simple = [
+        ("postal_code", "order_postal_code", "value_text"),
+        ("order_date", "order_date", "value_date"),
+        ("ship_date", "order_ship_date", "value_date"),
+    ]
+    parts = [
+        property_rows(grain, "__order_key", PROPERTY_ID[name], F.col(source), value_column, VALUE_COLUMNS)
+        for source, name, value_column in simple
+    ]
+    regions = grain.select("__order_key", "region").distinct()
+    regions = lookup(regions, people, {"region": "region"}, {"person": "__person"}, "left")
+    regions = lookup(regions, employee_, {"__person": "employee_name"}, {"employee_id": "__value"}, "left")
+    parts.append(
+        property_rows(regions, "__order_key", PROPERTY_ID["order_employee"], F.col("__value"), "value_int", VALUE_COLUMNS)
+    )
+    return order_properties(parts)
+
+
+def links_from_grain(grain: DataFrame, ship_modes: DataFrame, customers_: DataFrame) -> dict[str, DataFrame]:
+    """The order-ship mode and order-customer links from :func:`order_grain`."""
+    modes = grain.select("__order_key", "ship_mode").distinct()
+    modes = lookup(modes, ship_modes, {"ship_mode": "ship_mode_name"}, {"ship_mode_id": "ship_mode_id"}, "left")
+    buyers = grain.select("__order_key", "customer_id").distinct()
+    buyers = lookup(buyers, customers_, {"customer_id": "customer_src_id"}, {"customer_id": "__customer_key"}, "left")
+    return {
+        "link_order_ship_mode": build_link(
+            modes.select(F.col("__order_key").alias("order_id"), "ship_mode_id"), "link_id", ["order_id", "ship_mode_id"]
+        ),
+        "link_order_customer": build_link(
+            buyers.select(F.col("__order_key").alias("order_id"), F.col("__customer_key").alias("customer_id")),
+            "link_id",
+            ["order_id", "customer_id"],
+        ),
+    }
+
+
 def require_discounts_fit(lines: DataFrame) -> None:
     """Fail before the fact load if a discount does not fit ``decimal(3,2)``."""
     n = discount_report(lines).first()["violations"]
@@ -365,8 +429,21 @@ def build_table(
 
 # ---------------------------------------------------------------- queries
 
-# Tables whose required columns hold staging text, checked before they are used.
-_TEXT_CHECKED = set(SINGLE) | {"employee", "orders", "products", "dict_city", "customers", "dict_product_sub_category"}
+# Required staging columns each table loads directly.
+LOADS: dict[str, tuple[str, ...]] = {t: (source,) for t, (source, _, _) in SINGLE.items()}
+LOADS["dict_product_sub_category"] = ("subcategory",)
+LOADS["orders"] = ("order_id",)
+LOADS["products"] = ("product_id",)
+LOADS["dict_city"] = ("city",)
+LOADS["customers"] = ("customer_id", "customer_name")
+LOADS["link_order_product"] = ("sales", "quantity", "discount", "profit")
+
+
+def require_loads(lines: DataFrame, tables) -> None:
+    """Fail if a staging value breaks a rule of a column that ``tables`` load."""
+    required = sorted({c for t in tables for c in LOADS.get(t, ())})
+    decimals = {"discount": (3, 2)} if "link_order_product" in tables else {}
+    require_line_rules(lines, required, decimals=decimals, table="detail store")
 
 
 def _query(table: str):
@@ -374,15 +451,14 @@ def _query(table: str):
         lines = staging.order_lines(spark, folder)
         people = staging.region_managers(spark, folder)
         built: dict[str, DataFrame] = {}
-        if table == "link_order_product":
-            require_discounts_fit(lines)
         result = build_table(spark, lines, people, table, built)
-        for name, df in built.items():
-            if name in _TEXT_CHECKED:
-                checked(df, SPECS[name])
+        require_loads(lines, [table, *built])
+        # An employee name is null when a region on the lines has no manager.
+        if "employee" in built or table == "employee":
+            checked(built.get("employee", result), SPECS["employee"])
         if table in PROPERTY_LOADS:
             return assign_keys(result, "link_id")
-        return checked(result, SPECS[table]) if table in _TEXT_CHECKED else result
+        return result
 
     run.__name__ = f"dds_{table}"
     run.__doc__ = f"Detail-store ``{table}`` built from the staging tables in ``folder``."

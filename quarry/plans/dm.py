@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import fit_varchar
-from quarry.operators.checks import checked
+from quarry.operators.checks import checked, require_line_rules
 from quarry.operators.keys import assign_keys, assign_ordered_keys
 from quarry.operators.modeling import build_link, find_duplicates, lookup, pick_survivor
 from quarry.sources import staging
@@ -173,6 +173,58 @@ def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame
     return assign_keys(rows, "id", distinct=True)
 
 
+def dictionaries(lines: DataFrame) -> DataFrame:
+    """Every single-column dimension at once: (dimension, value, id), ids 1..n per dimension.
+
+    One scan and one shuffle (with a map-side combine) for all of them,
+    instead of one per dimension; select one with :func:`dimension_from`.
+    """
+    stacked = F.array(
+        *[F.struct(F.lit(t).alias("dimension"), F.col(src).alias("value")) for t, (src, _, _) in SINGLE.items()]
+    )
+    values = lines.select(F.inline(stacked)).distinct()
+    values = values.where(~((F.col("dimension") == "postal_codes") & F.col("value").isNull()))
+    fitted = None
+    for table, (_, _, limit) in SINGLE.items():
+        branch = fit_varchar("value", limit)
+        fitted = F.when(F.col("dimension") == table, branch) if fitted is None else fitted.when(
+            F.col("dimension") == table, branch
+        )
+    return assign_keys(values.select("dimension", fitted.alias("value")), "id", group="dimension")
+
+
+def dimension_from(stack: DataFrame, table: str) -> DataFrame:
+    """One dimension out of :func:`dictionaries`, with its own column name."""
+    _, stored, _ = SINGLE[table]
+    return stack.where(F.col("dimension") == table).select("id", F.col("value").alias(stored))
+
+
+# Staging columns that order links read, in link order.
+GRAIN_COLUMNS = tuple(dict.fromkeys(SINGLE[d][0] for d, _ in ORDER_LINKS.values()))
+
+
+def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
+    """Distinct order attributes, each row with the key of every order row of its code.
+
+    Lines are reduced to distinct (order, attributes) combinations first, so
+    the join with the order table, the one lookup that grows with the data,
+    happens once for all order links instead of once per link.
+    """
+    grain = lines.select("order_id", *GRAIN_COLUMNS).distinct()
+    return lookup(grain, orders_, {"order_id": "order_cd"}, {"id": "__order_key"}).drop("order_id")
+
+
+def link_from_grain(grain: DataFrame, dim: DataFrame, table: str) -> DataFrame:
+    """An order link from :func:`order_grain`: distinct (order row id, dimension id) pairs."""
+    dim_table, link_column = ORDER_LINKS[table]
+    source, stored, _ = SINGLE[dim_table]
+    pairs = grain.select("__order_key", source).where(F.col(source).isNotNull()).distinct()
+    pairs = lookup(pairs, dim, {source: stored}, {"id": link_column})
+    return assign_keys(
+        pairs.select(F.col("__order_key").alias("order_id"), link_column), "id", distinct=True
+    )
+
+
 def audit_product_duplicates(product_: DataFrame) -> DataFrame:
     return find_duplicates(product_.select("product_cd"), ["product_cd"])
 
@@ -209,17 +261,37 @@ def build_table(lines: DataFrame, table: str, built: dict[str, DataFrame]) -> Da
 # ---------------------------------------------------------------- queries
 
 
+# Staging columns each table loads directly: column -> (required, varchar limit).
+LOADS: dict[str, dict[str, tuple[bool, int]]] = {
+    t: {source: (t != "postal_codes", limit)} for t, (source, _, limit) in SINGLE.items()
+}
+LOADS["customers"] = {"customer_id": (True, 16), "customer_name": (True, 64)}
+LOADS["product"] = {"product_id": (True, 32), "product_name": (False, 256)}
+LOADS["orders"] = {"order_id": (False, 64)}
+
+
+def require_loads(lines: DataFrame, tables) -> None:
+    """Fail if staging values break a rule of a column that ``tables`` load."""
+    required: set[str] = set()
+    limits: dict[str, int] = {}
+    for table in tables:
+        for column, (needed, limit) in LOADS.get(table, {}).items():
+            limits[column] = limit
+            if needed:
+                required.add(column)
+    require_line_rules(lines, sorted(required), limits, table="dimension layer")
+
+
 def _query(table: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         lines = staging.order_lines(spark, folder)
         built: dict[str, DataFrame] = {}
         result = build_table(lines, table, built)
-        for name, df in built.items():
-            if SPECS[name].limits:
-                checked(df, SPECS[name])
-        # Link and fact ids come from inner lookups and fresh keys, so only
-        # tables holding text have rules that staging values can break.
-        return checked(result, SPECS[table]) if SPECS[table].limits else result
+        require_loads(lines, [table, *built])
+        # A product's name is the greatest of its spellings, null only if all are.
+        if "product" in built or table == "product":
+            checked(built.get("product", result), SPECS["product"])
+        return result
 
     run.__name__ = f"dm_{table}"
     run.__doc__ = f"Dimension-layer table ``{table}`` built from the staging order lines in ``folder``."

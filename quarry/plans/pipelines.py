@@ -1,14 +1,18 @@
 """Whole-model builds: stage, check, then publish to a new location.
 
-Each table is built from staging and from the staged copies of the tables it
-looks up, and staged under the session's checkpoint folder, which cuts the
-lineage: later tables read stored dimensions instead of re-running their
-plans, and a lost executor costs a re-read, not a rebuild. When every table
-is staged, all declared constraints are checked; only if none is violated are
-the tables written to ``<root>/<run id>/<table>``, link, property and fact
-tables laid out by ``order_id``. A failed check writes nothing under
-``root``, and every rebuild goes to a new run folder, so a rerun after a stop
-starts clean and never mixes with an earlier build.
+A build first checks the staging rules of every column it loads (one scan).
+Each table is then built and staged under the session's checkpoint folder,
+which cuts the lineage: later tables read stored dimensions instead of
+re-running their plans, and a lost executor costs a re-read, not a rebuild.
+Shared work is done once for the whole model: every single-column dimension
+comes out of one scan and one shuffle, and the distinct order attributes
+("order grain") are joined to the order table once for all order links and
+properties. When every table is staged, all declared constraints are
+checked; only if none is violated are the tables published to
+``<root>/<run id>/<table>``. Large tables are staged already laid out by
+``order_id`` and published by renaming their folder, small ones by writing
+them. A failed check writes nothing under ``root``; every rebuild goes to a
+new run folder, so a rerun after a stop starts clean.
 """
 
 from __future__ import annotations
@@ -19,14 +23,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.checks import enforce, table_report
 from quarry.plans import dds, dm
-from quarry.runtime import materialize, scratch_path
+from quarry.runtime import materialize, materialize_at, move_folder, scratch_path
 from quarry.sources import staging
 from quarry.sources.tables import write_table
 
 DM_AUDITS = ("audit_product_duplicates", "audit_order_duplicates")
+SIZES = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
 def new_run_folder(root: str) -> str:
@@ -34,51 +40,116 @@ def new_run_folder(root: str) -> str:
     return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _sizes(spark: SparkSession, run: str, names: list[str]) -> DataFrame:
-    """(table_name, row_count) of each published table, read back from storage."""
-    parts = [
-        spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("long")
-        )
-        for name in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
+class Stage:
+    """Tables of one build, staged under the checkpoint folder before they are published."""
 
+    def __init__(self, label: str):
+        self.label = label
+        self.tables: dict[str, DataFrame] = {}
+        self.paths: dict[str, str] = {}
 
-def _publish(run: str, tables: dict[str, DataFrame], layout: dict[str, tuple[str, ...]]) -> None:
-    for name, df in tables.items():
-        write_table(df, f"{run}/{name}", layout.get(name, ()))
+    def put(self, name: str, df: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+        """Stage ``df`` as table ``name``."""
+        path = scratch_path(df.sparkSession, f"{self.label}-{name}")
+        stored = materialize_at(df, path, cluster_by)
+        self.tables[name] = stored
+        self.paths[name] = path
+        return stored
+
+    def view(self, name: str, df: DataFrame) -> DataFrame:
+        """A table read out of a larger staged table; published by writing it."""
+        self.tables[name] = df
+        return df
+
+    def publish(self, run: str, names, layout: dict[str, tuple[str, ...]]) -> None:
+        spark = next(iter(self.tables.values())).sparkSession
+        for name in names:
+            target = f"{run}/{name}"
+            source = self.paths.get(name)
+            if source and layout.get(name) and move_folder(spark, source, target):
+                continue
+            write_table(self.tables[name], target, layout.get(name, ()))
+
+
+def _sizes(spark: SparkSession, counts: dict[str, int], names) -> DataFrame:
+    return spark.createDataFrame([(n, int(counts[n])) for n in names], SIZES)
+
+
+def _row_counts(tables: dict[str, DataFrame], names) -> dict[str, int]:
+    counted = reduce(
+        DataFrame.unionByName,
+        [tables[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n") for n in names],
+    )
+    return {r.t: r.n for r in counted.collect()}
+
+
+def stage_dm(lines: DataFrame) -> Stage:
+    """Build and stage every dimension-layer table and both audits."""
+    stage = Stage("dm")
+    dicts = materialize(dm.dictionaries(lines), "dm-dictionaries")
+    for table in dm.SINGLE:
+        stage.view(table, dm.dimension_from(dicts, table))
+    stage.put("customers", dm.customers(lines))
+    product = stage.put("product", dm.product(lines))
+    orders = stage.put("orders", dm.orders(lines))
+    link = "link_product_category_product_subcategory"
+    stage.put(link, dm.category_subcategory_link(lines, stage.tables["product_category"], stage.tables["product_subcategory"]))
+    grain = materialize(dm.order_grain(lines, orders), "dm-order-grain")
+    for link, (dim_table, _) in dm.ORDER_LINKS.items():
+        stage.put(link, dm.link_from_grain(grain, stage.tables[dim_table], link), ("order_id",))
+    stage.put("link_orders_products", dm.fact(lines, orders, product), ("order_id",))
+    stage.put("audit_product_duplicates", dm.audit_product_duplicates(product))
+    stage.put("audit_order_duplicates", dm.audit_order_duplicates(orders))
+    return stage
 
 
 def build_dm(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, DataFrame]:
     """Build, check and publish the dimension-layer model; returns (run folder, sizes)."""
-    staged: dict[str, DataFrame] = {}
-    for table in dm.TABLES:
-        staged[table] = materialize(dm.build_table(lines, table, staged), f"dm-{table}")
-    audits = {
-        "audit_product_duplicates": materialize(dm.audit_product_duplicates(staged["product"]), "dm-audit-product"),
-        "audit_order_duplicates": materialize(dm.audit_order_duplicates(staged["orders"]), "dm-audit-order"),
-    }
-    enforce(reduce(DataFrame.unionByName, [table_report(staged[t], dm.SPECS[t]) for t in dm.TABLES]))
+    # Dimensions hold the distinct staging values of their columns, so the
+    # staging rules are exactly the dimensions' required-column and length
+    # rules; link and fact ids come from inner lookups and fresh keys. Only
+    # a product's name (the greatest of its spellings) is checked on the table.
+    dm.require_loads(lines, dm.TABLES)
+    stage = stage_dm(lines)
+    enforce(table_report(stage.tables["product"], dm.SPECS["product"]))
+    counts = _row_counts(stage.tables, list(dm.TABLES) + list(DM_AUDITS))
     run = new_run_folder(root)
-    _publish(run, {**staged, **audits}, {t: dm.SPECS[t].cluster_by for t in dm.TABLES})
-    return run, _sizes(spark, run, list(dm.TABLES) + list(DM_AUDITS))
+    stage.publish(run, list(dm.TABLES) + list(DM_AUDITS), {t: dm.SPECS[t].cluster_by for t in dm.TABLES})
+    return run, _sizes(spark, counts, list(dm.TABLES) + list(DM_AUDITS))
+
+
+def stage_dds(spark: SparkSession, lines: DataFrame, people: DataFrame) -> Stage:
+    """Build and stage every detail-store table."""
+    stage = Stage("dds")
+    dicts = materialize(dds.dictionaries(lines), "dds-dictionaries")
+    for table in dds.SINGLE:
+        stage.view(table, dds.dictionary_from(dicts, table))
+    stage.view("dict_property", dds.dict_property(spark))
+    sub = stage.put("dict_product_sub_category", dds.dict_product_sub_category(lines, stage.tables["dict_product_category"]))
+    employee = stage.put("employee", dds.employee(lines, people, stage.tables["dict_region"]))
+    orders = stage.put("orders", dds.orders(lines))
+    products = stage.put("products", dds.products(lines, sub))
+    stage.put("dict_city", dds.dict_city(lines, stage.tables["dict_country"], stage.tables["dict_state"]))
+    customers = stage.put("customers", dds.customers(lines))
+    grain = materialize(dds.order_grain(lines, orders), "dds-order-grain")
+    stage.put("order_properties", dds.properties_from_grain(grain, people, employee), ("order_id",))
+    for name, link in dds.links_from_grain(grain, stage.tables["dict_ship_modes"], customers).items():
+        stage.put(name, link, ("order_id",))
+    stage.put("link_order_product", dds.link_order_product(lines, orders, products), ("order_id",))
+    return stage
 
 
 def build_dds(spark: SparkSession, lines: DataFrame, people: DataFrame, root: str) -> tuple[str, DataFrame]:
     """Build, check and publish the detail-store model; returns (run folder, sizes)."""
-    staged: dict[str, DataFrame] = {}
-    for table in dds.TABLES:
-        staged[table] = materialize(dds.build_table(spark, lines, people, table, staged), f"dds-{table}")
-    # Property loads were staged as inputs of the property table; they are not tables.
-    tables = {t: staged[t] for t in dds.TABLES}
-    enforce(model_report(spark, tables, dds.SPECS, True).unionByName(dds.discount_report(lines)))
+    dds.require_loads(lines, dds.TABLES)
+    stage = stage_dds(spark, lines, people)
+    counts = enforce(model_report(stage.tables, dds.SPECS, True))
     run = new_run_folder(root)
-    _publish(run, tables, {t: dds.SPECS[t].cluster_by for t in dds.TABLES})
-    return run, _sizes(spark, run, list(dds.TABLES))
+    stage.publish(run, list(dds.TABLES), {t: dds.SPECS[t].cluster_by for t in dds.TABLES})
+    return run, _sizes(spark, counts, list(dds.TABLES))
 
 
-def model_report(spark: SparkSession, tables: dict[str, DataFrame], specs: dict, with_parents: bool) -> DataFrame:
+def model_report(tables: dict[str, DataFrame], specs: dict, with_parents: bool) -> DataFrame:
     """Every declared constraint of every table, with its violation count."""
     return reduce(
         DataFrame.unionByName,
@@ -112,17 +183,12 @@ def dds_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Primary keys, required columns and foreign keys of every detail-store table, checked."""
     lines = staging.order_lines(spark, folder)
     people = staging.region_managers(spark, folder)
-    staged: dict[str, DataFrame] = {}
-    for table in dds.TABLES:
-        staged[table] = materialize(dds.build_table(spark, lines, people, table, staged), f"dds-{table}")
-    tables = {t: staged[t] for t in dds.TABLES}
-    return model_report(spark, tables, dds.SPECS, True).unionByName(dds.discount_report(lines))
+    stage = stage_dds(spark, lines, people)
+    return model_report(stage.tables, dds.SPECS, True).unionByName(dds.discount_report(lines))
 
 
 def dm_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Required columns and text limits of every dimension-layer table, checked."""
     lines = staging.order_lines(spark, folder)
-    staged: dict[str, DataFrame] = {}
-    for table in dm.TABLES:
-        staged[table] = materialize(dm.build_table(lines, table, staged), f"dm-{table}")
-    return model_report(spark, staged, dm.SPECS, False)
+    stage = stage_dm(lines)
+    return model_report(stage.tables, dm.SPECS, False)

@@ -46,13 +46,37 @@ def default_buckets(spark: SparkSession) -> int:
         return max(1, spark.sparkContext.defaultParallelism)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage so that later steps read stored values instead of
     re-running the plan, and so that a lost executor only costs a re-read.
+    With ``cluster_by`` the files are range-partitioned and sorted on those
+    columns.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
+    return materialize_at(df, scratch_path(df.sparkSession, label), cluster_by)
+
+
+def materialize_at(df: DataFrame, path: str, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """:func:`materialize` into a given new folder; reads back with the known schema."""
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder this job wrote; False if the file system cannot rename it.
+
+    On HDFS and local disks a rename is a metadata change, so a checked
+    table is published without copying its data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(conf)
+    if fs.getUri() != dst.getFileSystem(conf).getUri():
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
