@@ -356,3 +356,23 @@ def returns_unknown_orders_query(spark: SparkSession, folder: str) -> DataFrame:
 def regions_without_manager_query(spark: SparkSession, folder: str) -> DataFrame:
     """Staging regions that no person is responsible for."""
     return regions_without_manager(staging.order_lines(spark, folder), staging.region_managers(spark, folder))
+
+
+LATE_DAYS = 30
+
+
+def late_landing_lines(lines: DataFrame, days: int = LATE_DAYS) -> DataFrame:
+    """Per landing month: lines landed, lines landed ``days`` or more after their order
+    date, and the largest delay in days, to size the window that incremental loads
+    must reopen for late data."""
+    delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    return lines.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(delay >= days).alias("late_lines"),
+        F.max(delay).alias("max_days_late"),
+    )
+
+
+def late_landing_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines landed long after their order date, per landing month."""
+    return late_landing_lines(staging.order_lines(spark, folder))

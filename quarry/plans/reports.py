@@ -121,6 +121,19 @@ def sales_by_region_month(fact: DataFrame, orders_: DataFrame, region_link: Data
     )
 
 
+def sales_by_category(fact: DataFrame, products_: DataFrame, sub_category: DataFrame, category: DataFrame) -> DataFrame:
+    """Detail-store fact lines and sales per (category, subcategory) through the product hierarchy."""
+    per_product = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("__rows"), F.sum("sales").alias("__sales"))
+    named = (
+        per_product.join(products_.select("product_id", "product_sub_category_id"), "product_id", "left")
+        .join(sub_category, "product_sub_category_id", "left")
+        .join(category, "product_category_id", "left")
+    )
+    return named.groupBy(
+        F.col("product_category_name").alias("category"), F.col("product_sub_category_name").alias("subcategory")
+    ).agg(F.sum("__rows").cast("long").alias("fact_lines"), F.sum("__sales").cast(TOTAL).alias("sales"))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -179,3 +192,11 @@ def dm_sales_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows and sales by region and order month, through the region link."""
     t = _dm(spark, folder, "orders", "link_orders_products", "region", "link_order_region")
     return sales_by_region_month(t["link_orders_products"], t["orders"], t["link_order_region"], t["region"])
+
+
+def dds_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail-store fact lines and sales per product category and subcategory."""
+    t = _dds(spark, folder, "products", "dict_product_sub_category", "dict_product_category", "link_order_product")
+    return sales_by_category(
+        t["link_order_product"], t["products"], t["dict_product_sub_category"], t["dict_product_category"]
+    )
