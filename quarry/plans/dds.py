@@ -417,7 +417,7 @@ def build_table(
             return property_load(lines, table, need("orders"), people, need("employee"))
         return property_load(lines, table, need("orders"))
     if table == "order_properties":
-        return order_properties([need(load) for load in PROPERTY_LOADS])
+        return properties_from_grain(order_grain(lines, need("orders")), people, need("employee"))
     if table == "link_order_ship_mode":
         return link_order_ship_mode(lines, need("orders"), need("dict_ship_modes"))
     if table == "link_order_customer":

@@ -270,8 +270,13 @@ LOADS["product"] = {"product_id": (True, 32), "product_name": (False, 256)}
 LOADS["orders"] = {"order_id": (False, 64)}
 
 
-def require_loads(lines: DataFrame, tables) -> None:
-    """Fail if staging values break a rule of a column that ``tables`` load."""
+def require_loads(lines: DataFrame, tables, built: dict[str, DataFrame] | None = None) -> None:
+    """Fail if staging values break a rule of a column that ``tables`` load.
+
+    A product's name is the greatest of its spellings, null only if all of
+    them are; so null names on lines only trigger a check of the product
+    table itself (from ``built``, or built here).
+    """
     required: set[str] = set()
     limits: dict[str, int] = {}
     for table in tables:
@@ -279,7 +284,11 @@ def require_loads(lines: DataFrame, tables) -> None:
             limits[column] = limit
             if needed:
                 required.add(column)
-    require_line_rules(lines, sorted(required), limits, table="dimension layer")
+    counted = ["product_name"] if "product" in tables else []
+    nulls = require_line_rules(lines, sorted(required), limits, table="dimension layer", counted_nulls=counted)
+    if nulls.get("product_name"):
+        stored = (built or {}).get("product")
+        checked(stored if stored is not None else product(lines), SPECS["product"])
 
 
 def _query(table: str):
@@ -287,10 +296,7 @@ def _query(table: str):
         lines = staging.order_lines(spark, folder)
         built: dict[str, DataFrame] = {}
         result = build_table(lines, table, built)
-        require_loads(lines, [table, *built])
-        # A product's name is the greatest of its spellings, null only if all are.
-        if "product" in built or table == "product":
-            checked(built.get("product", result), SPECS["product"])
+        require_loads(lines, [table, *built], {**built, table: result})
         return result
 
     run.__name__ = f"dm_{table}"

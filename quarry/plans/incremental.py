@@ -22,13 +22,11 @@ def _cutoff() -> F.Column:
 
 
 def landing_batches(lines: DataFrame) -> list[DataFrame]:
-    """Staging split into batches by calendar year of landing, oldest first.
+    """Staging split into the lines landed before the cutoff and those landed after it.
 
-    The list of years is tiny; each batch is a filter pushed to the scan.
+    Each batch is a filter on landing time, pushed down to the scan.
     """
-    year = F.year("loaded_at")
-    years = sorted(r[0] for r in lines.select(year.alias("y")).distinct().collect() if r[0] is not None)
-    return [lines.where(year == y) for y in years]
+    return [lines.where(F.col("loaded_at") < _cutoff()), lines.where(F.col("loaded_at") >= _cutoff())]
 
 
 def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:

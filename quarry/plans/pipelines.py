@@ -107,11 +107,9 @@ def build_dm(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, Dat
     """Build, check and publish the dimension-layer model; returns (run folder, sizes)."""
     # Dimensions hold the distinct staging values of their columns, so the
     # staging rules are exactly the dimensions' required-column and length
-    # rules; link and fact ids come from inner lookups and fresh keys. Only
-    # a product's name (the greatest of its spellings) is checked on the table.
-    dm.require_loads(lines, dm.TABLES)
+    # rules; link and fact ids come from inner lookups and fresh keys.
     stage = stage_dm(lines)
-    enforce(table_report(stage.tables["product"], dm.SPECS["product"]))
+    dm.require_loads(lines, dm.TABLES, stage.tables)
     counts = _row_counts(stage.tables, list(dm.TABLES) + list(DM_AUDITS))
     run = new_run_folder(root)
     stage.publish(run, list(dm.TABLES) + list(DM_AUDITS), {t: dm.SPECS[t].cluster_by for t in dm.TABLES})
