@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.numbers import overflows_decimal
 from quarry.functions.text import too_long
+from quarry.runtime import in_parallel
 from quarry.sources.tables import TableSpec
 
 REPORT_SCHEMA = T.StructType(
@@ -87,13 +88,15 @@ def table_report(
     spec: TableSpec,
     parents: Mapping[str, DataFrame] | None = None,
     decimals: Mapping[str, tuple[int, int]] | None = None,
+    keys: bool = True,
 ) -> DataFrame:
     """One row per declared constraint of ``spec`` with its violation count.
 
     ``parents`` maps referenced table names to their DataFrames; foreign keys
     to tables not given are skipped. ``decimals`` maps a column to the
     ``(precision, scale)`` its values must fit after rounding. The first row
-    is the table's row count under check ``rows``.
+    is the table's row count under check ``rows``. With ``keys=False`` only
+    the column rules are checked (see :func:`model_report` for keys).
     """
     column_checks: list[tuple[str, str, Column]] = [("rows", "*", F.count(F.lit(1)))]
     column_checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in spec.required]
@@ -105,18 +108,16 @@ def table_report(
         for c, (p, s) in (decimals or {}).items()
     ]
     counts = df.agg(*[agg.alias(f"__c{i}") for i, (_, _, agg) in enumerate(column_checks)])
-    parts = [
-        counts.select(*_row(spec.name, check, cols, F.col(f"__c{i}")))
-        for i, (check, cols, _) in enumerate(column_checks)
-    ]
-    if spec.primary_key:
+    rows = [F.struct(*_row(spec.name, check, cols, F.col(f"__c{i}"))) for i, (check, cols, _) in enumerate(column_checks)]
+    parts = [counts.select(F.inline(F.array(*rows)))]
+    if keys and spec.primary_key:
         dupes = check_primary_key(df.select(*spec.primary_key), spec.primary_key)
         parts.append(
             dupes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("__n")).select(
                 *_row(spec.name, "primary_key", ",".join(spec.primary_key), F.col("__n"))
             )
         )
-    for fk in spec.foreign_keys:
+    for fk in spec.foreign_keys if keys else ():
         if parents is None or fk.table not in parents:
             continue
         orphans = check_foreign_key(
@@ -186,3 +187,81 @@ def require_line_rules(
     if bad:
         raise ConstraintViolation(bad)
     return {column: row[f"__c{i}"] for i, (check, column, _) in enumerate(checks) if check == "null_count"}
+
+
+def model_report(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Every declared constraint of every table of a model, with its violation count.
+
+    Column rules take one aggregate per table. The primary keys of all
+    tables are checked in one aggregation over their stacked key values, and
+    all foreign keys in one anti-join of the stacked child keys against the
+    stacked parent keys, instead of one shuffle per key. The parts run as
+    concurrent jobs; the report (one row per declared check) is small.
+    """
+    parts = _model_report_parts(tables, specs)
+    spark = next(iter(tables.values())).sparkSession
+    rows = [row for part in in_parallel({str(i): part.collect for i, part in enumerate(parts)}).values() for row in part]
+    return spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
+
+
+def _model_report_parts(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> list[DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+    names = [t for t in specs if t in tables]
+    parts = [table_report(tables[t], specs[t], keys=False) for t in names]
+    pk_names = [t for t in names if len(specs[t].primary_key) == 1]
+    if pk_names:
+        stacked = reduce(
+            DataFrame.unionByName,
+            [
+                tables[t].select(F.lit(t).alias("__t"), F.col(specs[t].primary_key[0]).cast("string").alias("__k"))
+                for t in pk_names
+            ],
+        )
+        dupes = (
+            stacked.groupBy("__t", "__k")
+            .agg(F.count(F.lit(1)).alias("__n"))
+            .where((F.col("__n") > 1) | F.col("__k").isNull())
+            .groupBy("__t")
+            .agg(F.sum("__n").alias("__n"))
+        )
+        declared = spark.createDataFrame([(t, specs[t].primary_key[0]) for t in pk_names], "__t string, __c string")
+        parts.append(
+            declared.join(dupes, "__t", "left").select(
+                F.col("__t").alias("table_name"),
+                F.lit("primary_key").alias("check_name"),
+                F.col("__c").alias("columns"),
+                F.coalesce("__n", F.lit(0)).cast("long").alias("violations"),
+            )
+        )
+    fks = [(t, fk) for t in names for fk in specs[t].foreign_keys if fk.table in tables]
+    if fks:
+        children = reduce(
+            DataFrame.unionByName,
+            [
+                tables[t].where(F.col(fk.column).isNotNull()).select(
+                    F.lit(f"{t}.{fk.column}").alias("__fk"), F.lit(fk.table).alias("__p"), F.col(fk.column).cast("string").alias("__k")
+                )
+                for t, fk in fks
+            ],
+        )
+        parents = reduce(
+            DataFrame.unionByName,
+            [
+                tables[p].select(F.lit(p).alias("__p"), F.col(c).cast("string").alias("__k"))
+                for p, c in sorted({(fk.table, fk.ref_column) for _, fk in fks})
+            ],
+        ).distinct()
+        orphans = children.join(parents, ["__p", "__k"], "left_anti").groupBy("__fk").agg(F.count(F.lit(1)).alias("__n"))
+        declared = spark.createDataFrame(
+            [(f"{t}.{fk.column}", t, f"foreign_key:{fk.table}.{fk.ref_column}", fk.column) for t, fk in fks],
+            "__fk string, __t string, __check string, __c string",
+        )
+        parts.append(
+            declared.join(orphans, "__fk", "left").select(
+                F.col("__t").alias("table_name"),
+                F.col("__check").alias("check_name"),
+                F.col("__c").alias("columns"),
+                F.coalesce("__n", F.lit(0)).cast("long").alias("violations"),
+            )
+        )
+    return parts

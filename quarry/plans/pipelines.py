@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.checks import enforce, table_report
+from quarry.operators.checks import enforce, model_report
 from quarry.plans import dds, dm
-from quarry.runtime import materialize, materialize_at, move_folder, scratch_path
+from quarry.runtime import in_parallel, materialize, materialize_at, move_folder, scratch_path
 from quarry.sources import staging
 from quarry.sources.tables import write_table
 
 DM_AUDITS = ("audit_product_duplicates", "audit_order_duplicates")
+
 SIZES = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
@@ -84,22 +85,42 @@ def _row_counts(tables: dict[str, DataFrame], names) -> dict[str, int]:
 
 
 def stage_dm(lines: DataFrame) -> Stage:
-    """Build and stage every dimension-layer table and both audits."""
+    """Build and stage every dimension-layer table and both audits.
+
+    Tables that do not depend on each other are built as concurrent Spark
+    jobs, level by level.
+    """
     stage = Stage("dm")
-    dicts = materialize(dm.dictionaries(lines), "dm-dictionaries")
+    first = in_parallel(
+        {
+            "dictionaries": lambda: materialize(dm.dictionaries(lines), "dm-dictionaries"),
+            "customers": lambda: stage.put("customers", dm.customers(lines)),
+            "product": lambda: stage.put("product", dm.product(lines)),
+            "orders": lambda: stage.put("orders", dm.orders(lines)),
+        }
+    )
     for table in dm.SINGLE:
-        stage.view(table, dm.dimension_from(dicts, table))
-    stage.put("customers", dm.customers(lines))
-    product = stage.put("product", dm.product(lines))
-    orders = stage.put("orders", dm.orders(lines))
+        stage.view(table, dm.dimension_from(first["dictionaries"], table))
+    product, orders = first["product"], first["orders"]
     link = "link_product_category_product_subcategory"
-    stage.put(link, dm.category_subcategory_link(lines, stage.tables["product_category"], stage.tables["product_subcategory"]))
-    grain = materialize(dm.order_grain(lines, orders), "dm-order-grain")
-    for link, (dim_table, _) in dm.ORDER_LINKS.items():
-        stage.put(link, dm.link_from_grain(grain, stage.tables[dim_table], link), ("order_id",))
-    stage.put("link_orders_products", dm.fact(lines, orders, product), ("order_id",))
-    stage.put("audit_product_duplicates", dm.audit_product_duplicates(product))
-    stage.put("audit_order_duplicates", dm.audit_order_duplicates(orders))
+    second = in_parallel(
+        {
+            link: lambda: stage.put(
+                link, dm.category_subcategory_link(lines, stage.tables["product_category"], stage.tables["product_subcategory"])
+            ),
+            "grain": lambda: materialize(dm.order_grain(lines, orders), "dm-order-grain"),
+            "fact": lambda: stage.put("link_orders_products", dm.fact(lines, orders, product), ("order_id",)),
+            "audit_product": lambda: stage.put("audit_product_duplicates", dm.audit_product_duplicates(product)),
+            "audit_order": lambda: stage.put("audit_order_duplicates", dm.audit_order_duplicates(orders)),
+        }
+    )
+    grain = second["grain"]
+    in_parallel(
+        {
+            name: (lambda name=name, dim=dim: stage.put(name, dm.link_from_grain(grain, stage.tables[dim], name), ("order_id",)))
+            for name, (dim, _) in dm.ORDER_LINKS.items()
+        }
+    )
     return stage
 
 
@@ -117,23 +138,45 @@ def build_dm(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, Dat
 
 
 def stage_dds(spark: SparkSession, lines: DataFrame, people: DataFrame) -> Stage:
-    """Build and stage every detail-store table."""
+    """Build and stage every detail-store table, independent tables as concurrent jobs."""
     stage = Stage("dds")
-    dicts = materialize(dds.dictionaries(lines), "dds-dictionaries")
+    first = in_parallel(
+        {
+            "dictionaries": lambda: materialize(dds.dictionaries(lines), "dds-dictionaries"),
+            "orders": lambda: stage.put("orders", dds.orders(lines)),
+            "customers": lambda: stage.put("customers", dds.customers(lines)),
+        }
+    )
     for table in dds.SINGLE:
-        stage.view(table, dds.dictionary_from(dicts, table))
+        stage.view(table, dds.dictionary_from(first["dictionaries"], table))
     stage.view("dict_property", dds.dict_property(spark))
-    sub = stage.put("dict_product_sub_category", dds.dict_product_sub_category(lines, stage.tables["dict_product_category"]))
-    employee = stage.put("employee", dds.employee(lines, people, stage.tables["dict_region"]))
-    orders = stage.put("orders", dds.orders(lines))
-    products = stage.put("products", dds.products(lines, sub))
-    stage.put("dict_city", dds.dict_city(lines, stage.tables["dict_country"], stage.tables["dict_state"]))
-    customers = stage.put("customers", dds.customers(lines))
-    grain = materialize(dds.order_grain(lines, orders), "dds-order-grain")
-    stage.put("order_properties", dds.properties_from_grain(grain, people, employee), ("order_id",))
-    for name, link in dds.links_from_grain(grain, stage.tables["dict_ship_modes"], customers).items():
-        stage.put(name, link, ("order_id",))
-    stage.put("link_order_product", dds.link_order_product(lines, orders, products), ("order_id",))
+    orders, customers = first["orders"], first["customers"]
+    second = in_parallel(
+        {
+            "sub": lambda: stage.put(
+                "dict_product_sub_category", dds.dict_product_sub_category(lines, stage.tables["dict_product_category"])
+            ),
+            "employee": lambda: stage.put("employee", dds.employee(lines, people, stage.tables["dict_region"])),
+            "city": lambda: stage.put(
+                "dict_city", dds.dict_city(lines, stage.tables["dict_country"], stage.tables["dict_state"])
+            ),
+            "grain": lambda: materialize(dds.order_grain(lines, orders), "dds-order-grain"),
+        }
+    )
+    grain = second["grain"]
+    products = stage.put("products", dds.products(lines, second["sub"]))
+    links = dds.links_from_grain(grain, stage.tables["dict_ship_modes"], customers)
+    in_parallel(
+        {
+            "order_properties": lambda: stage.put(
+                "order_properties", dds.properties_from_grain(grain, people, second["employee"]), ("order_id",)
+            ),
+            "link_order_product": lambda: stage.put(
+                "link_order_product", dds.link_order_product(lines, orders, products), ("order_id",)
+            ),
+            **{name: (lambda name=name, df=df: stage.put(name, df, ("order_id",))) for name, df in links.items()},
+        }
+    )
     return stage
 
 
@@ -141,24 +184,12 @@ def build_dds(spark: SparkSession, lines: DataFrame, people: DataFrame, root: st
     """Build, check and publish the detail-store model; returns (run folder, sizes)."""
     dds.require_loads(lines, dds.TABLES)
     stage = stage_dds(spark, lines, people)
-    counts = enforce(model_report(stage.tables, dds.SPECS, True))
+    counts = enforce(model_report(stage.tables, dds.SPECS))
     run = new_run_folder(root)
     stage.publish(run, list(dds.TABLES), {t: dds.SPECS[t].cluster_by for t in dds.TABLES})
     return run, _sizes(spark, counts, list(dds.TABLES))
 
 
-def model_report(tables: dict[str, DataFrame], specs: dict, with_parents: bool) -> DataFrame:
-    """Every declared constraint of every table, with its violation count."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            table_report(tables[t], specs[t], parents=tables if with_parents else None)
-            for t in specs
-            if t in tables
-        ],
-    )
-
-
 # ---------------------------------------------------------------- queries
 
 
@@ -182,11 +213,11 @@ def dds_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     lines = staging.order_lines(spark, folder)
     people = staging.region_managers(spark, folder)
     stage = stage_dds(spark, lines, people)
-    return model_report(stage.tables, dds.SPECS, True).unionByName(dds.discount_report(lines))
+    return model_report(stage.tables, dds.SPECS).unionByName(dds.discount_report(lines))
 
 
 def dm_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Required columns and text limits of every dimension-layer table, checked."""
     lines = staging.order_lines(spark, folder)
     stage = stage_dm(lines)
-    return model_report(stage.tables, dm.SPECS, False)
+    return model_report(stage.tables, dm.SPECS)

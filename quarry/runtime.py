@@ -11,10 +11,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+PARALLEL_JOBS = 8
+T_ = TypeVar("T_")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only in local mode."""
     sc = spark.sparkContext
@@ -80,3 +87,15 @@ def move_folder(spark: SparkSession, source: str, target: str) -> bool:
         return False
     fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
+
+
+def in_parallel(tasks: dict[str, Callable[[], T_]]) -> dict[str, T_]:
+    """Run independent Spark jobs from concurrent driver threads; their results by name.
+
+    Each task submits its own jobs; the scheduler runs their stages side by
+    side, so small tables do not leave the cluster idle while they wait in
+    line. An error in any task is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_JOBS, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
