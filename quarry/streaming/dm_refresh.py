@@ -21,7 +21,7 @@ from quarry.operators.checks import ConstraintViolation
 from quarry.operators.merge import append_members, read_or_empty
 from quarry.operators.modeling import lookup, pick_survivor
 from quarry.plans import audits, dm
-from quarry.runtime import scratch_path
+from quarry.runtime import in_parallel, scratch_path
 from quarry.sources.staging import table_glob
 from quarry.streaming.landing import order_line_stream
 
@@ -43,43 +43,60 @@ def _check(lines: DataFrame) -> None:
 
 
 def apply_batch(lines: DataFrame, root: str) -> None:
-    """Append everything new in ``lines`` to the model stored under ``root``."""
+    """Append everything new in ``lines`` to the model stored under ``root``.
+
+    Tables that do not depend on each other are appended as concurrent jobs:
+    first the dimensions, products and order rows, then the links and the fact.
+    """
     spark = lines.sparkSession
     _check(lines)
-    for table, (source, stored, limit) in dm.SINGLE.items():
-        values = lines.select(fit_varchar(source, limit).alias(stored))
-        if table == "postal_codes":
-            values = values.where(F.col(stored).isNotNull())
-        append_members(values, f"{root}/{table}", dm.SPECS[table].schema, "id")
-    customers = lines.select(
-        fit_varchar("customer_id", 16).alias("customer_cd"), fit_varchar("customer_name", 64).alias("customer_name")
-    )
-    append_members(customers, f"{root}/customers", dm.SPECS["customers"].schema, "id")
-
-    names = pick_survivor(lines.select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name")
-    names = names.join(_table(spark, root, "product").select("product_cd"), "product_cd", "left_anti")
-    names = names.select("product_cd", fit_varchar("product_name", 256).alias("product_name"))
-    append_members(names, f"{root}/product", dm.SPECS["product"].schema, "id")
-
-    triples = lines.select(fit_varchar("order_id", 64).alias("order_cd"), "order_date", "ship_date")
-    append_members(
-        triples, f"{root}/orders", dm.SPECS["orders"].schema, "id", [F.col("order_date").asc_nulls_last()]
-    )
-
-    stored = {t: _table(spark, root, t) for t in list(dm.SINGLE) + ["orders", "product"]}
-    pairs = dm.category_subcategory_link(lines, stored["product_category"], stored["product_subcategory"])
-    link = "link_product_category_product_subcategory"
-    append_members(pairs.drop("id"), f"{root}/{link}", dm.SPECS[link].schema, "id")
-
-    for link, (dim_table, column) in dm.ORDER_LINKS.items():
-        found = dm.order_link(lines, stored["orders"], stored[dim_table], link).drop("id")
-        append_members(found, f"{root}/{link}", dm.SPECS[link].schema, "id")
-
-    rows = lines.select("order_id", "product_id", *dm.MEASURES)
-    rows = lookup(rows, stored["orders"], {"order_id": "order_cd"}, {"id": "__order_key"})
-    rows = lookup(rows, stored["product"], {"product_id": "product_cd"}, {"id": "__product_key"})
-    rows = rows.select(F.col("__order_key").alias("order_id"), F.col("__product_key").alias("product_id"), *dm.MEASURES)
-    append_members(rows, f"{root}/link_orders_products", dm.SPECS["link_orders_products"].schema, "id")
+    lines = lines.persist()
+    try:
+        first = {}
+        for table, (source, stored, limit) in dm.SINGLE.items():
+            values = lines.select(fit_varchar(source, limit).alias(stored))
+            if table == "postal_codes":
+                values = values.where(F.col(stored).isNotNull())
+            first[table] = (lambda t=table, v=values: append_members(v, f"{root}/{t}", dm.SPECS[t].schema, "id"))
+        customers = lines.select(
+            fit_varchar("customer_id", 16).alias("customer_cd"), fit_varchar("customer_name", 64).alias("customer_name")
+        )
+        first["customers"] = lambda: append_members(customers, f"{root}/customers", dm.SPECS["customers"].schema, "id")
+        names = pick_survivor(
+            lines.select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
+        )
+        names = names.join(_table(spark, root, "product").select("product_cd"), "product_cd", "left_anti")
+        names = names.select("product_cd", fit_varchar("product_name", 256).alias("product_name"))
+        first["product"] = lambda: append_members(names, f"{root}/product", dm.SPECS["product"].schema, "id")
+        triples = lines.select(fit_varchar("order_id", 64).alias("order_cd"), "order_date", "ship_date")
+        first["orders"] = lambda: append_members(
+            triples, f"{root}/orders", dm.SPECS["orders"].schema, "id", [F.col("order_date").asc_nulls_last()]
+        )
+        in_parallel(first)
+
+        stored = {t: _table(spark, root, t) for t in list(dm.SINGLE) + ["orders", "product"]}
+        second = {}
+        link = "link_product_category_product_subcategory"
+        pairs = dm.category_subcategory_link(lines, stored["product_category"], stored["product_subcategory"]).drop("id")
+        second[link] = lambda: append_members(pairs, f"{root}/{link}", dm.SPECS[link].schema, "id")
+        grain = dm.order_grain(lines, stored["orders"]).persist()
+        for name, (dim_table, _) in dm.ORDER_LINKS.items():
+            found = dm.link_from_grain(grain, stored[dim_table], name).drop("id")
+            second[name] = (lambda n=name, f=found: append_members(f, f"{root}/{n}", dm.SPECS[n].schema, "id"))
+        rows = lines.select("order_id", "product_id", *dm.MEASURES)
+        rows = lookup(rows, stored["orders"], {"order_id": "order_cd"}, {"id": "__order_key"})
+        rows = lookup(rows, stored["product"], {"product_id": "product_cd"}, {"id": "__product_key"})
+        rows = rows.select(
+            F.col("__order_key").alias("order_id"), F.col("__product_key").alias("product_id"), *dm.MEASURES
+        )
+        fact = "link_orders_products"
+        second[fact] = lambda: append_members(rows, f"{root}/{fact}", dm.SPECS[fact].schema, "id")
+        try:
+            in_parallel(second)
+        finally:
+            grain.unpersist()
+    finally:
+        lines.unpersist()
 
 
 def refresh_dm_model(
