@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The SQL stored as ``<name>.sql`` beside this module."""
     return (_HERE / f"{name}.sql").read_text()
 

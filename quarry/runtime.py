@@ -78,8 +78,11 @@ def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     On HDFS and local disks a rename is a metadata change, so a checked
     table is published without copying its data.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return False
     src = jvm.org.apache.hadoop.fs.Path(source)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs = src.getFileSystem(conf)

@@ -153,3 +153,13 @@ def test_overflowing_discount_fails_detail_store_only(spark, tmp_path):
     with pytest.raises(ConstraintViolation):
         dds.dds_link_order_product(spark, folder)
     assert dm.dm_link_orders_products(spark, folder).count() == 5
+
+
+def test_product_name_null_only_fails_when_every_spelling_is_null(spark, tmp_path):
+    some = mutate(5, product_name=None)
+    folder = write_fixture(spark, str(tmp_path / "some"), some)
+    assert {r.product_cd: r.product_name for r in dm.dm_product(spark, folder).collect()}["P-1"] == "a4 paper"
+    every = mutate(6, product_name=None)
+    folder = write_fixture(spark, str(tmp_path / "every"), every)
+    with pytest.raises(ConstraintViolation):
+        dm.dm_product(spark, folder)
