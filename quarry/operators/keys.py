@@ -64,9 +64,13 @@ def assign_keys(
     cols = df.columns
     n = buckets or default_buckets(df.sparkSession)
     groups = [group] if group else []
+    # Repartitioning by the bucket column without a fixed partition count
+    # lets adaptive execution merge small partitions (a 25-row dictionary
+    # does not become thousands of tasks); the keys depend on the bucket
+    # values only, never on the physical partitions.
     bucketed = df.withColumn(
         _BUCKET, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n))
-    ).repartition(n, _BUCKET)
+    ).repartition(_BUCKET)
     if distinct:
         bucketed = bucketed.dropDuplicates()
     numbered = bucketed.withColumn(
@@ -104,10 +108,10 @@ def assign_ordered_keys(
     the same positions, computed once.
     """
     cols = df.columns
-    n = partitions or default_buckets(df.sparkSession)
     order = list(order_by) + [F.col(c).asc_nulls_last() for c in cols]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     staged = materialize(
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn(_POS, F.monotonically_increasing_id()),
         "ordered-keys",
