@@ -109,3 +109,66 @@ def property_rows(
     for name, type_ in value_columns.items():
         cols.append((value if name == value_column else F.lit(None)).cast(type_).alias(name))
     return df.select(*cols).distinct()
+
+
+def seed_values(spark, names: Sequence[str], key: str, column: str) -> DataFrame:
+    """A dictionary from literal values, keyed 1..n in list order."""
+    return spark.createDataFrame(
+        [(i + 1, name) for i, name in enumerate(names)], f"{key} bigint, {column} string"
+    )
+
+
+def lookup_constant(df: DataFrame, dim: DataFrame, column: str, value, take: Mapping[str, str]) -> DataFrame:
+    """Tag every row with the dimension row whose ``column`` equals ``value``.
+
+    A left join whose condition names only the dimension: rows keep nulls
+    when no dimension row has that value, and repeat when several do. The
+    filtered dimension (the rows holding one value) is what is broadcast.
+    """
+    matches = dim.where(F.col(column) == F.lit(value)).select(*[F.col(c).alias(a) for c, a in take.items()])
+    return df.join(F.broadcast(matches), how="left")
+
+
+Lookup = tuple[DataFrame, Mapping[str, str], Mapping[str, str]]
+
+
+def build_child_dimension(
+    df: DataFrame,
+    columns: Mapping[str, str],
+    parents: Sequence[Lookup],
+    key: str,
+) -> DataFrame:
+    """A dimension whose rows carry the keys of their parents (a snowflake level).
+
+    ``columns`` maps staging columns to the dimension's own columns; each
+    parent is ``(dimension, on, take)`` as for :func:`lookup` (left join, so a
+    value without a parent keeps a null key). Distinct values are taken
+    before the lookups and again after them.
+    """
+    natural = list(dict.fromkeys([*columns, *[c for _, on, _ in parents for c in on]]))
+    rows = df.select(*natural).distinct()
+    for dim, on, take in parents:
+        rows = lookup(rows, dim, on, take, "left")
+    own = [F.col(src).alias(dst) for src, dst in columns.items()]
+    taken = [name for _, _, take in parents for name in take.values()]
+    return assign_keys(rows.select(*own, *taken).distinct(), key)
+
+
+def build_fact(
+    df: DataFrame,
+    lookups: Sequence[Lookup],
+    measures: Sequence[str | Column],
+    key: str,
+    how: str = "left",
+    dedupe: bool = False,
+) -> DataFrame:
+    """Surrogate keys of every lookup plus the measures, one row per input row.
+
+    Measures are copied, never summed. With ``dedupe`` exact repeats are
+    removed (inside the key buckets, without another shuffle).
+    """
+    rows = df
+    for dim, on, take in lookups:
+        rows = lookup(rows, dim, on, take, how)
+    keys = [name for _, _, take in lookups for name in take.values()]
+    return assign_keys(rows.select(*keys, *measures), key, distinct=dedupe)

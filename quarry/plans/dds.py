@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import to_decimal
 from quarry.operators.checks import ConstraintViolation, check_decimal, checked, require_line_rules
 from quarry.operators.keys import assign_keys
-from quarry.operators.modeling import build_link, lookup, merge_variants, property_rows
+from quarry.operators.modeling import (
+    build_child_dimension,
+    build_fact,
+    build_link,
+    lookup,
+    merge_variants,
+    property_rows,
+    seed_values,
+)
 from quarry.sources import staging
 from quarry.sources.tables import ForeignKey, TableSpec, col
 
@@ -178,17 +186,14 @@ def single_dictionary(lines: DataFrame, table: str) -> DataFrame:
 
 def dict_property(spark: SparkSession) -> DataFrame:
     """The seeded property names, keyed in list order."""
-    rows = [(i + 1, name) for i, name in enumerate(PROPERTY_NAMES)]
-    return spark.createDataFrame(rows, SPECS["dict_property"].schema)
+    return seed_values(spark, PROPERTY_NAMES, "property_id", "property_name")
 
 
 def dict_product_sub_category(lines: DataFrame, category: DataFrame) -> DataFrame:
-    pairs = lines.select("subcategory", "category").distinct()
-    pairs = lookup(
-        pairs, category, {"category": "product_category_name"}, {"product_category_id": "product_category_id"}, "left"
-    )
-    return assign_keys(
-        pairs.select(F.col("subcategory").alias("product_sub_category_name"), "product_category_id").distinct(),
+    return build_child_dimension(
+        lines,
+        {"subcategory": "product_sub_category_name"},
+        [(category, {"category": "product_category_name"}, {"product_category_id": "product_category_id"})],
         "product_sub_category_id",
     )
 
@@ -222,11 +227,14 @@ def products(lines: DataFrame, sub_category: DataFrame) -> DataFrame:
 
 
 def dict_city(lines: DataFrame, country: DataFrame, state: DataFrame) -> DataFrame:
-    places = lines.select("city", "country", "state").distinct()
-    places = lookup(places, country, {"country": "country_name"}, {"country_id": "country_id"}, "left")
-    places = lookup(places, state, {"state": "state_name"}, {"state_id": "state_id"}, "left")
-    return assign_keys(
-        places.select(F.col("city").alias("city_name"), "country_id", "state_id").distinct(), "city_id"
+    return build_child_dimension(
+        lines,
+        {"city": "city_name"},
+        [
+            (country, {"country": "country_name"}, {"country_id": "country_id"}),
+            (state, {"state": "state_name"}, {"state_id": "state_id"}),
+        ],
+        "city_id",
     )
 
 
@@ -292,27 +300,16 @@ def link_order_customer(lines: DataFrame, orders_: DataFrame, customers_: DataFr
 
 def link_order_product(lines: DataFrame, orders_: DataFrame, products_: DataFrame) -> DataFrame:
     """Every staging line with its order and product keys; repeats kept."""
-    rows = _order_key(lines.select("order_id", "product_id", "sales", "quantity", "discount", "profit"), orders_)
-    rows = lookup(rows, products_, {"product_id": "product_src_id"}, {"product_id": "__product_key"}, "left")
-    rows = rows.select(
-        F.col("__order_key").alias("order_id"),
-        F.col("__product_key").alias("product_id"),
-        "sales",
-        "quantity",
-        to_decimal("discount", 3, 2).alias("discount"),
-        "profit",
-    )
-    return assign_keys(rows, "link_id")
-
-
-def discount_report(lines: DataFrame) -> DataFrame:
-    """Staging discounts that the fact's ``decimal(3,2)`` column cannot hold, as a report row."""
-    return check_decimal(lines.select("discount"), "discount", 3, 2).agg(
-        F.lit("link_order_product").alias("table_name"),
-        F.lit("decimal_3_2").alias("check_name"),
-        F.lit("discount").alias("columns"),
-        F.count(F.lit(1)).cast("long").alias("violations"),
+    fact = build_fact(
+        lines.select("order_id", "product_id", "sales", "quantity", "discount", "profit"),
+        [
+            (orders_, {"order_id": "order_num"}, {"order_id": "__order_key"}),
+            (products_, {"product_id": "product_src_id"}, {"product_id": "__product_key"}),
+        ],
+        ["sales", "quantity", to_decimal("discount", 3, 2).alias("discount"), "profit"],
+        "link_id",
     )
+    return fact.withColumnRenamed("__order_key", "order_id").withColumnRenamed("__product_key", "product_id")
 
 
 def dictionaries(lines: DataFrame) -> DataFrame:

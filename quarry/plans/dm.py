@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import fit_varchar
 from quarry.operators.checks import checked, require_line_rules
 from quarry.operators.keys import assign_keys, assign_ordered_keys
-from quarry.operators.modeling import build_link, find_duplicates, lookup, pick_survivor
+from quarry.operators.modeling import build_fact, build_link, find_duplicates, lookup, pick_survivor
 from quarry.sources import staging
 from quarry.sources.tables import TableSpec, col
 
@@ -164,13 +164,18 @@ def order_link(lines: DataFrame, orders_: DataFrame, dim: DataFrame, table: str)
 
 def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
     """Order and product ids with line measures; exact repeats removed."""
-    rows = lines.select("order_id", "product_id", *MEASURES)
-    rows = lookup(rows, orders_, {"order_id": "order_cd"}, {"id": "__order_key"})
-    rows = lookup(rows, product_, {"product_id": "product_cd"}, {"id": "__product_key"})
-    rows = rows.select(
-        F.col("__order_key").alias("order_id"), F.col("__product_key").alias("product_id"), *MEASURES
+    rows = build_fact(
+        lines.select("order_id", "product_id", *MEASURES),
+        [
+            (orders_, {"order_id": "order_cd"}, {"id": "__order_key"}),
+            (product_, {"product_id": "product_cd"}, {"id": "__product_key"}),
+        ],
+        list(MEASURES),
+        "id",
+        how="inner",
+        dedupe=True,
     )
-    return assign_keys(rows, "id", distinct=True)
+    return rows.withColumnRenamed("__order_key", "order_id").withColumnRenamed("__product_key", "product_id")
 
 
 def dictionaries(lines: DataFrame) -> DataFrame:
