@@ -13,6 +13,9 @@ from quarry.runtime import scratch_path
 from quarry.sources import staging
 from quarry.sources.tables import write_table
 
+# Rows per file of the clustered fact (about 100 MB of Parquet).
+FACT_FILE_ROWS = 4_000_000
+
 # Landing time that splits staging into a first load and a later batch (UTC).
 CUTOFF = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -70,5 +73,5 @@ def publish_dm_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     built: dict[str, DataFrame] = {}
     fact = dm.build_table(lines, "link_orders_products", built)
     path = scratch_path(spark, "dm-fact")
-    write_table(fact, path, ("order_id",))
+    write_table(fact, path, ("order_id",), FACT_FILE_ROWS)
     return spark.read.parquet(path)

@@ -91,16 +91,25 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 
 
-def write_table(df: DataFrame, path: str, cluster_by: tuple[str, ...] | list[str] = ()) -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    cluster_by: tuple[str, ...] | list[str] = (),
+    max_records_per_file: int | None = None,
+) -> None:
     """Write a new table folder; fails if the folder exists.
 
     With ``cluster_by`` the rows are range-partitioned and sorted on those
     columns, so each file covers a narrow key range and Parquet min/max
-    statistics let readers skip files when filtering on them.
+    statistics let readers skip files when filtering on them. A sorted
+    partition split by ``max_records_per_file`` keeps its files disjoint.
     """
     if cluster_by:
         df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(path)
 
 
 def declare_tables(spark: SparkSession, specs: list[TableSpec], root: str) -> None:

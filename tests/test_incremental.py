@@ -73,3 +73,27 @@ def test_appended_orders_rise_with_date(spark, small, workdir):
     dates = [r.order_date for r in new]
     known = [d for d in dates if d is not None]
     assert known == sorted(known) and [r.id for r in new] == list(range(m + 1, m + len(new) + 1))
+
+
+def test_clustered_fact_files_cover_narrow_order_ranges(spark, medium, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from quarry.sources.tables import write_table
+
+    lines = staging.order_lines(spark, medium)
+    fact = dm.build_table(lines, "link_orders_products", {})
+    path = f"{workdir}/fact"
+    write_table(fact, path, ("order_id",), max_records_per_file=2000)
+    ranges = []
+    for name in glob.glob(f"{path}/*.parquet"):
+        meta = pq.ParquetFile(name).metadata
+        column = meta.schema.names.index("order_id")
+        stats = [meta.row_group(i).column(column).statistics for i in range(meta.num_row_groups)]
+        if stats:
+            ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(path).count() == fact.count()
