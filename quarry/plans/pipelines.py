@@ -29,7 +29,7 @@ from quarry.operators.checks import enforce, model_report
 from quarry.plans import dds, dm
 from quarry.runtime import in_parallel, materialize, materialize_at, move_folder, scratch_path
 from quarry.sources import staging
-from quarry.sources.tables import write_table
+from quarry.sources.tables import TableSpec, write_table
 
 DM_AUDITS = ("audit_product_duplicates", "audit_order_duplicates")
 
@@ -62,14 +62,19 @@ class Stage:
         self.tables[name] = df
         return df
 
-    def publish(self, run: str, names, layout: dict[str, tuple[str, ...]]) -> None:
+    def publish(self, run: str, names, specs: dict[str, TableSpec]) -> None:
+        """Publish each table under ``run``: large clustered tables by renaming their
+        staged folder, the others by writing them with their declared types."""
         spark = next(iter(self.tables.values())).sparkSession
         for name in names:
             target = f"{run}/{name}"
+            spec = specs.get(name)
+            layout = spec.cluster_by if spec else ()
             source = self.paths.get(name)
-            if source and layout.get(name) and move_folder(spark, source, target):
+            if source and layout and move_folder(spark, source, target):
                 continue
-            write_table(self.tables[name], target, layout.get(name, ()))
+            df = spec.conform(self.tables[name]) if spec else self.tables[name]
+            write_table(df, target, layout)
 
 
 def _sizes(spark: SparkSession, counts: dict[str, int], names) -> DataFrame:
@@ -133,7 +138,7 @@ def build_dm(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, Dat
     dm.require_loads(lines, dm.TABLES, stage.tables)
     counts = _row_counts(stage.tables, list(dm.TABLES) + list(DM_AUDITS))
     run = new_run_folder(root)
-    stage.publish(run, list(dm.TABLES) + list(DM_AUDITS), {t: dm.SPECS[t].cluster_by for t in dm.TABLES})
+    stage.publish(run, list(dm.TABLES) + list(DM_AUDITS), dm.SPECS)
     return run, _sizes(spark, counts, list(dm.TABLES) + list(DM_AUDITS))
 
 
@@ -186,7 +191,7 @@ def build_dds(spark: SparkSession, lines: DataFrame, people: DataFrame, root: st
     stage = stage_dds(spark, lines, people)
     counts = enforce(model_report(stage.tables, dds.SPECS))
     run = new_run_folder(root)
-    stage.publish(run, list(dds.TABLES), {t: dds.SPECS[t].cluster_by for t in dds.TABLES})
+    stage.publish(run, list(dds.TABLES), dds.SPECS)
     return run, _sizes(spark, counts, list(dds.TABLES))
 
 

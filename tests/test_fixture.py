@@ -163,3 +163,30 @@ def test_product_name_null_only_fails_when_every_spelling_is_null(spark, tmp_pat
     folder = write_fixture(spark, str(tmp_path / "every"), every)
     with pytest.raises(ConstraintViolation):
         dm.dm_product(spark, folder)
+
+
+def test_failed_builds_publish_nothing(spark, tmp_path):
+    from quarry.plans import pipelines
+
+    folder = write_fixture(spark, str(tmp_path / "long"), mutate(6, city="L" * 33))
+    root = tmp_path / "dm"
+    with pytest.raises(ConstraintViolation):
+        pipelines.build_dm(spark, staging.order_lines(spark, folder), str(root))
+    assert not root.exists() or not any(root.iterdir())
+    folder = write_fixture(spark, str(tmp_path / "unmanaged"), LINES, [("Manager E", "East")])
+    root = tmp_path / "dds"
+    with pytest.raises(ConstraintViolation):
+        pipelines.build_dds(
+            spark, staging.order_lines(spark, folder), staging.region_managers(spark, folder), str(root)
+        )
+    assert not root.exists() or not any(root.iterdir())
+
+
+def test_successful_build_publishes_every_table(spark, hand, tmp_path):
+    from quarry.plans import pipelines
+
+    run, sizes = pipelines.build_dm(spark, staging.order_lines(spark, hand), str(tmp_path / "dm"))
+    counts = {r.table_name: r.row_count for r in sizes.collect()}
+    assert counts["link_orders_products"] == 5 and counts["orders"] == 3
+    for name, n in counts.items():
+        assert spark.read.parquet(f"{run}/{name}").count() == n
