@@ -85,7 +85,10 @@ def assign_keys(
     # change that shuffle and run the input twice.
     sizes = numbered.groupBy(*groups, _BUCKET).agg(F.max(_ROW).alias(_SIZE))
     offsets = _offsets(sizes, _BUCKET, start, groups)
-    return numbered.join(F.broadcast(offsets), [*groups, _BUCKET]).select(
+    # Every bucket has an offset, so a left join keeps the same rows as an
+    # inner one; it also keeps the optimizer from adding a not-null filter
+    # below this branch's shuffle only, which would stop the reuse above.
+    return numbered.join(F.broadcast(offsets), [*groups, _BUCKET], "left").select(
         (F.col(_OFFSET) + F.col(_ROW)).cast("long").alias(key), *cols
     )
 

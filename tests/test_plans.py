@@ -36,3 +36,14 @@ def test_landing_time_filter_reaches_the_scan(spark, small):
     first = lines.where(F.col("loaded_at") < incremental._cutoff())
     text = plan_text(dm.customers(first))
     assert "PushedFilters: [IsNotNull(loaded_at), LessThan(loaded_at" in text
+
+
+def test_key_assignment_computes_its_input_once(spark, small):
+    from quarry.operators.keys import assign_keys
+
+    lines = staging.order_lines(spark, small)
+    for distinct in (False, True):
+        keyed = assign_keys(lines.select("order_id", "product_id", "sales"), "k", distinct=distinct)
+        keyed.collect()
+        final = plan_text(keyed).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
