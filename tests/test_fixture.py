@@ -190,3 +190,17 @@ def test_successful_build_publishes_every_table(spark, hand, tmp_path):
     assert counts["link_orders_products"] == 5 and counts["orders"] == 3
     for name, n in counts.items():
         assert spark.read.parquet(f"{run}/{name}").count() == n
+
+
+def test_constraint_reports_count_violations(spark, tmp_path):
+    from quarry.plans import pipelines
+
+    folder = write_fixture(spark, str(tmp_path / "long"), mutate(6, city="L" * 33))
+    report = {(r.table_name, r.check_name, r.columns): r.violations for r in pipelines.dm_constraint_report(spark, folder).collect()}
+    assert report[("city", "max_length_32", "city")] == 1
+    assert sum(n for (t, check, _), n in report.items() if check != "rows") == 1
+    folder = write_fixture(spark, str(tmp_path / "unmanaged"), LINES, [("Manager E", "East")])
+    report = {(r.table_name, r.check_name, r.columns): r.violations for r in pipelines.dds_constraint_report(spark, folder).collect()}
+    assert report[("employee", "not_null", "employee_name")] == 1
+    assert report[("employee", "primary_key", "employee_id")] == 0
+    assert report[("link_order_product", "foreign_key:products.product_id", "product_id")] == 0
