@@ -9,7 +9,6 @@ large share of all lines costs no more than any other.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
