@@ -1 +1 @@
-"""The two warehouse models, their audits, reports and pipelines."""
+"""The two warehouse models, their audits, reports and builds."""

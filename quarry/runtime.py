@@ -1,7 +1,7 @@
 """Session-level helpers: shared scratch storage and default parallelism.
 
 Jobs that must cut lineage (key assignment over a range layout, staged
-pipeline tables, stream progress) store data under the checkpoint folder the
+model tables, stream progress) store data under the checkpoint folder the
 session names in ``spark.checkpoint.dir``. On a cluster that folder has to be
 shared storage; a machine-local temporary folder is only used when the session
 runs in local mode and names no folder.

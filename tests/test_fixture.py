@@ -166,26 +166,26 @@ def test_product_name_null_only_fails_when_every_spelling_is_null(spark, tmp_pat
 
 
 def test_failed_builds_publish_nothing(spark, tmp_path):
-    from quarry.plans import pipelines
+    from quarry.plans import builds
 
     folder = write_fixture(spark, str(tmp_path / "long"), mutate(6, city="L" * 33))
     root = tmp_path / "dm"
     with pytest.raises(ConstraintViolation):
-        pipelines.build_dm(spark, staging.order_lines(spark, folder), str(root))
+        builds.build_dm(spark, staging.order_lines(spark, folder), str(root))
     assert not root.exists() or not any(root.iterdir())
     folder = write_fixture(spark, str(tmp_path / "unmanaged"), LINES, [("Manager E", "East")])
     root = tmp_path / "dds"
     with pytest.raises(ConstraintViolation):
-        pipelines.build_dds(
+        builds.build_dds(
             spark, staging.order_lines(spark, folder), staging.region_managers(spark, folder), str(root)
         )
     assert not root.exists() or not any(root.iterdir())
 
 
 def test_successful_build_publishes_every_table(spark, hand, tmp_path):
-    from quarry.plans import pipelines
+    from quarry.plans import builds
 
-    run, sizes = pipelines.build_dm(spark, staging.order_lines(spark, hand), str(tmp_path / "dm"))
+    run, sizes = builds.build_dm(spark, staging.order_lines(spark, hand), str(tmp_path / "dm"))
     counts = {r.table_name: r.row_count for r in sizes.collect()}
     assert counts["link_orders_products"] == 5 and counts["orders"] == 3
     for name, n in counts.items():
@@ -193,14 +193,14 @@ def test_successful_build_publishes_every_table(spark, hand, tmp_path):
 
 
 def test_constraint_reports_count_violations(spark, tmp_path):
-    from quarry.plans import pipelines
+    from quarry.plans import builds
 
     folder = write_fixture(spark, str(tmp_path / "long"), mutate(6, city="L" * 33))
-    report = {(r.table_name, r.check_name, r.columns): r.violations for r in pipelines.dm_constraint_report(spark, folder).collect()}
+    report = {(r.table_name, r.check_name, r.columns): r.violations for r in builds.dm_constraint_report(spark, folder).collect()}
     assert report[("city", "max_length_32", "city")] == 1
     assert sum(n for (t, check, _), n in report.items() if check != "rows") == 1
     folder = write_fixture(spark, str(tmp_path / "unmanaged"), LINES, [("Manager E", "East")])
-    report = {(r.table_name, r.check_name, r.columns): r.violations for r in pipelines.dds_constraint_report(spark, folder).collect()}
+    report = {(r.table_name, r.check_name, r.columns): r.violations for r in builds.dds_constraint_report(spark, folder).collect()}
     assert report[("employee", "not_null", "employee_name")] == 1
     assert report[("employee", "primary_key", "employee_id")] == 0
     assert report[("link_order_product", "foreign_key:products.product_id", "product_id")] == 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck
-from quarry.plans import dds, dm, pipelines
+from quarry.plans import dds, dm, builds
 from quarry.sources import staging
 
 
@@ -39,7 +39,7 @@ def dm_built(spark, folder, request):
     """The model built table by table, or staged by the whole-model build."""
     lines = staging.order_lines(spark, folder)
     if request.param == "whole_model":
-        return pipelines.stage_dm(lines).tables
+        return builds.stage_dm(lines).tables
     built: dict[str, DataFrame] = {}
     for table in dm.TABLES:
         if table not in built:
@@ -52,7 +52,7 @@ def dds_built(spark, folder, request):
     lines = staging.order_lines(spark, folder)
     people = staging.region_managers(spark, folder)
     if request.param == "whole_model":
-        return pipelines.stage_dds(spark, lines, people).tables
+        return builds.stage_dds(spark, lines, people).tables
     built: dict[str, DataFrame] = {}
     for table in dds.TABLES:
         if table not in built:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarry.plans import pipelines
+from quarry.plans import builds
 from quarry.sources import staging
 from quarry.streaming.dm_refresh import model_sizes, refresh_dm_model
 from quarry.streaming.landing import land_order_lines, landed_lines
@@ -39,7 +39,7 @@ def test_model_refresh_matches_whole_build(spark, small, workdir):
     lines, _ = split_by_year(spark, small, source)
     refresh_dm_model(spark, f"{source}/part-*", f"{workdir}/model", f"{workdir}/checkpoint", max_files_per_trigger=1)
     streamed = {r.table_name: r.row_count for r in model_sizes(spark, f"{workdir}/model").collect()}
-    stage = pipelines.stage_dm(lines)
+    stage = builds.stage_dm(lines)
     # A product keeps the name it was first stored with, so only row counts are compared.
     for table in ("customers", "orders", "link_orders_products", "link_order_city", "postal_codes", "product"):
         assert streamed[table] == stage.tables[table].count(), table
