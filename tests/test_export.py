@@ -74,3 +74,47 @@ def test_header_and_blank_lines(spark):
     assert {"row_id", "order_date", "sales", "quantity", "discount", "profit"} <= set(got[1])
     required = set(GOOD) - {"ship_date", "postal_code"}
     assert set(got[2]) == required and got[2] == sorted(got[2])
+
+
+def _python_date(text):
+    """The landing date rule, written out in plain Python as a check."""
+    import datetime as dt
+    import re
+
+    t = text.strip(" ")
+    iso = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", t)
+    us = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", t)
+    try:
+        if iso:
+            return dt.date(int(iso[1]), int(iso[2]), int(iso[3]))
+        if us:
+            return dt.date(int(us[3]), int(us[1]), int(us[2]))
+    except ValueError:
+        return None
+    return None
+
+
+def test_date_rule_matches_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from quarry.functions.numbers import parse_date
+
+    parts = st.integers(0, 40).map(str) | st.integers(0, 40).map(lambda n: f"{n:02d}")
+    years = st.sampled_from(["2023", "2024", "1900", "0000", "20244"])
+    texts = st.one_of(
+        st.tuples(parts, parts, years).map(lambda p: f"{p[0]}/{p[1]}/{p[2]}"),
+        st.tuples(years, parts, parts).map(lambda p: f"{p[0]}-{p[1]}-{p[2]}"),
+        st.tuples(st.sampled_from(["", " ", "  "]), st.sampled_from(["2/29/2024", "2024-02-30", "TBD"])).map(
+            lambda p: p[0] + p[1] + p[0]
+        ),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=60))
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r.d for r in df.select(parse_date("t").alias("d")).collect()]
+        assert got == [_python_date(t) for t in batch]
+
+    check()
