@@ -251,3 +251,19 @@ def test_dds_order_properties(dds_built, folder):
     )
     columns = ["property_id", "value_numeric", "value_date", "value_text", "order_id__order_num", "employee"]
     assert_same_rows(named.select(*columns).collect(), expected)
+
+
+def test_dds_return_flags(spark, folder):
+    lines = staging.order_lines(spark, folder)
+    orders = dds.orders(lines)
+    flags = dds.return_flags(staging.order_returns(spark, folder), orders)
+    assert_dense(flags, "link_id")
+    assert {r.property_id for r in flags.collect()} == {2}
+    got = resolve(flags.select("order_id", "value_text"), "order_id", orders, "order_id", ["order_num"])
+    expected = duck(
+        folder,
+        """SELECT DISTINCT r.returned, o.order_id
+           FROM order_returns r
+           LEFT JOIN (SELECT DISTINCT order_id FROM order_lines) o ON o.order_id = r.order_id""",
+    )
+    assert_same_rows(got.collect(), expected)
