@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A space within a run of white space that doesn't belong to the word after it.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: Encoded words that a Python worker keeps in each of two generations; when the younger is full, the older goes.
-CACHED_WORDS = 450_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 
 #: Ranks that one word of the lower bitmap covers; the upper bitmap has a bit for each such word.
