@@ -7,7 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows that one Python call sees; a slice of long texts then stays at a few megabytes.
@@ -16,16 +16,15 @@ SLICE_ROWS = 256
 Columns = dict[str, Sequence[Any]]
 
 
-def map_slices(frame: DataFrame, schema: str, compute: Callable[..., Columns], rows: int = SLICE_ROWS) -> DataFrame:
+def map_slices(frame: DataFrame, schema: str | StructType, compute: Callable[..., Columns], rows: int = SLICE_ROWS) -> DataFrame:
     """Rows that ``compute`` makes of each slice of ``frame``.
 
     ``compute`` takes one list per column of ``frame``, in order, and returns
-    the columns named in ``schema`` (a DDL string), all of one length. It is
+    the columns named in ``schema``, all of one length. It is
     called for slices of at most ``rows`` rows, within the task that holds
     them; nothing is shuffled.
     """
-    declared = _parse_datatype_string(schema)
-    assert isinstance(declared, StructType)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
