@@ -201,13 +201,16 @@ def join_similar(documents: DataFrame) -> DataFrame:
     without words have no links and are classes of their own. Rows without
     doc_id take part. Only doc_id and text are read.
     """
-    stored = materialize(sets_of(documents), "ngram-sets")
+    stored = materialize(sets_of(documents).withColumn("row_no", F.monotonically_increasing_id()), "ngram-sets")
     # one row per different set; equal texts are only counted
     different = materialize(
         stored.where(F.col("key").isNotNull())
         .groupBy("key")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("lowest_id"), F.min(F.struct("paths", "sketch")).alias("s"))
-        .select("key", "copies", "lowest_id", "s.*"),
+        .agg(
+            F.count("*").alias("copies"), F.min("doc_id").alias("lowest_id"), F.min("row_no").alias("row_no"),
+            F.min(F.struct("paths", "sketch")).alias("s"),
+        )
+        .select("key", "copies", "lowest_id", "row_no", "s.*"),
         "different-sets",
     )
     nodes = small_nodes(different.select("key", F.explode("paths").alias("path")))
@@ -233,10 +236,10 @@ def join_similar(documents: DataFrame) -> DataFrame:
     cells = dealt.select(
         "key", "label", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     ).select("key", "label", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    members = (
-        stored.join(dealt.select("key"), "key", "left_semi").groupBy("key").agg(F.min("members").alias("members"))
-    )
-    full = members.join(different.select("key", "copies"), "key").join(cells, "key")
+    # the set of a class member is read from the first row that has it, however many copies there are
+    chosen = dealt.select("key").join(different.select("key", "copies", "row_no"), "key")
+    members = chosen.join(stored.select("row_no", "members"), "row_no").drop("row_no")
+    full = members.join(cells, "key")
 
     def link_sets(rows: pd.DataFrame) -> pd.DataFrame:
         sides = [rows[rows["own"] == rows[side].iloc[0]].sort_values("key") for side in ("i", "j")]
