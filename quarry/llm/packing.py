@@ -15,7 +15,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Callable
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 from unicodedata import is_normalized
 
 import numpy as np
@@ -35,7 +35,7 @@ LONG_PART = 1 / 4
 GROUPS = 24
 PATTERN_STEPS = 4000
 #: Words whose ids a Python worker keeps; beyond that the cache starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 #: White space to Python but not to the tokenizer.
 CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 TOKEN_SPACES = re.compile("[^\\S\x1c-\x1f]+")
@@ -67,8 +67,6 @@ class WordTokenizer:
         self.words: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self.words.clear()
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
         bounds = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1)).tolist()
@@ -78,15 +76,13 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [words_of(text) for text in texts]
-        made = []
-        for words in split:
-            new = set(words).difference(self.words)
-            if new:
-                self.learn(list(new))
-                if not self.words.keys() >= set(words):  # the cache has started anew
-                    self.learn(list(set(words).difference(self.words)))
-            made.append(b"".join(map(self.words.__getitem__, words)))
-        return made
+        needed = set(chain.from_iterable(split))
+        if len(self.words) + len(needed) > CACHED_WORDS:
+            self.words.clear()
+        if new := needed.difference(self.words):
+            self.learn(list(new))
+        get = self.words.__getitem__
+        return [b"".join(map(get, words)) for words in split]
 
 
 TOKENIZERS: dict[str, WordTokenizer] = {}
