@@ -144,11 +144,10 @@ class BytePairCodec:
         of white space, so most texts can be cut before their spaces, and words
         seen before are taken from the cache.
         """
-        if INNER_SPACE.search(text):
+        if "\0" in text or INNER_SPACE.search(text):
             words = self.split(text)
         else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + word for word in rest]]
+            words = text.replace(" ", "\0 ").split("\0")
         encode = self.encode_word
         return b"".join([self.words.get(word) or encode(word) for word in words])
 
