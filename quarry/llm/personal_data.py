@@ -146,8 +146,10 @@ def written(spans: list[Span]) -> str:
 def tagger_for(documents: DataFrame) -> CharacterTagger:
     """A tagger trained on made-up personal data between words of a bounded sample of the documents."""
     short = documents.where(F.length("text").between(1, CARRIER_CHARS))
-    rows = short.select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(CARRIERS).collect()
-    return train_tagger([row["text"] for row in rows])
+    keys = short.select(F.xxhash64("doc_id", "text").alias("carrier")).orderBy("carrier").limit(CARRIERS)
+    rows = short.select("text", F.xxhash64("doc_id", "text").alias("carrier")).join(F.broadcast(keys), "carrier", "left_semi")
+    texts = {row["carrier"]: row["text"] for row in rows.dropDuplicates(["carrier"]).collect()}
+    return train_tagger([text for _, text in sorted(texts.items())])
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
