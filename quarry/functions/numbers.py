@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,4})?$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
+_ISO_DATE = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -159,18 +159,19 @@ def require_line_rules(
     limits: Mapping[str, int] | None = None,
     decimals: Mapping[str, tuple[int, int]] | None = None,
     table: str = "staging",
-    counted_nulls: Sequence[str] = (),
+    counted: Mapping[str, Column] | None = None,
 ) -> dict[str, int]:
     """Fail before a load if staging values break the rules of the columns they feed.
 
     A dimension holds the distinct values of its staging columns, so a null
     or too-long value on any line is exactly a null or too-long member. One
     scan with one aggregate checks every rule at once, without building the
-    tables first. Nulls of ``counted_nulls`` are counted in the same scan and
-    returned instead of failing, for rules that depend on more than one line.
+    tables first. Lines that meet a condition in ``counted`` are counted in the
+    same scan and returned by name instead of failing, for rules that depend
+    on more than one line.
     """
     checks: list[tuple[str, str, Column]] = []
-    checks += [("null_count", c, F.count_if(F.col(c).isNull())) for c in counted_nulls]
+    checks += [("counted", name, F.count_if(condition)) for name, condition in (counted or {}).items()]
     checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in required]
     checks += [(f"max_length_{n}", c, F.count_if(too_long(c, n))) for c, n in (limits or {}).items()]
     checks += [
@@ -182,11 +183,11 @@ def require_line_rules(
     bad = [
         (table, check, column, row[f"__c{i}"])
         for i, (check, column, _) in enumerate(checks)
-        if row[f"__c{i}"] and check != "null_count"
+        if row[f"__c{i}"] and check != "counted"
     ]
     if bad:
         raise ConstraintViolation(bad)
-    return {column: row[f"__c{i}"] for i, (check, column, _) in enumerate(checks) if check == "null_count"}
+    return {column: row[f"__c{i}"] for i, (check, column, _) in enumerate(checks) if check == "counted"}
 
 
 def model_report(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:

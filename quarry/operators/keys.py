@@ -39,6 +39,10 @@ def _offsets(sizes: DataFrame, by: str, start: int | Column, groups: Sequence[st
     )
 
 
+#: Buckets are hashed to partitions; several for each keep the partitions even.
+BUCKETS_PER_PARTITION = 8
+
+
 def assign_keys(
     df: DataFrame,
     key: str,
@@ -62,7 +66,7 @@ def assign_keys(
     group and bucket.
     """
     cols = df.columns
-    n = buckets or default_buckets(df.sparkSession)
+    n = buckets or BUCKETS_PER_PARTITION * default_buckets(df.sparkSession)
     groups = [group] if group else []
     # Repartitioning by the bucket column without a fixed partition count
     # lets adaptive execution merge small partitions (a 25-row dictionary

@@ -266,6 +266,8 @@ def approx_staging_cardinality(lines: DataFrame, lg_config_k: int = 14) -> DataF
             c = F.unix_date(c)
         elif type_name == "decimal":
             c = c.cast("string")
+        elif type_name == "string":
+            c = F.concat(F.lit("="), c)  # the sketch skips empty strings
         sketchable.append(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).alias(field.name))
     counts = lines.agg(*sketchable)
     names = [f.name for f in fields]

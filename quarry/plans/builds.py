@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.checks import enforce, model_report
+from quarry.operators.checks import ConstraintViolation, enforce, model_report
 from quarry.plans import dds, dm
-from quarry.runtime import in_parallel, materialize, materialize_at, move_folder, scratch_path
+from quarry.runtime import in_parallel, materialize, materialize_at, move_folder, remove_folder, scratch_path
 from quarry.sources import staging
 from quarry.sources.tables import TableSpec, write_table
 
@@ -57,6 +57,13 @@ class Stage:
         self.paths[name] = path
         return stored
 
+    def discard(self) -> None:
+        """Remove the tables that this build has staged."""
+        spark = next(iter(self.tables.values())).sparkSession
+        for path in self.paths.values():
+            remove_folder(spark, path)
+        self.paths.clear()
+
     def view(self, name: str, df: DataFrame) -> DataFrame:
         """A table read out of a larger staged table; published by writing it."""
         self.tables[name] = df
@@ -134,8 +141,8 @@ def build_dm(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, Dat
     # Dimensions hold the distinct staging values of their columns, so the
     # staging rules are exactly the dimensions' required-column and length
     # rules; link and fact ids come from inner lookups and fresh keys.
+    dm.require_loads(lines, dm.TABLES)
     stage = stage_dm(lines)
-    dm.require_loads(lines, dm.TABLES, stage.tables)
     counts = _row_counts(stage.tables, list(dm.TABLES) + list(DM_AUDITS))
     run = new_run_folder(root)
     stage.publish(run, list(dm.TABLES) + list(DM_AUDITS), dm.SPECS)
@@ -189,7 +196,11 @@ def build_dds(spark: SparkSession, lines: DataFrame, people: DataFrame, root: st
     """Build, check and publish the detail-store model; returns (run folder, sizes)."""
     dds.require_loads(lines, dds.TABLES)
     stage = stage_dds(spark, lines, people)
-    counts = enforce(model_report(stage.tables, dds.SPECS))
+    try:
+        counts = enforce(model_report(stage.tables, dds.SPECS))
+    except ConstraintViolation:
+        stage.discard()
+        raise
     run = new_run_folder(root)
     stage.publish(run, list(dds.TABLES), dds.SPECS)
     return run, _sizes(spark, counts, list(dds.TABLES))

@@ -460,9 +460,10 @@ def _query(table: str):
         built: dict[str, DataFrame] = {}
         result = build_table(spark, lines, people, table, built)
         require_loads(lines, [table, *built])
-        # An employee name is null when a region on the lines has no manager.
-        if "employee" in built or table == "employee":
-            checked(built.get("employee", result), SPECS["employee"])
+        # A region on the lines without a manager has no employee row to load;
+        # the property rows of its orders hold a null instead.
+        if table == "employee":
+            checked(result, SPECS["employee"])
         if table in PROPERTY_LOADS:
             return assign_keys(result, "link_id")
         return result

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import fit_varchar
+from quarry.functions.text import fit_varchar, too_long
 from quarry.operators.checks import checked, require_line_rules
 from quarry.operators.keys import assign_keys, assign_ordered_keys
 from quarry.operators.modeling import build_fact, build_link, find_duplicates, lookup, pick_survivor
@@ -46,6 +46,12 @@ ORDER_LINKS = {
 
 MEASURES = ("sales", "quantity", "discount", "profit")
 
+# Text limits of the staging columns that lines are matched by.
+STORED_LIMITS = {source: limit for source, _, limit in SINGLE.values()} | {
+    "customer_id": 16, "customer_name": 64, "product_id": 32, "order_id": 64,
+}
+NAME_LIMIT = 256
+
 
 def _single_spec(table: str) -> TableSpec:
     _, stored, limit = SINGLE[table]
@@ -105,46 +111,55 @@ TABLES = (
 # ---------------------------------------------------------------- builders
 
 
+def stored_lines(lines: DataFrame) -> DataFrame:
+    """The lines with every limited text column as the model stores it.
+
+    All tables are built from these, so values that differ only in spaces
+    beyond the limit are one member, and each line finds its member. Product
+    names are fitted later: only the greatest spelling is stored.
+    """
+    return lines.withColumns({c: fit_varchar(c, n) for c, n in STORED_LIMITS.items() if c in lines.columns})
+
+
 def dimension(lines: DataFrame, table: str) -> DataFrame:
     """A single-column dimension: distinct staging values with an ``id``."""
-    source, stored, limit = SINGLE[table]
-    values = lines.select(F.col(source).alias(stored)).distinct()
+    source, stored, _ = SINGLE[table]
+    values = stored_lines(lines).select(F.col(source).alias(stored)).distinct()
     if table == "postal_codes":
         values = values.where(F.col(stored).isNotNull())
-    return assign_keys(values.select(fit_varchar(stored, limit).alias(stored)), "id")
+    return assign_keys(values, "id")
+
+
+def customer_members(lines: DataFrame) -> DataFrame:
+    """Customer code and name of every line, as stored."""
+    return stored_lines(lines).select(F.col("customer_id").alias("customer_cd"), "customer_name")
+
+
+def order_members(lines: DataFrame) -> DataFrame:
+    """Order code and dates of every line, as stored."""
+    return stored_lines(lines).select(F.col("order_id").alias("order_cd"), "order_date", "ship_date")
 
 
 def customers(lines: DataFrame) -> DataFrame:
     """Distinct (customer code, name spelling) pairs with an ``id``."""
-    pairs = lines.select(
-        F.col("customer_id").alias("customer_cd"), "customer_name"
-    ).distinct()
-    return assign_keys(
-        pairs.select(fit_varchar("customer_cd", 16).alias("customer_cd"), fit_varchar("customer_name", 64).alias("customer_name")),
-        "id",
-    )
+    return assign_keys(customer_members(lines).distinct(), "id")
 
 
 def product(lines: DataFrame) -> DataFrame:
     """One row per product code with its greatest name spelling."""
     names = pick_survivor(
-        lines.select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
-    )
-    return assign_keys(
-        names.select(fit_varchar("product_cd", 32).alias("product_cd"), fit_varchar("product_name", 256).alias("product_name")),
-        "id",
+        stored_lines(lines).select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
     )
+    return assign_keys(names.select("product_cd", fit_varchar("product_name", NAME_LIMIT).alias("product_name")), "id")
 
 
 def orders(lines: DataFrame) -> DataFrame:
     """Distinct (order code, order date, ship date); ids rise with order date, nulls last."""
-    triples = lines.select(F.col("order_id").alias("order_cd"), "order_date", "ship_date").distinct()
-    triples = triples.select(fit_varchar("order_cd", 64).alias("order_cd"), "order_date", "ship_date")
-    return assign_ordered_keys(triples, "id", [F.col("order_date").asc_nulls_last()])
+    return assign_ordered_keys(order_members(lines).distinct(), "id", [F.col("order_date").asc_nulls_last()])
 
 
 def category_subcategory_link(lines: DataFrame, category: DataFrame, subcategory: DataFrame) -> DataFrame:
-    pairs = lines.select("category", "subcategory").distinct()
+    pairs = stored_lines(lines).select("category", "subcategory").distinct()
     pairs = lookup(pairs, category, {"category": "category"}, {"id": "product_category_id"})
     pairs = lookup(pairs, subcategory, {"subcategory": "subcategory"}, {"id": "product_subcategory_id"})
     return build_link(pairs, "id", ["product_category_id", "product_subcategory_id"])
@@ -154,7 +169,7 @@ def order_link(lines: DataFrame, orders_: DataFrame, dim: DataFrame, table: str)
     """Distinct (order row id, dimension id) pairs that occur together on a line."""
     dim_table, link_column = ORDER_LINKS[table]
     source, stored, _ = SINGLE[dim_table]
-    pairs = lines.select("order_id", source).where(F.col(source).isNotNull()).distinct()
+    pairs = stored_lines(lines).select("order_id", source).where(F.col(source).isNotNull()).distinct()
     pairs = lookup(pairs, orders_, {"order_id": "order_cd"}, {"id": "__order_key"})
     pairs = lookup(pairs, dim, {source: stored}, {"id": link_column})
     return build_link(
@@ -165,7 +180,7 @@ def order_link(lines: DataFrame, orders_: DataFrame, dim: DataFrame, table: str)
 def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
     """Order and product ids with line measures; exact repeats removed."""
     rows = build_fact(
-        lines.select("order_id", "product_id", *MEASURES),
+        stored_lines(lines).select("order_id", "product_id", *MEASURES),
         [
             (orders_, {"order_id": "order_cd"}, {"id": "__order_key"}),
             (product_, {"product_id": "product_cd"}, {"id": "__product_key"}),
@@ -187,15 +202,9 @@ def dictionaries(lines: DataFrame) -> DataFrame:
     stacked = F.array(
         *[F.struct(F.lit(t).alias("dimension"), F.col(src).alias("value")) for t, (src, _, _) in SINGLE.items()]
     )
-    values = lines.select(F.inline(stacked)).distinct()
+    values = stored_lines(lines).select(F.inline(stacked)).distinct()
     values = values.where(~((F.col("dimension") == "postal_codes") & F.col("value").isNull()))
-    fitted = None
-    for table, (_, _, limit) in SINGLE.items():
-        branch = fit_varchar("value", limit)
-        fitted = F.when(F.col("dimension") == table, branch) if fitted is None else fitted.when(
-            F.col("dimension") == table, branch
-        )
-    return assign_keys(values.select("dimension", fitted.alias("value")), "id", group="dimension")
+    return assign_keys(values, "id", group="dimension")
 
 
 def dimension_from(stack: DataFrame, table: str) -> DataFrame:
@@ -215,7 +224,7 @@ def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
     the join with the order table, the one lookup that grows with the data,
     happens once for all order links instead of once per link.
     """
-    grain = lines.select("order_id", *GRAIN_COLUMNS).distinct()
+    grain = stored_lines(lines).select("order_id", *GRAIN_COLUMNS).distinct()
     return lookup(grain, orders_, {"order_id": "order_cd"}, {"id": "__order_key"}).drop("order_id")
 
 
@@ -271,16 +280,16 @@ LOADS: dict[str, dict[str, tuple[bool, int]]] = {
     t: {source: (t != "postal_codes", limit)} for t, (source, _, limit) in SINGLE.items()
 }
 LOADS["customers"] = {"customer_id": (True, 16), "customer_name": (True, 64)}
-LOADS["product"] = {"product_id": (True, 32), "product_name": (False, 256)}
+LOADS["product"] = {"product_id": (True, 32)}
 LOADS["orders"] = {"order_id": (False, 64)}
 
 
 def require_loads(lines: DataFrame, tables, built: dict[str, DataFrame] | None = None) -> None:
     """Fail if staging values break a rule of a column that ``tables`` load.
 
-    A product's name is the greatest of its spellings, null only if all of
-    them are; so null names on lines only trigger a check of the product
-    table itself (from ``built``, or built here).
+    A product's name is the greatest of its spellings, so names on lines that
+    are null or too long only trigger a check of the product table itself
+    (from ``built``, or built here).
     """
     required: set[str] = set()
     limits: dict[str, int] = {}
@@ -289,9 +298,10 @@ def require_loads(lines: DataFrame, tables, built: dict[str, DataFrame] | None =
             limits[column] = limit
             if needed:
                 required.add(column)
-    counted = ["product_name"] if "product" in tables else []
-    nulls = require_line_rules(lines, sorted(required), limits, table="dimension layer", counted_nulls=counted)
-    if nulls.get("product_name"):
+    name = F.col("product_name")
+    counted = {"product_name": name.isNull() | too_long(name, NAME_LIMIT)} if "product" in tables else {}
+    found = require_line_rules(lines, sorted(required), limits, table="dimension layer", counted=counted)
+    if found.get("product_name"):
         stored = (built or {}).get("product")
         checked(stored if stored is not None else product(lines), SPECS["product"])
 

@@ -47,10 +47,10 @@ def append_new_customers_dm(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "dm-customers")
     first = lines.where(F.col("loaded_at") < _cutoff())
     later = lines.where(F.col("loaded_at") >= _cutoff())
+    dm.require_loads(lines, ["customers"])
     dm.customers(first).write.parquet(path)
     schema = dm.SPECS["customers"].schema
-    batch = later.select(F.col("customer_id").alias("customer_cd"), "customer_name")
-    append_members(batch, path, schema, "id")
+    append_members(dm.customer_members(later), path, schema, "id")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -60,10 +60,10 @@ def append_new_orders_dm(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "dm-orders")
     first = lines.where(F.col("loaded_at") < _cutoff())
     later = lines.where(F.col("loaded_at") >= _cutoff())
+    dm.require_loads(lines, ["orders"])
     dm.orders(first).write.parquet(path)
     schema = dm.SPECS["orders"].schema
-    batch = later.select(F.col("order_id").alias("order_cd"), "order_date", "ship_date")
-    append_members(batch, path, schema, "id", [F.col("order_date").asc_nulls_last()])
+    append_members(dm.order_members(later), path, schema, "id", [F.col("order_date").asc_nulls_last()])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -72,6 +72,7 @@ def publish_dm_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
     lines = staging.order_lines(spark, folder)
     built: dict[str, DataFrame] = {}
     fact = dm.build_table(lines, "link_orders_products", built)
+    dm.require_loads(lines, ["link_orders_products", *built], built)
     path = scratch_path(spark, "dm-fact")
     write_table(fact, path, ("order_id",), FACT_FILE_ROWS)
     return spark.read.parquet(path)

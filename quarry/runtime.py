@@ -92,6 +92,12 @@ def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def in_parallel(tasks: dict[str, Callable[[], T_]]) -> dict[str, T_]:
     """Run independent Spark jobs from concurrent driver threads; their results by name.
 

@@ -50,17 +50,15 @@ def apply_batch(lines: DataFrame, root: str) -> None:
     """
     spark = lines.sparkSession
     _check(lines)
-    lines = lines.persist()
+    lines = dm.stored_lines(lines).persist()
     try:
         first = {}
-        for table, (source, stored, limit) in dm.SINGLE.items():
-            values = lines.select(fit_varchar(source, limit).alias(stored))
+        for table, (source, stored, _) in dm.SINGLE.items():
+            values = lines.select(F.col(source).alias(stored))
             if table == "postal_codes":
                 values = values.where(F.col(stored).isNotNull())
             first[table] = (lambda t=table, v=values: append_members(v, f"{root}/{t}", dm.SPECS[t].schema, "id"))
-        customers = lines.select(
-            fit_varchar("customer_id", 16).alias("customer_cd"), fit_varchar("customer_name", 64).alias("customer_name")
-        )
+        customers = dm.customer_members(lines)
         first["customers"] = lambda: append_members(customers, f"{root}/customers", dm.SPECS["customers"].schema, "id")
         names = pick_survivor(
             lines.select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
@@ -68,7 +66,7 @@ def apply_batch(lines: DataFrame, root: str) -> None:
         names = names.join(_table(spark, root, "product").select("product_cd"), "product_cd", "left_anti")
         names = names.select("product_cd", fit_varchar("product_name", 256).alias("product_name"))
         first["product"] = lambda: append_members(names, f"{root}/product", dm.SPECS["product"].schema, "id")
-        triples = lines.select(fit_varchar("order_id", 64).alias("order_cd"), "order_date", "ship_date")
+        triples = dm.order_members(lines)
         first["orders"] = lambda: append_members(
             triples, f"{root}/orders", dm.SPECS["orders"].schema, "id", [F.col("order_date").asc_nulls_last()]
         )

@@ -11,7 +11,7 @@ rows are neither lost nor repeated, whatever order they arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,15 +35,22 @@ def _landed_schema() -> T.StructType:
     return T.StructType(staging.ORDER_LINES.fields + [T.StructField(LANDING_MONTH, T.DateType())])
 
 
+def landing_month(loaded_at: str) -> Column:
+    """First day of the UTC month, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(loaded_at) / F.lit(86_400_000_000)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
 def land_batch(batch: DataFrame, sink: str) -> None:
     """Append the batch's rows that are not yet in ``sink``; copies collapse to one."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(IDENTITY).withColumn(LANDING_MONTH, F.trunc(F.to_date("loaded_at"), "month")).persist()
+    fresh = batch.dropDuplicates(IDENTITY).withColumn(LANDING_MONTH, landing_month("loaded_at")).persist()
     try:
-        days = fresh.select(LANDING_MONTH).distinct()
-        landed = read_or_empty(spark, sink, _landed_schema()).join(days, LANDING_MONTH, "left_semi")
+        # few values; as literals they prune the landed folders before the scan
+        months = [row[0] for row in fresh.select(LANDING_MONTH).distinct().collect()]
+        landed = read_or_empty(spark, sink, _landed_schema()).where(F.col(LANDING_MONTH).isin(months))
         new = fresh.join(landed.select(LANDING_MONTH, *IDENTITY), [LANDING_MONTH, *IDENTITY], "left_anti")
-        new.write.mode("append").partitionBy(LANDING_MONTH).parquet(sink)
+        new.repartition(LANDING_MONTH).write.mode("append").partitionBy(LANDING_MONTH).parquet(sink)
     finally:
         fresh.unpersist()
 
