@@ -35,12 +35,12 @@ LONG_PART = 1 / 4
 GROUPS = 24
 PATTERN_STEPS = 4000
 #: Words whose ids a Python worker keeps; beyond that the cache starts anew.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 #: White space to Python but not to the tokenizer.
 CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 TOKEN_SPACES = re.compile("[^\\S\x1c-\x1f]+")
 #: A full stop or comma at the end of a word; it is a token of its own either way.
-LAST_MARK = re.compile(r"(?<=[^\W_])([.,])(?!\S)")
+LAST_MARK = re.compile(r"[.,](?!\S)(?<=[^\W_].)")
 #: Parts into which the pieces of one length are numbered side by side.
 NUMBERING_PARTS = 64
 
@@ -51,7 +51,7 @@ def words_of(text: str) -> list[str]:
     """The text's words as the tokenizer sees them, as much alike as its own normalisation makes them."""
     if "Σ" not in text and is_normalized("NFC", text):  # a capital sigma depends on its place in Python only
         text = text.lower()
-    text = LAST_MARK.sub(r" \1", text)
+    text = LAST_MARK.sub(r" \g<0>", text)
     return TOKEN_SPACES.split(text) if CONTROL_SPACES.search(text) else text.split()
 
 
