@@ -35,7 +35,7 @@ NODE_SIZE = 1024
 SKETCH_SIZE = 128
 SKETCH_SIMILARITY = 0.62
 #: Sets of one class that are compared at once in one task.
-BLOCK_SETS = 4096
+BLOCK_SETS = 2048
 COMPARED_COLUMNS = 2048
 
 MULTIPLIERS = np.random.default_rng(7).integers(1 << 32, 1 << 63, RUNS * LAST_DEPTH, dtype=np.uint64) | np.uint64(1)
@@ -133,6 +133,11 @@ def similar_sets(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return shared * (1 + SIMILARITY) >= SIMILARITY * (sizes[0][:, None] + sizes[1][None, :]) - 1e-3
 
 
+def linked_rows(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How many rows each set is linked to, row by row so that the matrix isn't widened."""
+    return np.array([copies[row].sum() for row in linked], dtype=np.int64)
+
+
 def connected(members: DataFrame, label: str) -> DataFrame:
     """key and label (the lowest key connected to it) for rows (key, hub) that connect all keys of a hub."""
     lowest = members.groupBy("hub").agg(F.min("key").alias("low"))
@@ -250,12 +255,12 @@ def join_similar(documents: DataFrame) -> DataFrame:
         keys, copies = [side["key"].to_numpy() for side in sides], [side["copies"].to_numpy() for side in sides]
         label = rows["label"].iloc[0]
         if rows["i"].iloc[0] == rows["j"].iloc[0]:
-            return pd.DataFrame({"key": keys[0], "hub": keys[0][roots(linked)], "links": linked @ copies[0] - copies[0]})
+            return pd.DataFrame({"key": keys[0], "hub": keys[0][roots(linked)], "links": linked_rows(linked, copies[0]) - copies[0]})
         n = len(keys[0])
         square = np.zeros((n + len(keys[1]),) * 2, dtype=bool)
         square[:n, n:], square[n:, :n] = linked, linked.T
         every = np.concatenate(keys)
-        return pd.DataFrame({"key": every, "hub": every[roots(square)], "links": np.concatenate([linked @ copies[1], linked.T @ copies[0]])})
+        return pd.DataFrame({"key": every, "hub": every[roots(square)], "links": np.concatenate([linked_rows(linked, copies[1]), linked_rows(linked.T, copies[0])])})
 
     linked = materialize(full.groupBy("label", "i", "j").applyInPandas(link_sets, "key long, hub long, links long"), "set-links")
     classes = connected(linked.select("key", "hub").distinct(), "classes")
