@@ -41,6 +41,8 @@ CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 TOKEN_SPACES = re.compile("[^\\S\x1c-\x1f]+")
 #: A full stop or comma at the end of a word; it is a token of its own either way.
 LAST_MARK = re.compile(r"[.,](?!\S)(?<=[^\W_].)")
+#: How the vocabulary marks tokens that end a word.
+WORD_END = "</w>"
 #: Parts into which the pieces of one length are numbered side by side.
 NUMBERING_PARTS = 64
 
@@ -65,13 +67,23 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        bounds = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1)).tolist()
-        for word, start, stop in zip(words, bounds, bounds[1:]):
-            self.words[word] = ids[4 * start : 4 * stop]
+        """Encode words in one call: those of letters only as one text, whose tokens tell where each word ends."""
+        letters = [word for word in words if word.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
+        self.keep(letters, ids, np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1]))
+        others = [word for word in words if not word.isalpha()]
+        found = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(others) + 1))
+        self.keep(others, np.array(found.ids, dtype="<u4"), bounds)
+
+    def keep(self, words: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
+        content, edges = ids.tobytes(), (4 * bounds).tolist()
+        self.words.update(zip(words, [content[a:b] for a, b in zip(edges, edges[1:])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
