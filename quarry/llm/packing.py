@@ -73,10 +73,14 @@ class WordTokenizer:
 
     def learn(self, words: list[str]) -> None:
         """Encode words in one call: those of letters only as one text, whose tokens tell where each word ends."""
-        letters = [word for word in words if word.isalpha()]
+        letters = [word for word in words if word.lower().isalpha()]
         ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
-        self.keep(letters, ids, np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1]))
-        others = [word for word in words if not word.isalpha()]
+        bounds = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+        if len(bounds) == len(letters) + 1:
+            self.keep(letters, ids, bounds)
+            others = [word for word in words if not word.lower().isalpha()]
+        else:  # the tokenizer knows other letters than Python does
+            others = words
         found = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(others) + 1))
         self.keep(others, np.array(found.ids, dtype="<u4"), bounds)

@@ -91,7 +91,7 @@ def test_plan_is_close_to_the_least_number_of_sequences():
 
 def test_pieces_hold_the_tokenizer_ids(spark):
     rng = random.Random(6)
-    texts = [None, "", "don't Stop, ÉTÉ\x1c!", "word " * 9000, "<|endoftext|>", *("".join(rng.choices("aB,.' é1\n", k=60)) for _ in range(200))]
+    texts = [None, "", "don't Stop, ÉTÉ\x1c!", "word " * 9000, "<|endoftext|>", "ΟΔΟΣ İstanbul e\u0301te\u0301", *("".join(rng.choices("aB,.' é1\n", k=60)) for _ in range(200))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("length", F.lit("x"))
     tokenizer = Tokenizer.from_file(WORDS)
     tokenizer.encode_special_tokens = True
