@@ -273,13 +273,17 @@ def order_properties(parts: list[DataFrame]) -> DataFrame:
     return assign_keys(reduce(DataFrame.unionByName, parts), "link_id")
 
 
-def return_flags(returns: DataFrame, orders_: DataFrame) -> DataFrame:
-    """Return flag rows of returned orders: unknown codes keep a null order key."""
+def return_flag_rows(returns: DataFrame, orders_: DataFrame) -> DataFrame:
+    """Return flag rows of returned orders, without keys: unknown codes keep a null order key."""
     pairs = _order_key(returns.select("order_id", "returned").distinct(), orders_)
-    rows = property_rows(
+    return property_rows(
         pairs, "__order_key", PROPERTY_ID["order_return_flag"], F.col("returned"), "value_text", VALUE_COLUMNS
     )
-    return assign_keys(rows, "link_id")
+
+
+def return_flags(returns: DataFrame, orders_: DataFrame) -> DataFrame:
+    """:func:`return_flag_rows` with keys 1..n."""
+    return assign_keys(return_flag_rows(returns, orders_), "link_id")
 
 
 def link_order_ship_mode(lines: DataFrame, orders_: DataFrame, ship_modes: DataFrame) -> DataFrame:

@@ -145,12 +145,17 @@ def customers(lines: DataFrame) -> DataFrame:
     return assign_keys(customer_members(lines).distinct(), "id")
 
 
-def product(lines: DataFrame) -> DataFrame:
-    """One row per product code with its greatest name spelling."""
+def product_members(lines: DataFrame) -> DataFrame:
+    """Each product code with its greatest name spelling, as stored."""
     names = pick_survivor(
         stored_lines(lines).select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
     )
-    return assign_keys(names.select("product_cd", fit_varchar("product_name", NAME_LIMIT).alias("product_name")), "id")
+    return names.select("product_cd", fit_varchar("product_name", NAME_LIMIT).alias("product_name"))
+
+
+def product(lines: DataFrame) -> DataFrame:
+    """One row per product code with its greatest name spelling."""
+    return assign_keys(product_members(lines), "id")
 
 
 def orders(lines: DataFrame) -> DataFrame:
@@ -177,6 +182,14 @@ def order_link(lines: DataFrame, orders_: DataFrame, dim: DataFrame, table: str)
     )
 
 
+def fact_members(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
+    """Order and product ids with the measures of every line, without keys; exact repeats are kept."""
+    rows = stored_lines(lines).select("order_id", "product_id", *MEASURES)
+    rows = lookup(rows, orders_, {"order_id": "order_cd"}, {"id": "__order_key"})
+    rows = lookup(rows, product_, {"product_id": "product_cd"}, {"id": "__product_key"})
+    return rows.select(F.col("__order_key").alias("order_id"), F.col("__product_key").alias("product_id"), *MEASURES)
+
+
 def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
     """Order and product ids with line measures; exact repeats removed."""
     rows = build_fact(
@@ -193,18 +206,22 @@ def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame
     return rows.withColumnRenamed("__order_key", "order_id").withColumnRenamed("__product_key", "product_id")
 
 
+def dictionary_members(lines: DataFrame) -> DataFrame:
+    """Distinct (dimension, value) of every single-column dimension, in one pass over the lines."""
+    stacked = F.array(
+        *[F.struct(F.lit(t).alias("dimension"), F.col(src).alias("value")) for t, (src, _, _) in SINGLE.items()]
+    )
+    values = stored_lines(lines).select(F.inline(stacked)).distinct()
+    return values.where(~((F.col("dimension") == "postal_codes") & F.col("value").isNull()))
+
+
 def dictionaries(lines: DataFrame) -> DataFrame:
     """Every single-column dimension at once: (dimension, value, id), ids 1..n per dimension.
 
     One scan and one shuffle (with a map-side combine) for all of them,
     instead of one per dimension; select one with :func:`dimension_from`.
     """
-    stacked = F.array(
-        *[F.struct(F.lit(t).alias("dimension"), F.col(src).alias("value")) for t, (src, _, _) in SINGLE.items()]
-    )
-    values = stored_lines(lines).select(F.inline(stacked)).distinct()
-    values = values.where(~((F.col("dimension") == "postal_codes") & F.col("value").isNull()))
-    return assign_keys(values, "id", group="dimension")
+    return assign_keys(dictionary_members(lines), "id", group="dimension")
 
 
 def dimension_from(stack: DataFrame, table: str) -> DataFrame:
@@ -228,15 +245,18 @@ def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
     return lookup(grain, orders_, {"order_id": "order_cd"}, {"id": "__order_key"}).drop("order_id")
 
 
-def link_from_grain(grain: DataFrame, dim: DataFrame, table: str) -> DataFrame:
-    """An order link from :func:`order_grain`: distinct (order row id, dimension id) pairs."""
+def link_members(grain: DataFrame, dim: DataFrame, table: str) -> DataFrame:
+    """(order row id, dimension id) pairs of an order link from :func:`order_grain`, without keys."""
     dim_table, link_column = ORDER_LINKS[table]
     source, stored, _ = SINGLE[dim_table]
     pairs = grain.select("__order_key", source).where(F.col(source).isNotNull()).distinct()
     pairs = lookup(pairs, dim, {source: stored}, {"id": link_column})
-    return assign_keys(
-        pairs.select(F.col("__order_key").alias("order_id"), link_column), "id", distinct=True
-    )
+    return pairs.select(F.col("__order_key").alias("order_id"), link_column)
+
+
+def link_from_grain(grain: DataFrame, dim: DataFrame, table: str) -> DataFrame:
+    """An order link from :func:`order_grain`: distinct (order row id, dimension id) pairs."""
+    return assign_keys(link_members(grain, dim, table), "id", distinct=True)
 
 
 def audit_product_duplicates(product_: DataFrame) -> DataFrame:

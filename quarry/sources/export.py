@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.numbers import overflows_decimal, parse_date, parse_decimal, parse_integer
 from quarry.functions.text import too_long
@@ -54,6 +55,24 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return reader.options(**options).load(path)
 
 
+def read_csv_exports(spark: SparkSession, files: str) -> DataFrame:
+    """Every CSV export in the folder ``files``, with the name of its file as ``source_file``.
+
+    Text is kept exactly, also outer spaces and line breaks in quotes. Since a
+    line break may be text, one task reads a file from start to end.
+    """
+    columns = T.StructType(staging.ORDER_LINES_EXPORT.fields[1:])
+    # the name comes as in a URL, but with a plain "+"
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return (
+        spark.read.schema(columns)
+        .options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n", emptyValue="", encoding="UTF-8")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(files)
+        .select(name.alias("source_file"), *columns.names)
+    )
+
+
 def _missing(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
@@ -105,11 +124,10 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
 def land_export(raw: DataFrame, staging_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows as typed staging and rejected rows to a quarantine.
 
-    Both folders are overwritten, so a rerun over the same files writes the
-    same result. Returns the two tables read back.
+    Both folders have to be new. Returns the two tables read back.
     """
     spark = raw.sparkSession
     parsed = parse_export(raw)
-    accepted_rows(parsed).write.mode("overwrite").parquet(staging_path)
-    quarantined_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    accepted_rows(parsed).write.parquet(staging_path)
+    quarantined_rows(parsed).write.parquet(quarantine_path)
     return spark.read.parquet(staging_path), spark.read.parquet(quarantine_path)

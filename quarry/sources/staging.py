@@ -52,6 +52,17 @@ ORDER_LINES_EXPORT = T.StructType(
     + [T.StructField(f.name, T.StringType()) for f in ORDER_LINE_FIELDS]
 )
 
+# Deliveries of new, corrected and deleted lines.
+ORDER_LINE_CHANGES = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), T.StructField("line_no", T.LongType()), T.StructField("change", T.StringType())]
+    + ORDER_LINES.fields
+)
+
+# When each exported file was landed.
+EXPORT_FILES = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
+)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -84,3 +95,11 @@ def order_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_lines_export(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, "order_lines_export", ORDER_LINES_EXPORT)
+
+
+def order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_table(spark, folder, "order_line_changes", ORDER_LINE_CHANGES)
+
+
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_table(spark, folder, "export_files", EXPORT_FILES)

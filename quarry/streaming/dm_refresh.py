@@ -5,8 +5,10 @@ table by table: new dimension members and order rows first (new keys
 continue from each table's stored maximum; order keys rise with order date
 among the new rows), then new link pairs and fact rows, looked up against
 the stored tables. Every append adds only rows the table lacks, so a batch
-that is replayed after a stop adds nothing twice. A product code keeps the
-name it was first stored with; later spellings do not rewrite it.
+that is replayed after a stop adds nothing twice. An order that gets another
+pair of dates has one more order row, to which its stored links and facts are
+copied. A greater spelling of a product's name is stored as one more row under
+the same id, and readers take the greatest.
 """
 
 from __future__ import annotations
@@ -16,18 +18,43 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import fit_varchar, too_long
+from quarry.functions.text import too_long
 from quarry.operators.checks import ConstraintViolation
 from quarry.operators.merge import append_members, read_or_empty
-from quarry.operators.modeling import lookup, pick_survivor
 from quarry.plans import audits, dm
-from quarry.runtime import in_parallel, scratch_path
+from quarry.runtime import in_parallel, materialize, scratch_path
 from quarry.sources.staging import table_glob
 from quarry.streaming.landing import order_line_stream
 
 
-def _table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_or_empty(spark, f"{root}/{table}", dm.SPECS[table].schema)
+def model_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the stored model."""
+    stored = read_or_empty(spark, f"{root}/{table}", dm.SPECS[table].schema)
+    if table == "product":
+        return stored.groupBy("id", "product_cd").agg(F.max("product_name").alias("product_name"))
+    return stored
+
+
+def append_products(names: DataFrame, root: str) -> None:
+    """Store new product codes, and greater names of known ones."""
+    spark, path = names.sparkSession, f"{root}/product"
+    known = model_table(spark, root, "product").withColumnRenamed("product_name", "known_name")
+    greater = names.join(known, "product_cd").where("product_name > known_name").select("id", "product_cd", "product_name")
+    materialize(greater, "greater-names").write.mode("append").parquet(path)
+    append_members(names.join(known, "product_cd", "left_anti"), path, dm.SPECS["product"].schema, "id")
+
+
+def order_siblings(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """(order_id, sibling_id) for order rows of one code, among the codes on ``lines``."""
+    codes = lines.select(F.col("order_id").alias("order_cd")).distinct()
+    rows = orders.join(codes, "order_cd").select("order_cd", F.col("id").alias("order_id"))
+    return rows.join(rows.withColumnRenamed("order_id", "sibling_id"), "order_cd").where("order_id <> sibling_id").drop("order_cd")
+
+
+def with_copies(rows: DataFrame, stored: DataFrame, siblings: DataFrame) -> DataFrame:
+    """``rows``, and what ``stored`` holds for each order row under its siblings' ids."""
+    copies = stored.join(siblings, "order_id").withColumn("order_id", F.col("sibling_id"))
+    return rows.unionByName(copies.select(*rows.columns))
 
 
 def _check(lines: DataFrame) -> None:
@@ -60,39 +87,31 @@ def apply_batch(lines: DataFrame, root: str) -> None:
             first[table] = (lambda t=table, v=values: append_members(v, f"{root}/{t}", dm.SPECS[t].schema, "id"))
         customers = dm.customer_members(lines)
         first["customers"] = lambda: append_members(customers, f"{root}/customers", dm.SPECS["customers"].schema, "id")
-        names = pick_survivor(
-            lines.select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
-        )
-        names = names.join(_table(spark, root, "product").select("product_cd"), "product_cd", "left_anti")
-        names = names.select("product_cd", fit_varchar("product_name", 256).alias("product_name"))
-        first["product"] = lambda: append_members(names, f"{root}/product", dm.SPECS["product"].schema, "id")
+        names = dm.product_members(lines)
+        first["product"] = lambda: append_products(names, root)
         triples = dm.order_members(lines)
         first["orders"] = lambda: append_members(
             triples, f"{root}/orders", dm.SPECS["orders"].schema, "id", [F.col("order_date").asc_nulls_last()]
         )
         in_parallel(first)
 
-        stored = {t: _table(spark, root, t) for t in list(dm.SINGLE) + ["orders", "product"]}
+        stored = {t: model_table(spark, root, t) for t in list(dm.SINGLE) + ["orders", "product"]}
         second = {}
         link = "link_product_category_product_subcategory"
         pairs = dm.category_subcategory_link(lines, stored["product_category"], stored["product_subcategory"]).drop("id")
         second[link] = lambda: append_members(pairs, f"{root}/{link}", dm.SPECS[link].schema, "id")
+        siblings = order_siblings(lines, stored["orders"]).persist()
         grain = dm.order_grain(lines, stored["orders"]).persist()
-        for name, (dim_table, _) in dm.ORDER_LINKS.items():
-            found = dm.link_from_grain(grain, stored[dim_table], name).drop("id")
-            second[name] = (lambda n=name, f=found: append_members(f, f"{root}/{n}", dm.SPECS[n].schema, "id"))
-        rows = lines.select("order_id", "product_id", *dm.MEASURES)
-        rows = lookup(rows, stored["orders"], {"order_id": "order_cd"}, {"id": "__order_key"})
-        rows = lookup(rows, stored["product"], {"product_id": "product_cd"}, {"id": "__product_key"})
-        rows = rows.select(
-            F.col("__order_key").alias("order_id"), F.col("__product_key").alias("product_id"), *dm.MEASURES
-        )
-        fact = "link_orders_products"
-        second[fact] = lambda: append_members(rows, f"{root}/{fact}", dm.SPECS[fact].schema, "id")
+        members = {name: dm.link_members(grain, stored[dim], name) for name, (dim, _) in dm.ORDER_LINKS.items()}
+        members["link_orders_products"] = dm.fact_members(lines, stored["orders"], stored["product"])
+        for name, rows in members.items():
+            every = with_copies(rows, model_table(spark, root, name), siblings)
+            second[name] = (lambda n=name, r=every: append_members(r, f"{root}/{n}", dm.SPECS[n].schema, "id"))
         try:
             in_parallel(second)
         finally:
             grain.unpersist()
+            siblings.unpersist()
     finally:
         lines.unpersist()
 
@@ -114,7 +133,7 @@ def refresh_dm_model(
 def model_sizes(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, row_count) of every table of the stored model."""
     parts = [
-        _table(spark, root, t).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+        model_table(spark, root, t).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
         )
         for t in dm.TABLES

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_lines", "order_lines_export", "order_returns", "region_managers")
+TABLES = ("order_lines", "order_lines_export", "order_returns", "region_managers", "export_files", "order_line_changes")
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
