@@ -7,25 +7,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from made_up import DAY, made_up_lines
 from quarry.operators.merge import merge_latest
 from quarry.plans import current_lines, order_properties, sales
 from quarry.sources import staging
 from quarry.sources.export import read_csv_exports
 from quarry.streaming import daily_sales
 
-DAY = dt.date(2024, 1, 1)
-LANDED = dt.datetime(2024, 2, 1)
-
-
-def made_up_lines(spark, rows):
-    """Order lines from dictionaries; columns left out get a plain value."""
-    plain = {f.name: "x" for f in staging.ORDER_LINES.fields} | {
-        "order_date": DAY, "ship_date": DAY, "sales": Decimal(10), "discount": Decimal(0), "profit": Decimal(1),
-        "quantity": 1, "loaded_at": LANDED,
-    }
-    return spark.createDataFrame([tuple((plain | row)[c] for c in staging.ORDER_LINE_COLUMNS) for row in rows], staging.ORDER_LINES)
-
-
 def made_up_changes(spark, rows):
     lines = made_up_lines(spark, [{"row_id": row["row_id"]} | row.get("line", {}) for row in rows])
     keys = spark.createDataFrame(

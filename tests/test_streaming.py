@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from made_up import DAY, made_up_lines
 from quarry.plans import builds
 from quarry.sources import staging
-from quarry.streaming.dm_refresh import model_sizes, refresh_dm_model
+from quarry.streaming.dm_refresh import apply_batch, model_sizes, model_table, refresh_dm_model
 from quarry.streaming.landing import land_order_lines, landed_lines
 
 
@@ -40,6 +44,32 @@ def test_model_refresh_matches_whole_build(spark, small, workdir):
     refresh_dm_model(spark, f"{source}/part-*", f"{workdir}/model", f"{workdir}/checkpoint", max_files_per_trigger=1)
     streamed = {r.table_name: r.row_count for r in model_sizes(spark, f"{workdir}/model").collect()}
     stage = builds.stage_dm(lines)
-    # A product keeps the name it was first stored with, so only row counts are compared.
     for table in ("customers", "orders", "link_orders_products", "link_order_city", "postal_codes", "product"):
         assert streamed[table] == stage.tables[table].count(), table
+
+
+def test_later_dates_and_names_reach_the_stored_model(spark, workdir):
+    """The second batch gives an order another date, and its product a greater name."""
+    first = made_up_lines(spark, [
+        {"row_id": 1, "order_id": "o", "product_id": "p", "product_name": "plain", "city": "a"},
+        {"row_id": 2, "order_id": "o", "product_id": "q", "sales": Decimal(5)},
+    ])
+    second = made_up_lines(spark, [
+        {"row_id": 3, "order_id": "o", "order_date": DAY + dt.timedelta(days=1), "product_id": "p", "product_name": "quite plain"}
+    ])
+    for batch in (first, second, second):
+        apply_batch(batch, workdir)
+    whole = builds.stage_dm(first.unionByName(second)).tables
+
+    def contents(table):
+        facts = table("link_orders_products").withColumnRenamed("id", "fact_id")
+        cities = table("link_order_city").withColumnRenamed("id", "link_id")
+        orders, products = table("orders"), table("product").withColumnRenamed("id", "product_id")
+        return (
+            sorted(facts.join(orders, facts.order_id == orders.id).join(products, "product_id")
+                   .select("order_date", "product_cd", "product_name", "sales").collect()),
+            sorted(cities.join(orders, cities.order_id == orders.id).join(table("city").toDF("city_id", "name"), "city_id")
+                   .select("order_date", "name").collect()),
+        )
+
+    assert contents(lambda name: model_table(spark, workdir, name)) == contents(whole.get)
