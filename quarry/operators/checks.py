@@ -252,7 +252,10 @@ def _model_report_parts(tables: Mapping[str, DataFrame], specs: Mapping[str, Tab
                 for p, c in sorted({(fk.table, fk.ref_column) for _, fk in fks})
             ],
         ).distinct()
-        orphans = children.join(parents, ["__p", "__k"], "left_anti").groupBy("__fk").agg(F.count(F.lit(1)).alias("__n"))
+        # Rows are counted per key before the shuffle, so a key that most rows
+        # hold meets its parent as one row.
+        counted = children.groupBy("__fk", "__p", "__k").agg(F.count(F.lit(1)).alias("__n"))
+        orphans = counted.join(parents, ["__p", "__k"], "left_anti").groupBy("__fk").agg(F.sum("__n").alias("__n"))
         declared = spark.createDataFrame(
             [(f"{t}.{fk.column}", t, f"foreign_key:{fk.table}.{fk.ref_column}", fk.column) for t, fk in fks],
             "__fk string, __t string, __check string, __c string",

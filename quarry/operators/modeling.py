@@ -158,17 +158,21 @@ def build_fact(
     df: DataFrame,
     lookups: Sequence[Lookup],
     measures: Sequence[str | Column],
-    key: str,
+    key: str | None = None,
     how: str = "left",
     dedupe: bool = False,
 ) -> DataFrame:
     """Surrogate keys of every lookup plus the measures, one row per input row.
 
     Measures are copied, never summed. With ``dedupe`` exact repeats are
-    removed (inside the key buckets, without another shuffle).
+    removed (inside the key buckets, without another shuffle). Without
+    ``key`` the rows get no key of their own, which saves numbering them.
     """
     rows = df
     for dim, on, take in lookups:
         rows = lookup(rows, dim, on, take, how)
     keys = [name for _, _, take in lookups for name in take.values()]
-    return assign_keys(rows.select(*keys, *measures), key, distinct=dedupe)
+    facts = rows.select(*keys, *measures)
+    if key is None:
+        return facts.distinct() if dedupe else facts
+    return assign_keys(facts, key, distinct=dedupe)

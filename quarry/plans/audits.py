@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import overflows_decimal
 from quarry.functions.text import normal_form, too_long
+from quarry.operators.modeling import find_duplicates
 from quarry.sources import staging
 
 # Columns that a warehouse table requires, in report order.
@@ -183,20 +184,18 @@ def discount_overflow_lines(lines: DataFrame) -> DataFrame:
 def order_line_row_id_repeats(lines: DataFrame) -> DataFrame:
     """Row ids delivered more than once: how often, in how many landings, and whether they changed.
 
-    Rows are reduced to distinct contents per row id first (map-side), so a
-    row id's group holds its versions, not its copies.
+    The repeated ids are found from the id column alone; only their rows are
+    compared.
     """
-    others = [c for c in staging.ORDER_LINE_COLUMNS if c not in ("row_id", "loaded_at")]
-    per = lines.groupBy("row_id", "loaded_at", *others).agg(F.count(F.lit(1)).alias("__n"))
+    content = F.struct(*[c for c in staging.ORDER_LINE_COLUMNS if c not in ("row_id", "loaded_at")])
+    repeated = find_duplicates(lines.select(F.col("row_id").alias("__id")), ["__id"])
     return (
-        per.groupBy("row_id")
+        lines.join(repeated, F.col("row_id").eqNullSafe(F.col("__id")))
+        .groupBy("row_id", "n")
         .agg(
-            F.sum("__n").cast("long").alias("n"),
             F.count_distinct("loaded_at").alias("versions"),
-            F.count_distinct(F.struct(*others)).alias("__contents"),
+            (F.min(content) != F.max(content)).alias("changed"),
         )
-        .where(F.col("n") > 1)
-        .select("row_id", "n", "versions", (F.col("__contents") > 1).alias("changed"))
     )
 
 

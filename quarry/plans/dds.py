@@ -302,8 +302,8 @@ def link_order_customer(lines: DataFrame, orders_: DataFrame, customers_: DataFr
     )
 
 
-def link_order_product(lines: DataFrame, orders_: DataFrame, products_: DataFrame) -> DataFrame:
-    """Every staging line with its order and product keys; repeats kept."""
+def fact_members(lines: DataFrame, orders_: DataFrame, products_: DataFrame) -> DataFrame:
+    """Every staging line with its order and product ids, without a key of its own; repeats kept."""
     fact = build_fact(
         lines.select("order_id", "product_id", "sales", "quantity", "discount", "profit"),
         [
@@ -311,9 +311,13 @@ def link_order_product(lines: DataFrame, orders_: DataFrame, products_: DataFram
             (products_, {"product_id": "product_src_id"}, {"product_id": "__product_key"}),
         ],
         ["sales", "quantity", to_decimal("discount", 3, 2).alias("discount"), "profit"],
-        "link_id",
     )
-    return fact.withColumnRenamed("__order_key", "order_id").withColumnRenamed("__product_key", "product_id")
+    return fact.withColumnsRenamed({"__order_key": "order_id", "__product_key": "product_id"})
+
+
+def link_order_product(lines: DataFrame, orders_: DataFrame, products_: DataFrame) -> DataFrame:
+    """The fact: :func:`fact_members` with keys 1..n."""
+    return assign_keys(fact_members(lines, orders_, products_), "link_id")
 
 
 def dictionaries(lines: DataFrame) -> DataFrame:
@@ -340,10 +344,8 @@ def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
     return _order_key(lines.select("order_id", *GRAIN_COLUMNS).distinct(), orders_)
 
 
-def properties_from_grain(
-    grain: DataFrame, people: DataFrame, employee_: DataFrame
-) -> DataFrame:
-    """The four property loads from :func:`order_grain`, keyed 1..n together."""
+def property_members(grain: DataFrame, people: DataFrame, employee_: DataFrame) -> DataFrame:
+    """The four property loads from :func:`order_grain` together, without keys."""
     simple = [
         ("postal_code", "order_postal_code", "value_text"),
         ("order_date", "order_date", "value_date"),
@@ -359,7 +361,12 @@ def properties_from_grain(
     parts.append(
         property_rows(regions, "__order_key", PROPERTY_ID["order_employee"], F.col("__value"), "value_int", VALUE_COLUMNS)
     )
-    return order_properties(parts)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def properties_from_grain(grain: DataFrame, people: DataFrame, employee_: DataFrame) -> DataFrame:
+    """:func:`property_members` with keys 1..n."""
+    return assign_keys(property_members(grain, people, employee_), "link_id")
 
 
 def links_from_grain(grain: DataFrame, ship_modes: DataFrame, customers_: DataFrame) -> dict[str, DataFrame]:

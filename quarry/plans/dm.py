@@ -184,14 +184,6 @@ def order_link(lines: DataFrame, orders_: DataFrame, dim: DataFrame, table: str)
 
 def fact_members(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
     """Order and product ids with the measures of every line, without keys; exact repeats are kept."""
-    rows = stored_lines(lines).select("order_id", "product_id", *MEASURES)
-    rows = lookup(rows, orders_, {"order_id": "order_cd"}, {"id": "__order_key"})
-    rows = lookup(rows, product_, {"product_id": "product_cd"}, {"id": "__product_key"})
-    return rows.select(F.col("__order_key").alias("order_id"), F.col("__product_key").alias("product_id"), *MEASURES)
-
-
-def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
-    """Order and product ids with line measures; exact repeats removed."""
     rows = build_fact(
         stored_lines(lines).select("order_id", "product_id", *MEASURES),
         [
@@ -199,11 +191,14 @@ def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame
             (product_, {"product_id": "product_cd"}, {"id": "__product_key"}),
         ],
         list(MEASURES),
-        "id",
         how="inner",
-        dedupe=True,
     )
-    return rows.withColumnRenamed("__order_key", "order_id").withColumnRenamed("__product_key", "product_id")
+    return rows.withColumnsRenamed({"__order_key": "order_id", "__product_key": "product_id"})
+
+
+def fact(lines: DataFrame, orders_: DataFrame, product_: DataFrame) -> DataFrame:
+    """:func:`fact_members` with exact repeats removed, and an ``id``."""
+    return assign_keys(fact_members(lines, orders_, product_), "id", distinct=True)
 
 
 def dictionary_members(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reports that read the built models back: totals, reconciliations, wide views.
 
 Facts are aggregated by their order key before they are joined to the order
-table, so each join sees one row per order instead of one per line.
+table, so each join sees one row per order instead of one per line. No report
+reads the facts' own keys, so their rows aren't numbered.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from quarry.plans import dds, dm
 from quarry.sources import staging
 
 TOTAL = "decimal(38,4)"
+EMPLOYEE = dds.PROPERTY_ID["order_employee"]
 
 
 def dds_order_totals_from(orders_: DataFrame, fact: DataFrame) -> DataFrame:
@@ -83,15 +85,15 @@ def fact_roundtrip(lines: DataFrame, orders_: DataFrame, products_: DataFrame, f
 def order_properties_wide(orders_: DataFrame, properties: DataFrame, employee: DataFrame) -> DataFrame:
     """One row per order with the sorted distinct values of each property."""
     pid = F.col("property_id")
-    named = properties.join(
-        employee.select(F.col("employee_id").alias("value_int"), "employee_name"), "value_int", "left"
-    )
-    per_order = named.groupBy("order_id").agg(
+    # Only employee rows are looked up; the other properties hold no value_int.
+    people = employee.select(F.col("employee_id").alias("value_int"), "employee_name")
+    named = properties.where(pid == EMPLOYEE).join(people, "value_int", "left")
+    per_order = named.unionByName(properties.where(pid != EMPLOYEE), allowMissingColumns=True).groupBy("order_id").agg(
         F.array_sort(F.collect_set(F.when(pid == 3, F.col("value_date")))).alias("order_dates"),
         F.array_sort(F.collect_set(F.when(pid == 4, F.col("value_date")))).alias("ship_dates"),
         F.array_sort(F.collect_set(F.when(pid == 1, F.col("value_text")))).alias("postal_codes"),
         F.collect_set(
-            F.when((pid == 5) & F.col("value_int").isNotNull(), F.struct("value_int", "employee_name"))
+            F.when((pid == EMPLOYEE) & F.col("value_int").isNotNull(), F.struct("value_int", "employee_name"))
         ).alias("__employees"),
     )
     empty_dates = F.array().cast("array<date>")
@@ -136,38 +138,65 @@ def sales_by_category(fact: DataFrame, products_: DataFrame, sub_category: DataF
 
 # ---------------------------------------------------------------- queries
 
+DDS_FACT = "link_order_product"
+DM_FACT = "link_orders_products"
+
 
 def _dds(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
+    """Detail-store tables by name; the fact and the order properties come without keys of their own."""
     lines = staging.order_lines(spark, folder)
     people = staging.region_managers(spark, folder)
     built: dict[str, DataFrame] = {}
-    if "link_order_product" in tables:
-        dds.require_discounts_fit(lines)
-    for table in tables:
+
+    def need(table: str) -> DataFrame:
         if table not in built:
             built[table] = dds.build_table(spark, lines, people, table, built)
+        return built[table]
+
+    for table in tables:
+        if table == DDS_FACT:
+            built[table] = dds.fact_members(lines, need("orders"), need("products"))
+        elif table == "order_properties":
+            grain = dds.order_grain(lines, need("orders"))
+            built[table] = dds.property_members(grain, people, need("employee"))
+        else:
+            need(table)
+    dds.require_loads(lines, built)
     return built
 
 
 def _dm(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
+    """Dimension-layer tables by name; the fact and the links come without keys of their own."""
     lines = staging.order_lines(spark, folder)
     built: dict[str, DataFrame] = {}
-    for table in tables:
+
+    def need(table: str) -> DataFrame:
         if table not in built:
             built[table] = dm.build_table(lines, table, built)
+        return built[table]
+
+    for table in tables:
+        if table == DM_FACT:
+            built[table] = dm.fact_members(lines, need("orders"), need("product")).distinct()
+        elif table in dm.ORDER_LINKS:
+            grain = dm.order_grain(lines, need("orders"))
+            built[table] = dm.link_members(grain, need(dm.ORDER_LINKS[table][0]), table).distinct()
+        else:
+            need(table)
+    dm.require_loads(lines, built, built)
     return built
 
 
 def dds_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per detail-store order: fact lines and their sales total."""
-    t = _dds(spark, folder, "orders", "link_order_product")
-    return dds_order_totals_from(t["orders"], t["link_order_product"])
+    t = _dds(spark, folder, "orders", DDS_FACT)
+    return dds_order_totals_from(t["orders"], t[DDS_FACT])
 
 
 def dm_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per dimension-layer order code: fact rows over all its date rows, and their sales."""
-    t = _dm(spark, folder, "orders", "link_orders_products")
-    return dm_order_totals_from(t["orders"], t["link_orders_products"])
+    t = _dm(spark, folder, "orders", DM_FACT)
+    return dm_order_totals_from(t["orders"], t[DM_FACT])
 
 
 def fact_sales_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +206,9 @@ def fact_sales_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def dds_fact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Detail-store fact joined back to its codes, reconciled against staging lines."""
-    t = _dds(spark, folder, "orders", "products", "link_order_product")
+    t = _dds(spark, folder, "orders", "products", DDS_FACT)
     lines = staging.order_lines(spark, folder)
-    return fact_roundtrip(lines, t["orders"], t["products"], t["link_order_product"])
+    return fact_roundtrip(lines, t["orders"], t["products"], t[DDS_FACT])
 
 
 def dds_order_properties_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,13 +219,13 @@ def dds_order_properties_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def dm_sales_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows and sales by region and order month, through the region link."""
-    t = _dm(spark, folder, "orders", "link_orders_products", "region", "link_order_region")
-    return sales_by_region_month(t["link_orders_products"], t["orders"], t["link_order_region"], t["region"])
+    t = _dm(spark, folder, "orders", DM_FACT, "region", "link_order_region")
+    return sales_by_region_month(t[DM_FACT], t["orders"], t["link_order_region"], t["region"])
 
 
 def dds_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Detail-store fact lines and sales per product category and subcategory."""
-    t = _dds(spark, folder, "products", "dict_product_sub_category", "dict_product_category", "link_order_product")
+    t = _dds(spark, folder, "products", "dict_product_sub_category", "dict_product_category", DDS_FACT)
     return sales_by_category(
-        t["link_order_product"], t["products"], t["dict_product_sub_category"], t["dict_product_category"]
+        t[DDS_FACT], t["products"], t["dict_product_sub_category"], t["dict_product_category"]
     )
