@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quarry.operators.checks import model_report
 from quarry.operators.merge import insert_select
 from quarry.operators.modeling import (
     build_child_dimension,
@@ -13,6 +14,7 @@ from quarry.operators.modeling import (
     pick_survivor,
     seed_values,
 )
+from quarry.sources.tables import ForeignKey, TableSpec, col
 
 
 def test_seed_and_constant_lookup(spark):
@@ -63,3 +65,26 @@ def test_insert_select_by_position(spark, workdir):
     assert [r.id for r in stored] == [1, 2, 3] and all(r.note is None for r in stored)
     assert sorted(r.name for r in stored) == ["x", "x", "y"]
     assert spark.read.parquet(path).where(F.col("name") == "x").count() == 2
+
+
+def test_every_row_with_an_unknown_foreign_key_counts(spark):
+    specs = {
+        "parent": TableSpec("parent", (col("pid", "bigint"),), primary_key=("pid",)),
+        "child": TableSpec("child", (col("pid", "bigint"),), foreign_keys=(ForeignKey("pid", "parent", "pid"),)),
+    }
+    tables = {
+        "parent": spark.createDataFrame([(1,), (2,)], "pid bigint"),
+        "child": spark.createDataFrame([(1,), (1,), (7,), (7,), (7,), (8,), (None,)], "pid bigint"),
+    }
+    report = {(r.table_name, r.check_name): r.violations for r in model_report(tables, specs).collect()}
+    assert report["child", "foreign_key:parent.pid"] == 4
+    assert report["parent", "primary_key"] == 0
+
+
+def test_fact_without_a_key(spark):
+    lines = spark.createDataFrame([("s1", 1.0), ("s1", 1.0), ("s9", 2.0)], "state string, amount double")
+    states = spark.createDataFrame([(5, "s1")], "state_id bigint, state_name string")
+    lookups = [(states, {"state": "state_name"}, {"state_id": "state_id"})]
+    rows = sorted(tuple(r) for r in build_fact(lines, lookups, ["amount"], how="inner").collect())
+    assert rows == [(5, 1.0), (5, 1.0)]
+    assert [tuple(r) for r in build_fact(lines, lookups, ["amount"], how="inner", dedupe=True).collect()] == [(5, 1.0)]
