@@ -2,8 +2,9 @@
 
 The classifier is a multinomial logistic regression on short word n-grams,
 trained on variations of known notices and on paragraphs that only talk about
-licences. A paragraph counts if the probability of its family passes a limit
-set on held-out variations and if a template of that family covers it.
+licences. Notices are often wrapped, so the classifier sees runs of
+neighbouring lines. A run counts if the probability of its family passes a limit
+set on held-out variations and if it holds most words of a template of that family.
 Everything runs as DataFrame expressions and JVM models.
 """
 
@@ -26,6 +27,7 @@ TEMPLATES = {
         "Released under the Apache 2.0 license.",
     ],
     "mit": [
+        "The MIT License (MIT)",
         "Released under the MIT License.",
         "Licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
@@ -91,6 +93,16 @@ LEFT_OUT = 2
 TEMPLATE_COVER = 0.7
 #: The probability limit is never set lower than this.
 LEAST_PROBABILITY = 0.5
+#: Wrapped notices of the second families can begin like a whole one of the first.
+EXTENDED = {"cc-by": ["cc-by-sa", "cc-by-nc"], "gpl": ["lgpl"]}
+
+
+def template_words(text: str) -> list[str]:
+    """The different words of a template, cut like those of paragraphs."""
+    return sorted(set("".join(c if c.isalpha() else " " for c in text.lower()).split()))
+
+
+LONGEST_TEMPLATE = max(len(text.split()) for texts in TEMPLATES.values() for text in texts)
 
 
 def paragraph_words(text: Column) -> Column:
@@ -143,39 +155,94 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
     return model, names, max(LEAST_PROBABILITY, worst or 0.0)
 
 
+def line_runs(lines: Column) -> Column:
+    """first, last and words of every run of lines that one notice can fill, for an array of word arrays.
+
+    A notice has at least a word in the first and the last line of its run, so
+    the lines between them are shorter than the longest template.
+    """
+
+    def runs_from(first: Column) -> Column:
+        lasts = F.sequence(first, F.least(first + LONGEST_TEMPLATE, F.size(lines)))
+        between = lambda last: F.size(F.flatten(F.slice(lines, first + 1, F.greatest(last - first - 1, F.lit(0)))))
+        return F.transform(
+            F.filter(lasts, lambda last: between(last) < LONGEST_TEMPLATE),
+            lambda last: F.struct(
+                first.alias("first"), last.alias("last"), F.flatten(F.slice(lines, first, last - first + 1)).alias("words")
+            ),
+        )
+
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.size(lines)), runs_from))
+
+
+def separate_notices(runs: Column) -> Column:
+    """How many of ``runs``, sorted by last line, can be chosen so that no two share a line."""
+    start = F.struct(F.lit(0).alias("last"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(
+        runs, start,
+        lambda done, run: F.when(run["first"] > done["last"], F.struct(run["last"].alias("last"), (done["n"] + 1).alias("n"))).otherwise(done),
+        lambda done: done["n"],
+    )
+
+
 def find_licences(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents`` and licence family found in it.
 
-    Returns doc_id, family, n_paragraphs and probability (the highest). Texts
-    that are null or have no notice give no row. Only doc_id and text are read.
+    Returns doc_id, family, n_paragraphs (notices that share no line) and
+    probability (the highest). Notices may be wrapped over several lines, but
+    not contain an empty one. Texts that are null or have no notice give no
+    row. Only doc_id and text are read.
     """
     spark = documents.sparkSession
     model, names, limit = train(spark)
     paragraphs = (
         documents.where(F.col("text").rlike(ANCHORS))
-        .select("doc_id", F.explode(F.split("text", "\n")).alias("paragraph"))
+        .select("doc_id", F.explode(F.split("text", r"\n[^\p{L}\p{N}]*\n")).alias("paragraph"))
         .where(F.col("paragraph").rlike(ANCHORS))
-        .select("doc_id", paragraph_words(F.col("paragraph")).alias("words"))
+        .withColumn("paragraph_no", F.monotonically_increasing_id())
+        .withColumn("lines", F.filter(F.transform(F.split("paragraph", "\n"), paragraph_words), lambda words: F.size(words) > 0))
+        .where(F.size("lines") > 0)
     )
-    scores = vector_to_array("probability")
-    scored = model.transform(word_ngrams(paragraphs)).select(
-        "doc_id", "words",
+    runs = paragraphs.select("doc_id", "paragraph_no", F.explode(line_runs(F.col("lines"))).alias("run")).select("doc_id", "paragraph_no", "run.*")
+    covered = []
+    for family, texts in TEMPLATES.items():
+        enough = F.lit(False)
+        for words in map(template_words, texts):
+            enough = enough | (F.size(F.array_intersect("words", F.array(*map(F.lit, words)))) >= TEMPLATE_COVER * len(words))
+        covered.append(F.when(enough, F.lit(family)))
+    likely = runs.withColumn("covered", F.array_compact(F.array(*covered))).where(F.size("covered") > 0)
+    scored = model.transform(word_ngrams(likely)).select(
+        "doc_id", "paragraph_no", "first", "last", "covered",
         F.element_at(F.array(*map(F.lit, names)), (F.col("prediction") + 1).cast("int")).alias("family"),
-        F.array_max(scores).alias("probability"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
+    )
+    # of the runs that end in one line, the shortest of a family stands for all
+    found = (
+        scored.where(F.array_contains("covered", F.col("family")) & (F.col("probability") >= limit))
+        .groupBy("doc_id", "paragraph_no", "family", "last")
+        .agg(F.max("first").alias("first"), F.max("probability").alias("probability"))
+        .groupBy("doc_id", "paragraph_no")
+        .agg(F.array_sort(F.collect_list(F.struct("last", "first", "family", "probability"))).alias("runs"))
     )
-    confirmed = F.lit(False)
-    for family, texts in TEMPLATES.items():
-        for text in texts:
-            words = sorted({w for w in "".join(c if c.isalpha() else " " for c in text.lower()).split()})
-            shared = F.size(F.array_intersect("words", F.array(*map(F.lit, words))))
-            confirmed = confirmed | ((F.col("family") == family) & (shared >= TEMPLATE_COVER * len(words)))
     return (
-        scored.where((F.col("family") != UNKNOWN) & (F.col("probability") >= limit) & confirmed)
-        .groupBy("doc_id", "family")
-        .agg(F.count("*").alias("n_paragraphs"), F.max("probability").alias("probability"))
+        found.select("doc_id", F.explode(F.array(*(family_notices(family) for family in TEMPLATES))).alias("f"))
+        .where("f.n > 0")
+        .groupBy("doc_id", "f.family")
+        .agg(F.sum("f.n").alias("n_paragraphs"), F.max("f.probability").alias("probability"))
     )
 
 
+def family_notices(family: str) -> Column:
+    """family, n and probability of the notices of one family among a paragraph's ``runs``."""
+    own = F.filter("runs", lambda run: run["family"] == family)
+    if family in EXTENDED:
+        longer = F.filter("runs", lambda run: run["family"].isin(EXTENDED[family]))
+        # a longer run only explains this one if it needs its lines: no run of the same family lies inside it
+        needed = F.filter(longer, lambda run: ~F.exists(longer, lambda other: (other["family"] == run["family"]) & (other["first"] >= run["first"]) & (other["last"] <= run["last"]) & (other["last"] - other["first"] < run["last"] - run["first"])))
+        own = F.filter(own, lambda run: ~F.exists(needed, lambda other: (other["first"] <= run["first"]) & (other["last"] >= run["last"]) & (other["last"] - other["first"] > run["last"] - run["first"])))
+    return F.struct(F.lit(family).alias("family"), separate_notices(own).alias("n"), F.array_max(F.transform(own, lambda run: run["probability"])).alias("probability"))
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families named in the stored documents."""
     return find_licences(scan_table(spark, folder, "documents"))

@@ -92,6 +92,24 @@ def test_licences_are_found_and_talk_about_them_is_not(spark):
     assert found == {(0, "mit"), (1, "apache"), (1, "all-rights-reserved"), (2, "gpl"), (4, "cc-by-nc")}
 
 
+def test_wrapped_notices_count_once_and_keep_their_family(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation files (the Software), to deal in it",
+        "# Redistribution and use in source and binary forms, with\n# or without modification, are permitted provided that\n# the following conditions are met:",
+        "This program is free software: you can redistribute it\nand/or modify it under the terms of the GNU\nGeneral Public License as published by the foundation",
+        "This work is licensed under a Creative Commons Attribution-\nShareAlike 4.0 International License.",
+        "Licensed under CC BY 4.0.\nLicensed under CC BY-SA 4.0.",
+        "All rights reserved.\nAll rights reserved.\n\nAll rights reserved.",
+        "The MIT License (MIT)",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.family, r.n_paragraphs) for r in licences.find_licences(docs).collect()}
+    assert found == {
+        (0, "mit", 1), (1, "bsd", 1), (2, "gpl", 1), (3, "cc-by-sa", 1), (4, "cc-by", 1), (4, "cc-by-sa", 1),
+        (5, "all-rights-reserved", 3), (6, "mit", 1),
+    }
+
+
 # ---------------------------------------------------------------- line rules
 
 
