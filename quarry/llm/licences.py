@@ -10,6 +10,8 @@ Everything runs as DataFrame expressions and JVM models.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -85,8 +87,12 @@ UNRELATED = [
 ]
 UNKNOWN = "unknown"
 
-#: Every notice has one of these; other paragraphs need no closer look.
-ANCHORS = r"(?i)licen[cs]e|permission is hereby|redistribut|rights reserved"
+#: Frequent words, which the pre-filter avoids where it can; the choice only affects its speed.
+FREQUENT = frozenset(
+    "a and any are by can charge code conditions copy files following form forms free governed in is it later may modify"
+    " not obtaining of or person program provided source style subject terms that the this to under use version with"
+    " without work you".split()
+)
 #: Words that a variation of a training paragraph leaves out, at each place in turn.
 LEFT_OUT = 2
 #: Share of a template's words that a paragraph must have for a prediction to stand.
@@ -102,6 +108,22 @@ def template_words(text: str) -> list[str]:
     return sorted(set("".join(c if c.isalpha() else " " for c in text.lower()).split()))
 
 
+def anchor_words() -> list[str]:
+    """Words of which every paragraph that covers a template has at least one.
+
+    A paragraph may lack only so many words of a template; one more than that
+    are taken from each, rare words first.
+    """
+    anchors: set[str] = set()
+    for text in (text for texts in TEMPLATES.values() for text in texts):
+        words = template_words(text)
+        lacking = len(words) - math.ceil(TEMPLATE_COVER * len(words))
+        anchors.update(sorted(words, key=lambda w: (w in FREQUENT, w not in anchors, -len(w), w))[: lacking + 1])
+    return sorted(anchors)
+
+
+#: Paragraphs without any of these words need no closer look.
+ANCHORS = rf"(?i)(?<!\p{{L}})(?:{'|'.join(anchor_words())})(?!\p{{L}})"
 LONGEST_TEMPLATE = max(len(text.split()) for texts in TEMPLATES.values() for text in texts)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -110,6 +111,20 @@ def test_wrapped_notices_count_once_and_keep_their_family(spark):
     }
 
 
+def test_notices_without_the_word_licence_are_found(spark):
+    docs = spark.createDataFrame([(1, "This text is available under CC BY-SA 4.0."), (2, "He sat under a tree by the sea.")], "doc_id long, text string")
+    assert [(r.doc_id, r.family) for r in licences.find_licences(docs).collect()] == [(1, "cc-by-sa")]
+
+
+def test_whatever_covers_a_template_passes_the_filter():
+    rng = random.Random(4)
+    for text in (text for texts in licences.TEMPLATES.values() for text in texts):
+        words = licences.template_words(text)
+        for _ in range(200):
+            kept = rng.sample(words, math.ceil(licences.TEMPLATE_COVER * len(words)))
+            assert not set(kept).isdisjoint(licences.anchor_words())
+
+
 # ---------------------------------------------------------------- line rules
 
 
