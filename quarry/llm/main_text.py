@@ -1,9 +1,9 @@
 """Main text of web pages: block rules in two passes.
 
 A page is cut into blocks at block-level tags. The first pass labels a block
-by its link density, length and share of stop words; blocks that these leave
-open, mostly short ones, take the label of the nearest decided block of the
-same region in the second pass.
+by its link density and length, which mean the same in every language; short
+blocks without many links are left open and take the label of the nearest
+decided block of the same region in the second pass.
 """
 
 from __future__ import annotations
@@ -17,18 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.llm.batches import map_slices
 from quarry.sources.staging import scan_table
 
-STOP_WORDS = frozenset(
-    # English
-    "the of and to in is that it for was on are as with be by this have from or an not at which but"
-    " we you he she they his her their has had were been will would can"
-    # German
-    " der die das und ist nicht ein eine den dem des mit von zu im auf für sich auch als es an er sie"
-    # French
-    " le la les un une des du de et est que qui dans pour pas sur au aux avec ce il elle par plus"
-    # Spanish
-    " el los las una que y en se no por con para su al lo como más del es son".split()
-)
-
 #: Elements that never hold article text.
 BOILERPLATE_TAGS = frozenset(
     "head nav header footer aside form noscript template svg button select option iframe object dialog menu".split()
@@ -55,12 +43,16 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-WORD_PART = re.compile(r"[^\W\d_]+")
+#: Letters with their combining marks; those of Indic scripts would otherwise cut words.
+WORD_PART = re.compile(r"(?:[^\W\d_][\u0300-\u036f\u0900-\u0dff]*)+")
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 NAME_PART = re.compile(r"[a-z]+")
 
 MAX_LINK_DENSITY = 0.4
-MIN_STOP_DENSITY = 0.15
 SHORT_WORDS = 8
+#: An unspaced word has about this many letters.
+UNSPACED_LETTERS = 2
 
 
 @dataclass
@@ -129,14 +121,17 @@ def blocks_of(html: str) -> list[Block]:
     return found
 
 
+def is_short(text: str) -> bool:
+    """Whether a text has fewer than SHORT_WORDS words, in any script."""
+    spaced, letters = UNSPACED.subn(" ", text)
+    return len(WORD_PART.findall(spaced)) + letters // UNSPACED_LETTERS < SHORT_WORDS
+
+
 def first_label(block: Block) -> bool | None:
     """Article text (True), boilerplate (False), or left open (None)."""
     if block.linked > MAX_LINK_DENSITY * len(block.text):
         return False
-    words = WORD_PART.findall(block.text.lower())
-    if len(words) >= SHORT_WORDS and sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words):
-        return True
-    return None
+    return None if is_short(block.text) else True
 
 
 def nearest_labels(labels: list[bool | None], default: bool) -> list[bool]:

@@ -50,6 +50,16 @@ def test_pages_without_article_follow_the_block_rules():
     assert main_text.main_text(page) == "Title\n\nThis is the text that we want to have from the page."
 
 
+@pytest.mark.parametrize("text", [
+    "Wczoraj wieczorem mieszkańcy małego miasteczka spotkali się przy starym moście nad rzeką.",
+    "Вчера вечером жители небольшого города собрались возле старого моста через реку.",
+    "昨天晚上，小镇的居民聚集在河上的老桥旁边，讨论新的道路。",
+])
+def test_a_block_of_links_does_not_drop_text_in_other_languages(text):
+    page = f"<article><p>{text}</p><ul><li><a href=/x>{text[:20]}</a></li></ul><p>{text}</p></article>"
+    assert main_text.main_text(page) == f"{text}\n\n{text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain"), (3, "u", "plain"), (4, "u", "<p>" * 20_000 + "deep"), (5, "u", "<a <b")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit(1))
