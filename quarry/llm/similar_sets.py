@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the limit misses each run with 36 %, and all of them with 0.03 %.
 RUNS = 8
+#: Sets in large nodes follow longer paths, where a pair misses a run with up to 59 %, and all of both kinds with 0.02 %.
+MORE_RUNS = 8
 FIRST_DEPTH = 2
 LAST_DEPTH = 4
 #: Nodes up to this size are compared inside one task.
@@ -38,7 +40,7 @@ SKETCH_SIMILARITY = 0.62
 BLOCK_SETS = 2048
 COMPARED_COLUMNS = 2048
 
-MULTIPLIERS = np.random.default_rng(7).integers(1 << 32, 1 << 63, RUNS * LAST_DEPTH, dtype=np.uint64) | np.uint64(1)
+MULTIPLIERS = np.random.default_rng(7).integers(1 << 32, 1 << 63, (RUNS + MORE_RUNS) * LAST_DEPTH, dtype=np.uint64) | np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,10 +65,10 @@ def sketch(members: np.ndarray) -> np.ndarray:
     return np.where(at[:-1] < at[1:], lowest & np.uint32(0xFFFF) | np.uint32(1), 0).astype(np.uint16)
 
 
-def chosen_paths(members: np.ndarray) -> list[list[int]]:
-    """For each run, the node reached at each depth from FIRST_DEPTH to LAST_DEPTH."""
+def chosen_paths(members: np.ndarray, runs: range = range(RUNS)) -> list[list[int]]:
+    """For each of ``runs``, the node reached at each depth from FIRST_DEPTH to LAST_DEPTH."""
     wide, paths = members.astype(np.uint64), []
-    for run in range(RUNS):
+    for run in runs:
         node, path = run + 1, []
         for depth in range(LAST_DEPTH):
             token = int(((wide * MULTIPLIERS[run * LAST_DEPTH + depth]) >> np.uint64(32)).min())
@@ -155,29 +157,28 @@ def connected(members: DataFrame, label: str) -> DataFrame:
         labels = new
 
 
-def small_nodes(paths: DataFrame) -> DataFrame:
-    """(node, part, key) for every node of two keys or more, split along the path until it is small.
+def small_nodes(paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, part, key) for every node of two keys or more, split along the path until it is small; and the keys of split nodes.
 
-    A node that is still large at the last depth holds sets that are nearly
-    alike. It is dealt into parts, each of which also gets the same two keys.
+    A node that is still large at the last depth is dealt into blocks, and each
+    part holds two of them, so that all its keys meet.
     """
     depths = LAST_DEPTH - FIRST_DEPTH + 1
-    found = None
+    found = split = None
     for depth in range(depths):
         sized = paths.withColumn("node", F.col("path")[depth])
-        counts = sized.groupBy("node").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).where("n > 1")
-        sized = sized.join(counts, "node")
+        sized = sized.join(sized.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
         small = sized.where(F.col("n") <= NODE_SIZE).select("node", F.lit(0).cast("long").alias("part"), "key")
         found = small if found is None else found.unionByName(small)
-        paths = materialize(sized.where(F.col("n") > NODE_SIZE).select("key", "path", "node", "n", "low", "high"), "large-nodes")
-        if depth + 1 < depths:
-            paths = paths.select("key", "path")
-    parts = F.ceil(F.col("n") / NODE_SIZE)
-    dealt = paths.select("node", F.pmod(F.xxhash64("key", "node"), parts).alias("part"), "key")
-    shared = paths.select("node", "n", "low", "high").distinct().select(
-        "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.array("low", "high").alias("keys")
+        large = materialize(sized.where(F.col("n") > NODE_SIZE).select("key", "path", "node", "n"), "large-nodes")
+        split = large.select("key").distinct() if split is None else split
+        paths = large.select("key", "path")
+    blocks = F.ceil(F.col("n") / NODE_SIZE)
+    dealt = large.select("node", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("key", "node"), blocks).alias("own"))
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("own != other").select(
+        "node", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"), "key"
     )
-    return found.unionByName(dealt).unionByName(shared.select("node", "part", F.explode("keys").alias("key"))).distinct()
+    return found.unionByName(cells), split
 
 
 def sets_of(documents: DataFrame) -> DataFrame:
@@ -198,6 +199,12 @@ def sets_of(documents: DataFrame) -> DataFrame:
     return map_slices(documents.select("doc_id", "text"), schema, compute)
 
 
+def further_paths(keys: list[int], members: list[bytes]) -> dict:
+    """The paths of stored sets in the runs after the first ones."""
+    runs = range(RUNS, RUNS + MORE_RUNS)
+    return {"key": keys, "paths": [chosen_paths(np.frombuffer(m, dtype=np.uint32), runs) for m in members]}
+
+
 def join_similar(documents: DataFrame) -> DataFrame:
     """doc_id, class_id and n_links of every row of ``documents``.
 
@@ -218,7 +225,11 @@ def join_similar(documents: DataFrame) -> DataFrame:
         .select("key", "copies", "lowest_id", "row_no", "s.*"),
         "different-sets",
     )
-    nodes = small_nodes(different.select("key", F.explode("paths").alias("path")))
+    nodes, split = small_nodes(different.select("key", F.explode("paths").alias("path")))
+    if not split.isEmpty():
+        crowded = split.join(different.select("key", "row_no"), "key").join(stored.select("row_no", "members"), "row_no")
+        further = map_slices(crowded.select("key", "members"), "key long, paths array<array<long>>", further_paths)
+        nodes = nodes.unionByName(small_nodes(materialize(further, "further-paths").select("key", F.explode("paths").alias("path")))[0])
 
     def link_sketches(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("key")

@@ -132,3 +132,15 @@ def test_join_equals_brute_force(spark, monkeypatch, node_size):
     assert {i: c for i, (c, _) in found.items()} == classes
     assert {i: n for i, (_, n) in found.items()} == {i: len(l) for i, l in links.items()}
     assert similar_sets.keep_one_per_class(docs).count() == len(set(classes.values()))
+
+
+def test_pairs_are_found_among_texts_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "NODE_SIZE", 16)
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=5)) for _ in range(n)]
+    passage, texts = words(130), []
+    for _ in range(200):  # pairs that differ in one word, all with the same passage
+        text = passage + words(70)
+        texts += [" ".join(text), " ".join(text[:165] + words(1) + text[166:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.n_links) for r in similar_sets.join_similar(docs).collect()} == {(i, i - i % 2, 1) for i in range(400)}
