@@ -26,8 +26,10 @@ MAX_REPEATED_PERCENT = 30
 
 #: A host's line is boilerplate from this many documents on,
 MIN_LINE_DOCUMENTS = 10
-#: if the lines before it vary at least this much; copies of one document repeat their neighbours, too.
+#: if the lines before it vary at least this much; copies of one document repeat their neighbours, too;
 MIN_CONTEXTS_PER_DOCUMENT = 0.5
+#: or if as many different documents hold it that have at least this share of words in lines of their own.
+MIN_OWN_WORDS = 0.5
 #: A document is depleted if boilerplate leaves less than this share of its words.
 MIN_WORDS_LEFT = 0.2
 
@@ -105,6 +107,30 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def lines_of_different_documents(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """The lines of ``common`` that enough documents hold which differ in most of their other text.
+
+    In a menu or notice of several lines, each line follows the same one
+    wherever it stands, so the documents are told apart by a line that isn't
+    common. Copies of one document have few words in such lines.
+    """
+    shared = materialize(lines.join(common, ["host", "line"]).select("row_no", "host", "line", "words"), "shared-lines")
+    own = lines.join(common, ["host", "line"], "left_anti").groupBy("row_no").agg(
+        F.sum("words").alias("own_words"), F.min("line").alias("mark")
+    )
+    marks = (
+        shared.groupBy("row_no").agg(F.sum("words").alias("shared_words")).join(own, "row_no")
+        .where(F.col("own_words") >= MIN_OWN_WORDS * (F.col("own_words") + F.col("shared_words")))
+        .select("row_no", "mark")
+    )
+    return (
+        shared.join(marks, "row_no").select("host", "line", "mark").distinct()
+        .groupBy("host", "line").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= MIN_LINE_DOCUMENTS)
+        .select("host", "line")
+    )
+
+
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Measures and verdict of every row of ``documents``.
 
@@ -126,15 +152,16 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     )
     measured = materialize(map_slices(rows, schema, compute), "line-measures")
     lines = measured.select("row_no", "host", F.explode("lines").alias("l")).select("row_no", "host", "l.*")
-    frequent = (
+    common = materialize(
         lines.groupBy("host", "line", "context")
         .agg(F.count("*").alias("n"))
         .groupBy("host", "line")
         .agg(F.sum("n").alias("documents"), F.count("*").alias("contexts"))
-        .where(F.col("documents") >= MIN_LINE_DOCUMENTS)
-        .where(F.col("contexts") >= MIN_CONTEXTS_PER_DOCUMENT * F.col("documents"))
-        .select("host", "line")
+        .where(F.col("documents") >= MIN_LINE_DOCUMENTS),
+        "common-lines",
     )
+    varied = common.where(F.col("contexts") >= MIN_CONTEXTS_PER_DOCUMENT * F.col("documents")).select("host", "line")
+    frequent = varied.unionByName(lines_of_different_documents(lines, common.select("host", "line"))).distinct()
     removed = lines.join(frequent, ["host", "line"]).groupBy("row_no").agg(F.sum("words").alias("n_boilerplate_words"))
     return (
         measured.drop("lines", "host")

@@ -161,6 +161,17 @@ def test_boilerplate_counts_per_host_and_copies_do_not(spark):
     assert {r.doc_id for r in line_rules.keep_good_documents(docs).collect()} == kept
 
 
+def test_every_line_of_a_menu_is_boilerplate(spark):
+    rng = random.Random(2)
+    own = lambda n: "\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(10)) for _ in range(n))
+    menu = "\n".join(f"{word} news and more of it" for word in ("home", "sport", "travel", "money", "weather"))
+    copy = f"{own(12)}\n{menu}"
+    rows = [(i, f"{own(12)}\n{menu}", "a") for i in range(15)] + [(100 + i, copy, "a") for i in range(60)] + [(200, menu, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: (r.n_boilerplate_words, r.kept) for r in line_rules.judge_documents(docs).collect()}
+    assert found == {i: (30, i != 200) for i, _, _ in rows}
+
+
 def test_odd_documents_by_line_rules(odd_documents):
     rows = line_rules.judge_documents(odd_documents).collect()
     assert len(rows) == len(ODD) and not any(r.kept for r in rows)
