@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.merge import append_members, merge_latest
+from quarry.operators.merge import append_members, current_rows, merge_latest
 from quarry.plans import dm
 from quarry.runtime import scratch_path
 from quarry.sources import staging
@@ -38,7 +38,7 @@ def upsert_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "current-lines")
     for batch in landing_batches(lines):
         merge_latest(batch, path, "row_id", "loaded_at")
-    return spark.read.parquet(path).select(*staging.ORDER_LINE_COLUMNS)
+    return current_rows(spark, path).select(*staging.ORDER_LINE_COLUMNS)
 
 
 def append_new_customers_dm(spark: SparkSession, folder: str) -> DataFrame:

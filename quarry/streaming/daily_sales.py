@@ -15,10 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.merge import latest_per_key, merge_latest, read_or_empty, touched_rows
+from quarry.operators.merge import latest_per_key, merge_latest, touched_rows
 from quarry.plans.current_lines import CHANGE_VERSION, changed_versions, landed_versions
 from quarry.runtime import move_folder, scratch_path
 from quarry.sources import staging
+from quarry.sources.blocks import read_or_empty
 
 DAY = ["order_date", "region"]
 AMOUNTS = {"lines": "bigint", "quantity": "bigint", "sales": "decimal(38,4)", "profit": "decimal(38,4)"}

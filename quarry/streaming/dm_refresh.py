@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import too_long
 from quarry.operators.checks import ConstraintViolation
-from quarry.operators.merge import append_members, read_or_empty
+from quarry.operators.merge import append_members
 from quarry.plans import audits, dm
 from quarry.runtime import in_parallel, materialize, scratch_path
+from quarry.sources.blocks import read_or_empty
 from quarry.sources.staging import table_glob
 from quarry.streaming.landing import order_line_stream
 

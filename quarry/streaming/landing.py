@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.merge import read_or_empty
 from quarry.runtime import scratch_path
 from quarry.sources import staging
+from quarry.sources.blocks import read_or_empty
 
 LANDING_MONTH = "landing_month"
 IDENTITY = ["row_id", "loaded_at"]

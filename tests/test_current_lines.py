@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from made_up import DAY, made_up_lines
-from quarry.operators.merge import merge_latest
+from quarry.operators.merge import current_rows, merge_latest
 from quarry.plans import current_lines, order_properties, sales
 from quarry.sources import staging
 from quarry.sources.export import read_csv_exports
@@ -28,7 +28,7 @@ def test_late_older_delivery_does_not_bring_back_a_deleted_line(spark, workdir):
 
     def merge(versions):
         merge_latest(versions, path, "row_id", current_lines.CHANGE_VERSION)
-        return sorted((r.row_id, r.city) for r in current_lines.remaining(spark.read.parquet(path)).collect())
+        return sorted((r.row_id, r.city) for r in current_lines.remaining(current_rows(spark, path)).collect())
 
     merge(current_lines.landed_versions(made_up_lines(spark, [{"row_id": 1}, {"row_id": 2}])))
     deletion = current_lines.changed_versions(made_up_changes(spark, [{"row_id": 1, "delivery": 5, "change": "delete"}]))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quarry.operators.merge import append_members, merge_latest
+from quarry.operators.merge import append_members, current_rows, merge_latest
 from quarry.plans import dm
 from quarry.sources import staging
 
@@ -20,7 +20,7 @@ def versions(spark, rows):
 
 
 def current(spark, path):
-    return sorted((r.row_id, r.value) for r in spark.read.parquet(path).collect())
+    return sorted((r.row_id, r.value) for r in current_rows(spark, path).collect())
 
 
 def test_latest_version_wins_in_any_order(spark, workdir):
@@ -38,7 +38,7 @@ def test_upsert_matches_latest_per_row_id(spark, small, workdir):
     merge_latest(lines.where(F.year("loaded_at") >= 2023), path, "row_id", "loaded_at")
     merge_latest(lines.where(F.year("loaded_at") < 2023), path, "row_id", "loaded_at")
     merge_latest(lines.where(F.year("loaded_at") >= 2023), path, "row_id", "loaded_at")
-    merged = spark.read.parquet(path)
+    merged = current_rows(spark, path)
     latest = lines.groupBy("row_id").agg(F.max("loaded_at").alias("loaded_at"))
     assert merged.count() == latest.count()
     assert merged.join(latest, ["row_id", "loaded_at"], "left_anti").count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import parse_date, parse_decimal, parse_integer
 from quarry.operators.checks import ConstraintViolation
-from quarry.operators.merge import merge_latest
+from quarry.operators.merge import current_rows, merge_latest
 from quarry.plans import audits, dds, dm, incremental
 from quarry.sources import staging
 from quarry.streaming.landing import land_batch
@@ -63,7 +63,7 @@ def test_merges_ignore_the_shuffle_width(spark, workdir):
             merge_latest(rows, f"{workdir}/current", "row_id", "loaded_at")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert spark.read.parquet(f"{workdir}/current").count() == 100
+    assert current_rows(spark, f"{workdir}/current").count() == 100
 
 
 def test_replays_in_another_time_zone_add_nothing(spark, small, workdir):
