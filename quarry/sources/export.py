@@ -18,12 +18,19 @@ below 10 in magnitude.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarry.functions.numbers import overflows_decimal, parse_date, parse_decimal, parse_integer
 from quarry.functions.text import too_long
+from quarry.runtime import materialize
 from quarry.sources import staging
 
 # Text limits in characters, as the dimension-layer columns declare them.
@@ -55,22 +62,107 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return reader.options(**options).load(path)
 
 
+def require_visible_files(spark: SparkSession, files: str) -> None:
+    """Fail if the folder holds files that Spark would pass over in silence."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(files)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = sorted(status.getPath().getName() for status in listed if status.isFile())
+    hidden = [n for n in names if n[0] in "_." and n != "_SUCCESS" and not n.endswith(".crc")]
+    if hidden:
+        raise ValueError(f"Spark reads no files whose names start with '_' or '.'; rename {', '.join(hidden)} in {files}")
+
+
+def csv_records(spark: SparkSession, files: str) -> DataFrame:
+    """The records of CSV files as text (``file``, ``text``), headers left out, each file read by many tasks.
+
+    A line break ends a record unless it stands in quotes, that is, after an odd
+    number of quotes. So the quotes of each split of a file are counted first,
+    which tells whether the next split starts inside a quoted text. Each split
+    then puts its own lines together, and only records that cross a border
+    between splits are shuffled.
+    """
+    lines = spark.read.option("lineSep", "\n").text(files).select(
+        "value", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    )
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "start").agg(F.sum(quotes).alias("quotes")).withColumn("before", F.sum("quotes").over(before))
+    # one entry for each split that starts inside a quoted text
+    inside = {(r.file, r.start) for r in splits.where("before % 2 = 1").select("file", "start").collect()}
+
+    made_as = T.StructType.fromDDL("file string, start long, part string, text string")
+    schema = to_arrow_schema(made_as)
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, odd, open_lines, part, header = None, 0, [], None, False
+
+        def record(texts, part) -> pa.RecordBatch:
+            n = len(texts)
+            columns = [[split[0]] * n, [split[1]] * n, [part] * n, texts]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+        def rest() -> Iterator[pa.RecordBatch]:
+            """What is still open at the end of a split goes on in the next one."""
+            if open_lines:
+                yield record(["\n".join(open_lines)], "middle" if part == "end" else "start")
+
+        for batch in batches:
+            names, starts = batch.column("file"), batch.column("start").to_numpy(zero_copy_only=False)
+            new = np.flatnonzero((np.diff(starts) != 0) | pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)) + 1
+            for a, b in zip([0, *new], [*new, batch.num_rows]):
+                if a == b:
+                    continue
+                if split != (names[a].as_py(), int(starts[a])):
+                    yield from rest()
+                    split = (names[a].as_py(), int(starts[a]))
+                    odd, open_lines, header = int(split in inside), [], split[1] == 0
+                    part = "end" if odd else None
+                values = batch.column("value").slice(a, b - a)
+                after = odd + np.cumsum(pc.count_substring(values, '"').to_numpy(zero_copy_only=False))
+                is_open = np.concatenate([[odd], after]) % 2 == 1
+                odd = int(after[-1] % 2)
+                whole = ~is_open[1:] & ~is_open[:-1]
+                broken = np.flatnonzero(~whole)
+                if header and whole[0]:
+                    whole[0] = header = False
+                yield record(values.filter(pa.array(whole)), None)
+                for i in broken.tolist():
+                    open_lines.append(values[i].as_py())
+                    if not is_open[i + 1]:
+                        if header:
+                            header = False
+                        else:
+                            yield record(["\n".join(open_lines)], part)
+                        open_lines, part = [], None
+        if split:
+            yield from rest()
+
+    made = materialize(lines.mapInArrow(join_lines, made_as), "csv-records")
+    in_order = Window.partitionBy("file").orderBy("start", F.col("part") == "start")
+    crossing = made.where("part IS NOT NULL").withColumn("number", F.count_if(F.col("part") == "start").over(in_order)).groupBy("file", "number").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("start", "text")))["text"], "\n").alias("text")
+    )
+    return made.where("part IS NULL").select("file", "text").unionByName(crossing.select("file", "text"))
+
+
 def read_csv_exports(spark: SparkSession, files: str) -> DataFrame:
     """Every CSV export in the folder ``files``, with the name of its file as ``source_file``.
 
-    Text is kept exactly, also outer spaces and line breaks in quotes. Since a
-    line break may be text, one task reads a file from start to end.
+    Text is kept exactly, also outer spaces and line breaks in quotes. Quotes
+    stand around values only, and are doubled inside them. Names that Spark
+    would skip make the load fail.
     """
+    require_visible_files(spark, files)
     columns = T.StructType(staging.ORDER_LINES_EXPORT.fields[1:])
     # the name comes as in a URL, but with a plain "+"
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.schema(columns)
-        .options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n", emptyValue="", encoding="UTF-8")
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(files)
-        .select(name.alias("source_file"), *columns.names)
-    )
+    name = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    options = {
+        "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "", "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns.fields)
+    records = csv_records(spark, files).withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    return records.select(name.alias("source_file"), F.from_csv("text", schema, options).alias("r")).select("source_file", "r.*")
 
 
 def _missing(c: Column) -> Column:
