@@ -8,12 +8,14 @@ constraints, so a :class:`TableSpec` carries the declarations and
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.runtime import materialize
 
 _SIMPLE_TYPES = {
     "bigint": T.LongType(),
@@ -112,6 +114,45 @@ def write_table(
     writer.parquet(path)
 
 
+#: Bits of each column that a position on the curve holds.
+CURVE_BITS = 16
+#: Rows per file of a table laid out along a curve, and its least number of files.
+CURVE_FILE_ROWS = 4_000_000
+CURVE_FILES = 64
+
+
+def curve_position(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A row's place on a curve that keeps rows near in all ``columns`` (whole numbers) near each other.
+
+    Each column is scaled to its range in ``df``, and the bits of the scaled
+    values take turns, the highest first (a Z-order curve).
+    """
+    ends = df.agg(*[f(c).cast("long").alias(f"{f.__name__}_{i}") for i, c in enumerate(columns) for f in (F.min, F.max)]).first()
+    position = F.lit(0).cast("long")
+    for i, column in enumerate(columns):
+        low, high = ends[f"min_{i}"] or 0, ends[f"max_{i}"] or 0
+        scaled = F.floor((F.col(column) - low) * F.lit(float(1 << CURVE_BITS) / (high - low + 1)))
+        for bit in range(CURVE_BITS):
+            position = position.bitwiseOR(F.shiftleft(F.shiftright(scaled, bit).bitwiseAND(F.lit(1)), len(columns) * bit + i))
+    return position
+
+
+def write_along_curve(df: DataFrame, path: str, columns: Sequence[str], file_rows: int = CURVE_FILE_ROWS) -> None:
+    """Write a new table folder that serves lookups by each of ``columns`` alike.
+
+    Each file covers a narrow range of every column, so its statistics let
+    readers skip most files whichever column they filter on; of n files, a
+    value that few rows hold is in about the square root of n for two columns.
+    """
+    df = materialize(df, "curve-rows")
+    files = max(CURVE_FILES, -(-df.count() // file_rows))
+    place = "__place"
+    (
+        df.withColumn(place, curve_position(df, columns)).repartitionByRange(files, place)
+        .sortWithinPartitions(place).drop(place).write.mode("errorifexists").parquet(path)
+    )
+
+
 def declare_tables(spark: SparkSession, specs: list[TableSpec], root: str) -> None:
     """Create every table of a model as an empty typed Parquet folder."""
     for spec in specs:
