@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from quarry.functions.numbers import overflows_decimal
 from quarry.functions.text import too_long
-from quarry.runtime import in_parallel
-from quarry.sources.tables import TableSpec
+from quarry.runtime import in_parallel, materialize
+from quarry.sources.tables import ForeignKey, TableSpec
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -193,79 +193,84 @@ def require_line_rules(
 def model_report(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Every declared constraint of every table of a model, with its violation count.
 
-    Column rules take one aggregate per table. The primary keys of all
-    tables are checked in one aggregation over their stacked key values, and
-    all foreign keys in one anti-join of the stacked child keys against the
-    stacked parent keys, instead of one shuffle per key. The parts run as
-    concurrent jobs; the report (one row per declared check) is small.
+    Column rules take one aggregate per table. Keys are first compared as
+    bitmaps (:func:`broken_keys`), which moves a bit per id instead of the ids;
+    only the rows of keys that turn out to be broken are counted by value. The
+    parts run as concurrent jobs; the report (one row per declared check) is small.
     """
-    parts = _model_report_parts(tables, specs)
+    names = [t for t in specs if t in tables]
+    primary = [t for t in names if len(specs[t].primary_key) == 1]
+    foreign = [(t, fk) for t in names for fk in specs[t].foreign_keys if fk.table in tables]
     spark = next(iter(tables.values())).sparkSession
-    rows = [row for part in in_parallel({str(i): part.collect for i, part in enumerate(parts)}).values() for row in part]
-    return spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
+    tasks = {t: table_report(tables[t], specs[t], keys=False).collect for t in names}
+    if primary or foreign:
+        tasks["keys"] = lambda: _key_rows(tables, specs, primary, foreign)
+    rows = [tuple(row) for part in in_parallel(tasks).values() for row in part]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def _key_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec], primary: list[str], foreign: list[tuple[str, ForeignKey]]) -> list:
+    repeated, orphaned = broken_keys(tables, {t: specs[t].primary_key[0] for t in primary}, foreign)
+    counts = {}
+    if repeated:
+        counts |= repeated_key_rows(tables, {t: specs[t].primary_key[0] for t in repeated})
+    if orphaned:
+        counts |= orphaned_rows(tables, orphaned)
+    keys = [(t, "primary_key", specs[t].primary_key[0]) for t in primary]
+    keys += [(t, f"foreign_key:{fk.table}.{fk.ref_column}", fk.column) for t, fk in foreign]
+    return [(*key, counts.get(key, 0)) for key in keys]
+
+
+def broken_keys(
+    tables: Mapping[str, DataFrame], primary: Mapping[str, str], foreign: Sequence[tuple[str, ForeignKey]]
+) -> tuple[list[str], list[tuple[str, ForeignKey]]]:
+    """The tables whose key column has repeated or null ids, and the foreign keys with ids that no parent has.
+
+    The ids of each key column become bitmaps, one for every range of ids, built
+    within the tasks that read them. A column without repeats has as many bits
+    as rows, and children without orphans add no bit to those of their parent.
+    Ids that were given out in sequence make bitmaps that are few and full.
+    """
+    columns = sorted({*primary.items(), *((t, fk.column) for t, fk in foreign), *((fk.table, fk.ref_column) for _, fk in foreign)})
+    ids = reduce(DataFrame.unionByName, [
+        tables[t].select(F.lit(f"{t}.{c}").alias("name"), F.col(c).cast("long").alias("id")) for t, c in columns
+    ])
+    bitmaps = materialize(
+        ids.groupBy("name", F.bitmap_bucket_number("id").alias("range"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"), F.count(F.lit(1)).alias("n")),
+        "key-bitmaps",
+    )
+    bits = F.bitmap_count("bits")
+    repeated = {r.name for r in bitmaps.groupBy("name").agg(F.sum("n").alias("n"), F.sum(bits).alias("ids")).where("n > ids").collect()}
+    if not foreign:
+        return [t for t, c in primary.items() if f"{t}.{c}" in repeated], []
+    roles = [(f"{t}.{fk.column}", i, False) for i, (t, fk) in enumerate(foreign)]
+    roles += [(f"{fk.table}.{fk.ref_column}", i, True) for i, (_, fk) in enumerate(foreign)]
+    # one row for each end of a declared key
+    ends = F.broadcast(bitmaps.sparkSession.createDataFrame(roles, "name string, key int, parent boolean"))
+    compared = bitmaps.where("range IS NOT NULL").join(ends, "name").groupBy("key", "range").agg(
+        F.bitmap_count(F.bitmap_or_agg("bits")).alias("either"), F.coalesce(F.max(F.when(F.col("parent"), bits)), F.lit(0)).alias("held")
+    )
+    orphaned = {r.key for r in compared.where("either > held").select("key").distinct().collect()}
+    return [t for t, c in primary.items() if f"{t}.{c}" in repeated], [f for i, f in enumerate(foreign) if i in orphaned]
 
 
-def _model_report_parts(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> list[DataFrame]:
-    spark = next(iter(tables.values())).sparkSession
-    names = [t for t in specs if t in tables]
-    parts = [table_report(tables[t], specs[t], keys=False) for t in names]
-    pk_names = [t for t in names if len(specs[t].primary_key) == 1]
-    if pk_names:
-        stacked = reduce(
-            DataFrame.unionByName,
-            [
-                tables[t].select(F.lit(t).alias("__t"), F.col(specs[t].primary_key[0]).cast("string").alias("__k"))
-                for t in pk_names
-            ],
-        )
-        dupes = (
-            stacked.groupBy("__t", "__k")
-            .agg(F.count(F.lit(1)).alias("__n"))
-            .where((F.col("__n") > 1) | F.col("__k").isNull())
-            .groupBy("__t")
-            .agg(F.sum("__n").alias("__n"))
-        )
-        declared = spark.createDataFrame([(t, specs[t].primary_key[0]) for t in pk_names], "__t string, __c string")
-        parts.append(
-            declared.join(dupes, "__t", "left").select(
-                F.col("__t").alias("table_name"),
-                F.lit("primary_key").alias("check_name"),
-                F.col("__c").alias("columns"),
-                F.coalesce("__n", F.lit(0)).cast("long").alias("violations"),
-            )
-        )
-    fks = [(t, fk) for t in names for fk in specs[t].foreign_keys if fk.table in tables]
-    if fks:
-        children = reduce(
-            DataFrame.unionByName,
-            [
-                tables[t].where(F.col(fk.column).isNotNull()).select(
-                    F.lit(f"{t}.{fk.column}").alias("__fk"), F.lit(fk.table).alias("__p"), F.col(fk.column).cast("string").alias("__k")
-                )
-                for t, fk in fks
-            ],
-        )
-        parents = reduce(
-            DataFrame.unionByName,
-            [
-                tables[p].select(F.lit(p).alias("__p"), F.col(c).cast("string").alias("__k"))
-                for p, c in sorted({(fk.table, fk.ref_column) for _, fk in fks})
-            ],
-        ).distinct()
-        # Rows are counted per key before the shuffle, so a key that most rows
-        # hold meets its parent as one row.
-        counted = children.groupBy("__fk", "__p", "__k").agg(F.count(F.lit(1)).alias("__n"))
-        orphans = counted.join(parents, ["__p", "__k"], "left_anti").groupBy("__fk").agg(F.sum("__n").alias("__n"))
-        declared = spark.createDataFrame(
-            [(f"{t}.{fk.column}", t, f"foreign_key:{fk.table}.{fk.ref_column}", fk.column) for t, fk in fks],
-            "__fk string, __t string, __check string, __c string",
-        )
-        parts.append(
-            declared.join(orphans, "__fk", "left").select(
-                F.col("__t").alias("table_name"),
-                F.col("__check").alias("check_name"),
-                F.col("__c").alias("columns"),
-                F.coalesce("__n", F.lit(0)).cast("long").alias("violations"),
-            )
-        )
-    return parts
+def repeated_key_rows(tables: Mapping[str, DataFrame], columns: Mapping[str, str]) -> dict[tuple[str, str, str], int]:
+    """Per table, the rows whose key is null or held by several rows; all tables in one aggregation."""
+    stacked = reduce(DataFrame.unionByName, [tables[t].select(F.lit(t).alias("t"), F.col(c).alias("key")) for t, c in columns.items()])
+    repeats = stacked.groupBy("t", "key").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | F.col("key").isNull())
+    return {(r.t, "primary_key", columns[r.t]): r.n for r in repeats.groupBy("t").agg(F.sum("n").alias("n")).collect()}
+
+
+def orphaned_rows(tables: Mapping[str, DataFrame], foreign: Sequence[tuple[str, ForeignKey]]) -> dict[tuple[str, str, str], int]:
+    """Per foreign key, the rows with an id that its parent table lacks.
+
+    Rows are counted per id before the shuffle, so an id that most rows hold
+    meets its parent as one row.
+    """
+    counts = {}
+    for t, fk in foreign:
+        ids = tables[t].groupBy(fk.column).agg(F.count(F.lit(1)).alias("n"))
+        orphans = check_foreign_key(ids, fk.column, tables[fk.table], fk.ref_column)
+        counts[t, f"foreign_key:{fk.table}.{fk.ref_column}", fk.column] = orphans.agg(F.sum("n")).first()[0] or 0
+    return counts

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from quarry.operators.checks import model_report
@@ -81,6 +83,23 @@ def test_every_row_with_an_unknown_foreign_key_counts(spark):
     assert report["parent", "primary_key"] == 0
 
 
+def test_key_counts_equal_counting_by_hand(spark):
+    rng = random.Random(4)
+    spread = [*range(1, 40), *range(32_760, 32_780), 10**12, 0, -1, -40_000]
+    parents = {"good": spread, "repeated": [*spread, 5, 5, 32_768], "with null": [*spread, None, None]}
+    children = {name: [rng.choice([*spread[:-2], 77, None]) for _ in range(300)] for name in parents}
+    specs = {name: TableSpec(name, (col("pid", "bigint"),), primary_key=("pid",)) for name in parents}
+    specs |= {f"child of {n}": TableSpec(f"child of {n}", (col("ref", "bigint"),), foreign_keys=(ForeignKey("ref", n, "pid"),)) for n in parents}
+    tables = {n: spark.createDataFrame([(i,) for i in ids], "pid bigint") for n, ids in parents.items()}
+    tables |= {f"child of {n}": spark.createDataFrame([(i,) for i in ids], "ref bigint") for n, ids in children.items()}
+    report = {(r.table_name, r.check_name): r.violations for r in model_report(tables, specs).collect()}
+    for name, ids in parents.items():
+        assert report[name, "primary_key"] == sum(i is None or ids.count(i) > 1 for i in ids)
+        assert report[f"child of {name}", f"foreign_key:{name}.pid"] == sum(i is not None and i not in ids for i in children[name]) > 0
+    clean = {"good": tables["good"], "child of good": tables["child of good"].where("ref <> 77")}
+    assert not [r for r in model_report(clean, specs).collect() if r.check_name != "rows" and r.violations]
+
+
 def test_fact_without_a_key(spark):
     lines = spark.createDataFrame([("s1", 1.0), ("s1", 1.0), ("s9", 2.0)], "state string, amount double")
     states = spark.createDataFrame([(5, "s1")], "state_id bigint, state_name string")
