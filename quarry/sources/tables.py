@@ -8,7 +8,8 @@ constraints, so a :class:`TableSpec` carries the declarations and
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,6 +154,34 @@ def write_along_curve(df: DataFrame, path: str, columns: Sequence[str], file_row
     )
 
 
+def write_bucketed(df: DataFrame, path: str, column: str, buckets: int) -> DataFrame:
+    """Write ``df`` to ``path`` in buckets of ``column``, one sorted file each, and read it back as such.
+
+    Tables with equally many buckets join on that column without moving a row.
+    Spark knows a table's buckets only by its name in the catalog, so it gets one.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def write_searchable(df: DataFrame, path: str, codes: Mapping[str, int], row_group_bytes: int | None = None) -> None:
+    """Write a new table folder in which a lookup of one code skips the row groups that lack it.
+
+    ``codes`` names text columns with the number of different values expected
+    in a row group. Codes are spread over all files, so minimum and maximum are
+    no help; a Bloom filter per row group and column is.
+    """
+    writer = df.write.mode("errorifexists")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
+    for column, values in codes.items():
+        # with a dictionary, Parquet would leave the filter out wherever all values fit into it
+        writer = writer.option(f"parquet.enable.dictionary#{column}", "false")
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.bloom.filter.expected.ndv#{column}", values)
+    writer.parquet(path)
+
+
 def declare_tables(spark: SparkSession, specs: list[TableSpec], root: str) -> None:
     """Create every table of a model as an empty typed Parquet folder."""
     for spec in specs:
