@@ -34,13 +34,14 @@ END_ID = 1
 LONG_PART = 1 / 4
 GROUPS = 24
 PATTERN_STEPS = 4000
-#: Words whose ids a Python worker keeps; beyond that the cache starts anew.
-CACHED_WORDS = 1_000_000
+#: Words whose ids a Python worker keeps in each of two generations; when the younger is full, the older goes.
+CACHED_WORDS = 700_000
 #: White space to Python but not to the tokenizer.
 CONTROL_SPACES = re.compile("[\x1c-\x1f]")
 TOKEN_SPACES = re.compile("[^\\S\x1c-\x1f]+")
-#: A full stop or comma at the end of a word; it is a token of its own either way.
-LAST_MARK = re.compile(r"[.,](?!\S)(?<=[^\W_].)")
+#: Marks after the last letter or digit of a word; the tokenizer takes them apart from the word either way.
+#: Only İ in lower case ends in a mark that belongs to those after it.
+LAST_MARKS = re.compile(r"[!-&(-/:-@\[-^`{-~](?<=[^\W_İ].)[!-&(-/:-@\[-^`{-~]*(?!\S)")
 #: How the vocabulary marks tokens that end a word.
 WORD_END = "</w>"
 #: Parts into which the pieces of one length are numbered side by side.
@@ -53,7 +54,7 @@ def words_of(text: str) -> list[str]:
     """The text's words as the tokenizer sees them, as much alike as its own normalisation makes them."""
     if "Σ" not in text and is_normalized("NFC", text):  # a capital sigma depends on its place in Python only
         text = text.lower()
-    text = LAST_MARK.sub(r" \g<0>", text)
+    text = LAST_MARKS.sub(r" \g<0>", text)
     return TOKEN_SPACES.split(text) if CONTROL_SPACES.search(text) else text.split()
 
 
@@ -62,28 +63,40 @@ class WordTokenizer:
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        # words in plain form need no normalising, and white space alone divides them
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def learn(self, words: list[str]) -> None:
         """Encode words in one call: those of letters only as one text, whose tokens tell where each word ends."""
-        letters = [word for word in words if word.lower().isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, dtype="<u4")
+        letters = [word for word in words if word.isalpha()]
+        text = " ".join(letters)
+        tokenizer = self.plain if text == text.lower() and is_normalized("NFC", text) else self.tokenizer
+        # this call doesn't work out where each token stands in the text, which takes longer than finding the tokens
+        found = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
         bounds = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
         if len(bounds) == len(letters) + 1:
             self.keep(letters, ids, bounds)
-            others = [word for word in words if not word.lower().isalpha()]
+            others = [word for word in words if not word.isalpha()]
         else:  # the tokenizer knows other letters than Python does
             others = words
-        found = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(others) + 1))
-        self.keep(others, np.array(found.ids, dtype="<u4"), bounds)
+        if others:
+            found = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(others) + 1))
+            self.keep(others, np.array(found.ids, dtype="<u4"), bounds)
 
     def keep(self, words: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
         content, edges = ids.tobytes(), (4 * bounds).tolist()
@@ -91,14 +104,20 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.words) > CACHED_WORDS:
+            self.older, self.words = self.words, {}
         split = [words_of(text) for text in texts]
-        needed = set(chain.from_iterable(split))
-        if len(self.words) + len(needed) > CACHED_WORDS:
-            self.words.clear()
-        if new := needed.difference(self.words):
+        found = [list(map(self.words.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(made) if ids is None] if None in made else [] for made in found]
+        new = {words[i] for words, missing in zip(split, gaps) for i in missing}
+        if known := new & self.older.keys():
+            self.words.update({word: self.older[word] for word in known})
+        if new := new - known:
             self.learn(list(new))
-        get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        for words, made, missing in zip(split, found, gaps):
+            for i in missing:
+                made[i] = self.words[words[i]]
+        return list(map(b"".join, found))
 
 
 TOKENIZERS: dict[str, WordTokenizer] = {}
