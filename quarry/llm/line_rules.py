@@ -30,6 +30,8 @@ MIN_LINE_DOCUMENTS = 10
 MIN_CONTEXTS_PER_DOCUMENT = 0.5
 #: or if as many different documents hold it that have at least this share of words in lines of their own.
 MIN_OWN_WORDS = 0.5
+#: or if this share of the host's different documents holds it, whatever else they hold.
+MOST_DOCUMENTS = 0.5
 #: A document is depleted if boilerplate leaves less than this share of its words.
 MIN_WORDS_LEFT = 0.2
 
@@ -107,14 +109,21 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def lines_of_different_documents(lines: DataFrame, common: DataFrame) -> DataFrame:
+def lines_of_most_documents(shared: DataFrame, documents: DataFrame) -> DataFrame:
+    """The shared lines that most different documents of their host hold; exact copies count once."""
+    hosts = documents.select("host", "digest").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    held = shared.select("host", "line", "digest").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
+    most = (F.col("n") >= MIN_LINE_DOCUMENTS) & (F.col("n") >= MOST_DOCUMENTS * F.col("host_documents"))
+    return held.join(hosts, "host").where(most).select("host", "line")
+
+
+def lines_of_different_documents(lines: DataFrame, common: DataFrame, shared: DataFrame) -> DataFrame:
     """The lines of ``common`` that enough documents hold which differ in most of their other text.
 
     In a menu or notice of several lines, each line follows the same one
     wherever it stands, so the documents are told apart by a line that isn't
     common. Copies of one document have few words in such lines.
     """
-    shared = materialize(lines.join(common, ["host", "line"]).select("row_no", "host", "line", "words"), "shared-lines")
     own = lines.join(common, ["host", "line"], "left_anti").groupBy("row_no").agg(
         F.sum("words").alias("own_words"), F.min("line").alias("mark")
     )
@@ -138,11 +147,12 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     Rows count one by one, also repeated ones; a null text has no words, a null
     source is a host of its own. Only doc_id, text and source are read.
     """
-    schema = f"row_no long, doc_id long, host string, {MEASURES}, lines array<struct<line:long, words:long, context:long>>"
+    schema = f"row_no long, doc_id long, host string, digest long, {MEASURES}, lines array<struct<line:long, words:long, context:long>>"
 
     def compute(rows, doc_ids, hosts, texts):
         made = [measure_text(text or "") for text in texts]
-        return {"row_no": rows, "doc_id": doc_ids, "host": hosts} | {
+        digests = [xxh3_64_intdigest((text or "").encode("utf-8", "replace")) - (1 << 63) for text in texts]
+        return {"row_no": rows, "doc_id": doc_ids, "host": hosts, "digest": digests} | {
             name: [m[name] for m in made]
             for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines")
         }
@@ -151,7 +161,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_no"), "doc_id", F.coalesce("source", F.lit("")).alias("host"), "text"
     )
     measured = materialize(map_slices(rows, schema, compute), "line-measures")
-    lines = measured.select("row_no", "host", F.explode("lines").alias("l")).select("row_no", "host", "l.*")
+    lines = measured.select("row_no", "host", "digest", F.explode("lines").alias("l")).select("row_no", "host", "digest", "l.*")
     common = materialize(
         lines.groupBy("host", "line", "context")
         .agg(F.count("*").alias("n"))
@@ -161,10 +171,15 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         "common-lines",
     )
     varied = common.where(F.col("contexts") >= MIN_CONTEXTS_PER_DOCUMENT * F.col("documents")).select("host", "line")
-    frequent = varied.unionByName(lines_of_different_documents(lines, common.select("host", "line"))).distinct()
+    known = common.select("host", "line")
+    shared = materialize(lines.join(known, ["host", "line"]).select("row_no", "host", "digest", "line", "words"), "shared-lines")
+    frequent = (
+        varied.unionByName(lines_of_different_documents(lines, known, shared))
+        .unionByName(lines_of_most_documents(shared, measured)).distinct()
+    )
     removed = lines.join(frequent, ["host", "line"]).groupBy("row_no").agg(F.sum("words").alias("n_boilerplate_words"))
     return (
-        measured.drop("lines", "host")
+        measured.drop("lines", "host", "digest")
         .join(removed, "row_no", "left")
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)))
         .withColumn("base_failed", base_failed())

@@ -112,8 +112,10 @@ def order_terms(kept: DataFrame, held: DataFrame, sources: DataFrame) -> DataFra
     alike = held.join(largest.select("lang", "source", "place"), ["lang", "source"]).groupBy("lang", "term").agg(
         F.array_sort(F.collect_list(F.struct("place", "n"))).alias("counts")
     )
-    listed = kept.select("lang", "term").join(alike, ["lang", "term"], "left")
-    numbered = assign_ordered_keys(listed, "number", [F.col("lang"), F.col("counts"), F.col("term")])
+    # terms held by the same sources first come together, then those of equal counts; hashes are enough for that
+    same = [F.xxhash64(F.transform("counts", lambda c: c["place"])).alias("held_in"), F.xxhash64("counts").alias("alike")]
+    listed = kept.select("lang", "term").join(alike.select("lang", "term", *same), ["lang", "term"], "left")
+    numbered = assign_ordered_keys(listed, "number", [F.col(c) for c in ("lang", "held_in", "alike", "term")])
     first = numbered.groupBy("lang").agg(F.min("number").alias("first"))
     return numbered.join(first, "lang").select("lang", "term", (F.col("number") - F.col("first")).alias("position"))
 

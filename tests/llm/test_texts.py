@@ -206,3 +206,16 @@ def test_tagger_labels_held_out_spans(spark, odd_documents):
     assert "<email>" in personal_data.masked(text, base + added) and "555-0147" not in personal_data.masked(text, base + added)
     assert {r.spans for r in personal_data.find_personal_data(odd_documents).collect()} == {""}
     assert personal_data.mask_personal_data(odd_documents).collect() == odd_documents.collect()
+
+
+def test_pages_that_are_mostly_menu_go_and_copies_stay(spark):
+    menu = [f"menu entry number {i} of this made-up shop" for i in range(20)]
+    letters = str.maketrans("0123456789", "abcdefghij")  # digits are evened out in lines
+    words = lambda i, n: " ".join(f"w{i}x{j}".translate(letters) for j in range(n))
+    rows = [(i, "\n".join([*menu, words(i, 12)]), "shop") for i in range(60)]  # 91 % menu
+    article = "\n".join(words(i, 15) for i in range(1000, 1010))
+    rows += [(100 + i, article, "news") for i in range(40)]  # exact copies of one ordinary document
+    rows += [(200 + i, "\n".join([*menu[:2], *(words(300 + 9 * i + j, 12) for j in range(8))]), "news") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id for r in line_rules.judge_documents(docs).where("kept").collect()}
+    assert kept == {*range(100, 140), *range(200, 230)}
