@@ -108,7 +108,7 @@ class WordTokenizer:
             self.older, self.words = self.words, {}
         split = [words_of(text) for text in texts]
         found = [list(map(self.words.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(made) if ids is None] if None in made else [] for made in found]
+        gaps = [[i for i, ids in enumerate(made) if ids is None] for made in found]
         new = {words[i] for words, missing in zip(split, gaps) for i in missing}
         if known := new & self.older.keys():
             self.words.update({word: self.older[word] for word in known})
