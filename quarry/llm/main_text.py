@@ -9,34 +9,46 @@ decided block of the same region in the second pass.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.batches import map_slices
 from quarry.sources.staging import scan_table
 
+#: Elements inside a line of text that never hold article text.
+EMBEDDED_TAGS = frozenset("noscript template svg button select option iframe object".split())
 #: Elements that never hold article text.
-BOILERPLATE_TAGS = frozenset(
-    "head nav header footer aside form noscript template svg button select option iframe object dialog menu".split()
-)
-#: Words in class, id or role that mark such a region on other elements.
-BOILERPLATE_NAMES = frozenset(
+BOILERPLATE_TAGS = frozenset("head nav header footer aside form dialog menu".split()) | EMBEDDED_TAGS
+#: Words in a class, id or role that mark reader comments.
+COMMENT_NAMES = frozenset("comment comments reply replies disqus".split())
+#: Words in a class, id or role that mark other such regions.
+BOILERPLATE_NAMES = COMMENT_NAMES | frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu"
     " breadcrumb breadcrumbs header masthead footer sidebar aside widget related cookie cookies consent notice"
-    " notices popup modal newsletter subscribe signup login share sharing social comment comments reply replies"
-    " disqus complementary contentinfo pagination form".split()
+    " notices popup modal newsletter subscribe signup login share sharing social complementary contentinfo"
+    " pagination form".split()
 )
+#: Names with one of these words tell what an element's surroundings have or lack, as in "has-sidebar".
+STATE_NAMES = frozenset("has have no not with without is hide free".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html"
     " li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
-) | BOILERPLATE_TAGS
+) | BOILERPLATE_TAGS - EMBEDDED_TAGS
+LIST_TAGS = frozenset("ul ol dl menu table".split())
+#: Parts of lists and tables; one ends when the next of its kind begins.
+ITEM_KINDS = {
+    "li": "item", "dt": "entry", "dd": "entry", "tr": "row", "td": "cell", "th": "cell",
+    "thead": "rows", "tbody": "rows", "tfoot": "rows",
+}
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(?P<raw>script|style|title|textarea|xmp)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
@@ -48,6 +60,7 @@ WORD_PART = re.compile(r"(?:[^\W\d_][\u0300-\u036f\u0900-\u0dff]*)+")
 #: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 NAME_PART = re.compile(r"[a-z]+")
+TARGET = re.compile(r"\bhref\s*=", re.IGNORECASE)
 
 MAX_LINK_DENSITY = 0.4
 SHORT_WORDS = 8
@@ -60,65 +73,155 @@ class Block:
     text: str
     linked: int
     article: int  # 0: outside every article element, else the number of that element
+    region: int  # 0: outside every region that looks like boilerplate, else the number of the innermost one
+    listed: bool  # in a list or table
+
+
+class Place(NamedTuple):
+    """Where in the page's tree the text at hand lies."""
+
+    article: int = 0
+    region: int = 0
+    hidden: bool = False
+    link: bool = False
+    block: int = 0  # depth of the innermost block element
+    items: int = 0  # depth of the innermost list or table
+
+
+def boilerplate_names(attributes: str) -> tuple[bool, bool]:
+    """Whether class, id or role mark boilerplate, and whether they also hold other words and no mark of comments."""
+    words, marked = set(), False
+    for quoted, single, bare in NAMES.findall(attributes):
+        for name in (quoted or single or bare).lower().split():
+            parts = set(NAME_PART.findall(name))
+            if STATE_NAMES.isdisjoint(parts):
+                words |= parts
+                marked = marked or not BOILERPLATE_NAMES.isdisjoint(parts)
+    return marked, marked and COMMENT_NAMES.isdisjoint(words) and not words <= BOILERPLATE_NAMES
+
+
+class PageReader:
+    """Collects the text blocks of one page while its tags open and close elements.
+
+    Elements whose end tag is missing end as in a browser: a paragraph where the
+    next block begins, a list item, table part or link where the next one does,
+    everything else with the element around it. The number of open elements of
+    each kind is kept, so that reading takes time in proportion to the page.
+    """
+
+    def __init__(self) -> None:
+        self.blocks: list[Block] = []
+        self.place = Place()
+        self.opened: list[tuple[tuple[int, str], Place]] = []  # kind of each open element, and the place around it
+        self.open_kinds: Counter[tuple[int, str]] = Counter()
+        self.parts: list[str] = []
+        self.linked = self.articles = self.regions = 0
+        self.doubtful: set[int] = set()  # regions that may hold the article after all
+
+    def kind(self, tag: str) -> tuple[int, str]:
+        """What an end tag looks for: items in their list, inline elements in their block, others anywhere."""
+        if tag in ITEM_KINDS:
+            return self.place.items, ITEM_KINDS[tag]
+        return (0, tag) if tag in BLOCK_TAGS else (self.place.block, tag)
+
+    def add(self, piece: str) -> None:
+        if not self.place.hidden:
+            self.parts.append(piece)
+            if self.place.link:
+                self.linked += len(" ".join(unescape(piece).split()))
+
+    def finish_block(self) -> None:
+        if self.parts:
+            if text := " ".join(unescape("".join(self.parts)).split()):
+                place = self.place
+                self.blocks.append(Block(text, self.linked, place.article, place.region, place.items > 0))
+            self.parts.clear()
+        self.linked = 0
+
+    def close(self, kind: tuple[int, str]) -> None:
+        """End the innermost open element of this kind and all inside it, if there is one."""
+        found = not self.open_kinds[kind]
+        while not found:
+            last, self.place = self.opened.pop()
+            self.open_kinds[last] -= 1
+            found = last == kind
+
+    def open(self, tag: str, attributes: str) -> None:
+        is_block = tag in BLOCK_TAGS
+        if is_block:
+            self.close((0, "p"))
+            if tag != "head":
+                self.close((0, "head"))
+        kind = self.kind(tag)
+        if tag in ITEM_KINDS or tag == "a":
+            self.close(kind)
+        around = self.place
+        self.opened.append((kind, around))
+        self.open_kinds[kind] += 1
+        depth = len(self.opened)
+        place = around._replace(
+            block=depth if is_block else around.block,
+            items=depth if tag in LIST_TAGS else around.items,
+            link=bool(TARGET.search(attributes)) if tag == "a" else around.link,
+        )
+        named, doubtful = boilerplate_names(attributes) if attributes and tag not in ("html", "body") else (False, False)
+        if around.hidden:
+            pass
+        elif tag in BOILERPLATE_TAGS and tag != "form" and not (tag == "header" and around.article) or named and not is_block:
+            place = place._replace(hidden=True)
+        elif named or tag == "form":
+            self.regions += 1
+            place = place._replace(region=self.regions)
+            if doubtful:
+                self.doubtful.add(self.regions)
+        if tag in ARTICLE_TAGS and not place.hidden and not place.article:
+            self.articles += 1
+            place = place._replace(article=self.articles)
+        if tag in ARTICLE_TAGS or tag == "h1":
+            if not named:
+                self.doubtful.add(place.region)
+        self.place = place
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The page's text blocks outside boilerplate regions, in page order."""
-    found: list[Block] = []
-    parts: list[str] = []
-    linked = 0
-    opened: list[tuple[str, bool, int]] = []  # tag, inside boilerplate, article
-    skipped, article, articles, links = False, 0, 0, 0
-
-    def finish() -> None:
-        nonlocal linked
-        if parts:
-            if text := " ".join(unescape("".join(parts)).split()):
-                found.append(Block(text, linked, article))
-            parts.clear()
-        linked = 0
-
-    at = 0
+    """The page's text blocks outside boilerplate regions, in page order.
+
+    A region that only its names or a form element mark is kept if it holds most of the
+    page's text, a long block among it, while no long block lies outside such regions.
+    """
+    page, at = PageReader(), 0
     for mark in MARKUP.finditer(html):
-        if mark.start() > at and not skipped:
-            piece = html[at : mark.start()]
-            parts.append(piece)
-            if links:
-                linked += len(" ".join(unescape(piece).split()))
+        if mark.start() > at:
+            page.add(html[at : mark.start()])
         at = mark.end()
         tag = (mark["tag"] or "").lower()
-        if not tag:
-            continue
         if tag == "br":
-            parts.append(" ")
+            page.add(" ")
             continue
         if tag in BLOCK_TAGS:
-            finish()
-        if tag in VOID_TAGS:
+            page.finish_block()
+        if not tag or tag in VOID_TAGS:
             continue
-        if not mark["close"]:
-            opened.append((tag, skipped, article))
-            names = mark["attributes"] and " ".join(a or b or c for a, b, c in NAMES.findall(mark["attributes"]))
-            if not skipped and (
-                tag in BOILERPLATE_TAGS and not (tag == "header" and article)
-                or names and tag not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(NAME_PART.findall(names.lower()))
-            ):
-                finish()
-                skipped = True
-            elif tag in ARTICLE_TAGS and not skipped and not article:
-                articles += 1
-                article = articles
-            links += tag == "a"
-        elif any(name == tag for name, _, _ in opened):
-            while opened:
-                name, skipped, article = opened.pop()
-                links -= name == "a"
-                if name == tag:
-                    break
-    if at < len(html) and not skipped:
-        parts.append(html[at:])
-    finish()
-    return found
+        if mark["close"]:
+            page.close(page.kind(tag))
+        else:
+            page.open(tag, mark["attributes"])
+    if at < len(html):
+        page.add(html[at:])
+    page.finish_block()
+
+    sizes = Counter()
+    long_in = set()
+    for block in page.blocks:
+        sizes[block.region] += len(block.text)
+        if first_label(block):
+            long_in.add(block.region)
+    kept = 0
+    if sizes and 0 not in long_in:
+        largest, size = sizes.most_common(1)[0]
+        if largest in page.doubtful & long_in and 2 * size > sizes.total():
+            kept = largest
+    return [block for block in page.blocks if block.region in (0, kept)]
 
 
 def is_short(text: str) -> bool:
@@ -128,9 +231,12 @@ def is_short(text: str) -> bool:
 
 
 def first_label(block: Block) -> bool | None:
-    """Article text (True), boilerplate (False), or left open (None)."""
+    """Article text (True), boilerplate (False), or left open (None).
+
+    A paragraph of an article may be one link, so there only linked items of lists are boilerplate.
+    """
     if block.linked > MAX_LINK_DENSITY * len(block.text):
-        return False
+        return None if block.article and not block.listed else False
     return None if is_short(block.text) else True
 
 

@@ -60,8 +60,51 @@ def test_a_block_of_links_does_not_drop_text_in_other_languages(text):
     assert main_text.main_text(page) == f"{text}\n\n{text}"
 
 
+LONG = "The council opened the new bridge over the river on Monday, after two years of work."
+NEXT = "Many people came to see it, and the old ferry made its last trip in the evening."
+
+
+@pytest.mark.parametrize("page", [
+    f"<div><p class='notice'>We changed the terms of use for all readers today.<p>{LONG}<p>{NEXT}</div>",
+    f"<ul><li class='ad'>Buy one<li>{LONG}<li>{NEXT}</ul>",
+    f"<table><tr><td class='sidebar'>Weather<td>{LONG}<tr><td>{NEXT}</table>",
+    f"<html><head><title>Bridge</title><body><a name='top'><p>{LONG}<p>{NEXT}",
+    f"<div class='post has-sidebar'><p>{LONG}</p><p>{NEXT}</p></div>",
+    f"<div class='main no-ads'><p>{LONG}</p><p>{NEXT}</p></div>",
+    f"<div class='page-widget'><p>{LONG}</p><p>{NEXT}</p></div><div class='ad'>Buy one</div>",
+    f"<form id='page'><div class='banner'>Daily news</div><main><p>{LONG}</p><p>{NEXT}</p></main></form>",
+    f"<!--><p>{LONG}</p><!-- menu --><p>{NEXT}</p>",
+    f"<article><p>{LONG}</p><p><a href='/ferry'>{NEXT}</a></p></article>",
+    f"<article><p>{LONG} <span class='ad'>Buy one</span></p><p>{NEXT}</p></article>",
+])
+def test_careless_markup_keeps_the_whole_article(page):
+    assert main_text.main_text(page) == f"{LONG}\n\n{NEXT}"
+
+
+def test_pages_without_an_article_are_empty():
+    page = f"<article></article><div class='ad'>{LONG}</div><form>{NEXT}</form><div class='comments list'><p>{NEXT}</div>"
+    assert main_text.main_text(page) == ""
+
+
+def test_reading_takes_one_step_per_tag():
+    taken = Counter()
+
+    class Counted(list):
+        def pop(self):
+            taken["pop"] += 1
+            return super().pop()
+
+    page = main_text.PageReader()
+    page.opened = Counted()
+    for tag in ["ul", "li", "b", "a"] * 10_000:
+        page.open(tag, "")
+        page.close(page.kind("i"))
+    page.close((0, "ul"))
+    assert taken["pop"] <= 40_000
+
+
 def test_odd_pages(spark):
-    rows = [(1, None, None), (2, "u", ""), (3, "u", "plain"), (3, "u", "plain"), (4, "u", "<p>" * 20_000 + "deep"), (5, "u", "<a <b")]
+    rows = [(1, None, None), (2, "u", ""), (3, "u", "plain"), (3, "u", "plain"), (4, "u", "<p>" * 20_000 + "deep"), (5, "u", "<a <b"), (6, "u", "<li>" * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit(1))
     found = {(r.page_id, r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect()}
     assert found >= {(1, "", 0), (2, "", 0), (3, "plain", 5), (4, "deep", 4)}
