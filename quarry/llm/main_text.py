@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,11 +160,11 @@ class PageReader:
         self.opened.append((kind, around))
         self.open_kinds[kind] += 1
         depth = len(self.opened)
-        place = around._replace(
-            block=depth if is_block else around.block,
-            items=depth if tag in LIST_TAGS else around.items,
-            link=bool(TARGET.search(attributes)) if tag == "a" else around.link,
-        )
+        place = around
+        if is_block:
+            place = around._replace(block=depth, items=depth if tag in LIST_TAGS else around.items)
+        elif tag == "a":
+            place = around._replace(link=TARGET.search(attributes) is not None)
         named, doubtful = boilerplate_names(attributes) if attributes and tag not in ("html", "body") else (False, False)
         if around.hidden:
             pass
@@ -210,24 +211,27 @@ def blocks_of(html: str) -> list[Block]:
         page.add(html[at:])
     page.finish_block()
 
+    kept = page.regions and region_with_article(page)
+    return [block for block in page.blocks if block.region in (0, kept)]
+
+
+def region_with_article(page: PageReader) -> int:
+    """The doubtful region that holds the article of a page without long blocks elsewhere, or 0."""
+    long_in = {block.region for block in page.blocks if first_label(block)}
+    if 0 in long_in or not long_in & page.doubtful:
+        return 0
     sizes = Counter()
-    long_in = set()
     for block in page.blocks:
         sizes[block.region] += len(block.text)
-        if first_label(block):
-            long_in.add(block.region)
-    kept = 0
-    if sizes and 0 not in long_in:
-        largest, size = sizes.most_common(1)[0]
-        if largest in page.doubtful & long_in and 2 * size > sizes.total():
-            kept = largest
-    return [block for block in page.blocks if block.region in (0, kept)]
+    largest, size = sizes.most_common(1)[0]
+    return largest if largest in page.doubtful & long_in and 2 * size > sizes.total() else 0
 
 
 def is_short(text: str) -> bool:
     """Whether a text has fewer than SHORT_WORDS words, in any script."""
     spaced, letters = UNSPACED.subn(" ", text)
-    return len(WORD_PART.findall(spaced)) + letters // UNSPACED_LETTERS < SHORT_WORDS
+    words = sum(1 for _ in islice(WORD_PART.finditer(spaced), SHORT_WORDS))
+    return words + letters // UNSPACED_LETTERS < SHORT_WORDS
 
 
 def first_label(block: Block) -> bool | None:
