@@ -37,6 +37,22 @@ def test_urls_by_rule_and_by_purity(spark):
     assert url_templates.judge_urls(pages, labels.limit(0)).count() == len(urls)
 
 
+def test_templates_of_deep_paths_and_many_names(spark):
+    urls, good = {}, {}
+    for i in range(1200):  # an invented host: one page per user, and sections that differ in the sixth segment
+        urls[i], good[i] = f"http://site.info/user/{chr(97 + i % 26)}{chr(97 + i // 26)}x", True
+    for i in range(1200, 1600):
+        section = ("news", "casino", "sport", "pills")[i % 4]
+        urls[i], good[i] = f"http://site.info/archive/2024/05/12/all/{section}/page/{i}", i % 2 == 0
+    urls[1600], good[1600] = "http://site.info" + "/deep" * 1000, True
+    pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
+    labels = spark.createDataFrame([(i, g) for i, g in good.items() if i % 16 < 8], "page_id long, good boolean")
+    found = {r.page_id: r for r in url_templates.judge_urls(pages, labels).collect()}
+    assert {i for i, r in found.items() if r.verdict == "block"} == {i for i, g in good.items() if not g}
+    assert {found[i].template for i in range(1200)} == {"site.info/user/*"}
+    assert found[1201].purity == found[1203].purity  # both bad sections are one branch
+
+
 def test_quality_views_agree_with_held_out_labels(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     training = labels.where("doc_id % 3 > 0")
