@@ -1,29 +1,31 @@
 """Document quality by co-training two classifiers that see different views of a document.
 
-One view is the text's content (hashed byte sequences), the other its metadata
-(source, language, size and layout). Each round, each classifier labels the
-unlabelled documents it is surest of for the other. At the end both are
-calibrated on held-out labels, and their calibrated scores are combined.
+One view is the text's content (hashed byte sequences, kinds of characters,
+repetition), the other its metadata (source, language, and the sizes of text,
+lines and words). Each round, each classifier scores all unlabelled documents
+and labels those it is surest of for the other. At the end both are calibrated
+on held-out labels, and their calibrated scores are combined.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_slices
+from quarry.llm.batches import SLICE_ROWS, map_slices
 from quarry.sources.staging import scan_table
 
 CONTENT_SIZE = 2048
 NAME_SIZE = 32
-#: Most labelled and unlabelled documents used for training; a sample by hash, the same on every run.
+#: Most labelled documents used for training; a sample by hash, the same on every run.
 LABELLED_SAMPLE = 4000
-UNLABELLED_SAMPLE = 3000
-ROUNDS = 4
+ROUNDS = 3
 #: Pseudo-labels that a view hands over per class and round, if it is at least this sure.
 HANDED_OVER = 200
 SURE = 0.97
@@ -36,12 +38,15 @@ DOCUMENT_VIEW = ("text", "lang", "source")
 
 
 def content_features(text: bytes) -> np.ndarray:
-    """Square roots of the shares of hashed three-byte sequences in the text."""
+    """Square roots of the shares of hashed three-byte sequences in the text, its kinds of characters, and how far it can be compressed."""
+    b = np.frombuffer(text, dtype=np.uint8)
+    n = len(text) + 1
+    form = np.array([len(zlib.compress(text, 1)) / (n + 10), *(3 * np.sqrt(np.bincount(BYTE_KINDS[b], minlength=5) / n))], dtype=np.float32)
     if len(text) < 3:
-        return np.zeros(CONTENT_SIZE, dtype=np.float32)
-    b = np.frombuffer(text, dtype=np.uint8).astype(np.uint32)
+        return np.concatenate([np.zeros(CONTENT_SIZE, dtype=np.float32), form])
+    b = b.astype(np.uint32)
     codes = ((b[:-2] * np.uint32(65536) + b[1:-1] * np.uint32(256) + b[2:]) * np.uint32(2654435761)) >> np.uint32(21)
-    return np.sqrt(np.bincount(codes, minlength=CONTENT_SIZE) / len(codes)).astype(np.float32)
+    return np.concatenate([np.sqrt(np.bincount(codes, minlength=CONTENT_SIZE) / len(codes)).astype(np.float32), form])
 
 
 def name_features(name: str | None) -> np.ndarray:
@@ -51,13 +56,12 @@ def name_features(name: str | None) -> np.ndarray:
 
 
 def metadata_features(text: bytes, lang: str | None, source: str | None) -> np.ndarray:
-    """Source and language by hash, and size and layout of the text."""
+    """Source and language by hash, and the sizes of the text, its lines and its words."""
     n = len(text) + 1
     words, lines = text.count(b" ") + 1, text.count(b"\n") + 1
-    b = np.frombuffer(text, dtype=np.uint8)
-    kinds = np.bincount(BYTE_KINDS[b], minlength=5) / n
-    layout = [np.log(n) / 5, np.log(n / lines) / 5, np.log(n / words), len(zlib.compress(text, 1)) / (n + 10), *(3 * np.sqrt(kinds))]
-    return np.concatenate([name_features(lang), name_features(source), np.array(layout, dtype=np.float32)])
+    sizes = [np.log(n) / 5, np.log(n / lines) / 5, np.log(n / words)]
+    squares = [size * size for size in sizes]  # very small and very large sizes may both be bad
+    return np.concatenate([name_features(lang), name_features(source), np.array(sizes + squares, dtype=np.float32)])
 
 
 #: 0 letter in lower case or beyond ASCII, 1 capital, 2 digit, 3 white space, 4 any other mark.
@@ -110,43 +114,92 @@ def calibrate(weights: np.ndarray, features: np.ndarray, good: np.ndarray) -> Li
     return LinearView(weights, max(float(slope), 0.0), float(shift))
 
 
-def co_train(views: list[np.ndarray], good: np.ndarray, unlabelled: list[np.ndarray]) -> list[LinearView]:
-    """Fit both views; each round, each labels what it is surest of for the other."""
+def document_views(texts: list[str | None], langs: list[str | None], sources: list[str | None]) -> list[np.ndarray]:
+    """Content and metadata features of some documents, one row each."""
+    encoded = [(text or "").encode("utf-8", "replace") for text in texts]
+    return [np.array([content_features(t) for t in encoded]), np.array([metadata_features(*row) for row in zip(encoded, langs, sources)])]
+
+
+def views_of(documents: DataFrame, ids: DataFrame) -> dict[int, list[np.ndarray]]:
+    """Both views of each document in ``ids`` (doc_id, a bounded number of rows); of repeated ids, one row counts."""
+
+    def compute(doc_ids, *columns):
+        content, metadata = document_views(*columns)
+        return {"doc_id": doc_ids, "content": [v.tobytes() for v in content], "metadata": [v.tobytes() for v in metadata]}
+
+    one = documents.select("doc_id", F.struct(*DOCUMENT_VIEW).alias("row")).join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.max("row").alias("row"))
+    found = map_slices(one.select("doc_id", "row.*"), "doc_id long, content binary, metadata binary", compute).toArrow()
+    return {row["doc_id"]: [np.frombuffer(row[view], dtype=np.float32) for view in ("content", "metadata")] for row in found.to_pylist()}
+
+
+def surest_documents(documents: DataFrame, known: DataFrame, views: list[LinearView]) -> list[Row]:
+    """doc_id, teacher and good of the HANDED_OVER documents of each class that each view is surest of, among all not in ``known``."""
+    sure = np.log(SURE / (1 - SURE))
+
+    def compute(doc_ids, *columns):
+        logits = np.concatenate([view.logit(features) for view, features in zip(views, document_views(*columns))])
+        chosen = np.flatnonzero(np.abs(logits) >= sure)
+        return {
+            "doc_id": [doc_ids[i % len(doc_ids)] for i in chosen], "teacher": chosen // len(doc_ids),
+            "good": (logits[chosen] > 0).astype(int), "certainty": np.abs(logits[chosen]),
+        }
+
+    scored = map_slices(
+        documents.where(F.col("doc_id").isNotNull()).select("doc_id", *DOCUMENT_VIEW), "doc_id long, teacher int, good int, certainty double", compute
+    )
+    # documents at the bound of certainty are taken by hash, so that they are a fair choice
+    order = Window.partitionBy("teacher", "good").orderBy(F.desc("certainty"), F.xxhash64("doc_id"))
+    ranked = scored.join(known, "doc_id", "left_anti").withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= HANDED_OVER).select("doc_id", "teacher", "good").collect()
+
+
+def co_train(documents: DataFrame, known: DataFrame) -> tuple[list[LinearView], float]:
+    """Both views, fitted on ``known`` (doc_id, good) and on what they label for each other, and the log odds of good labels."""
+    by_hash = F.xxhash64("doc_id")
+    present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
+    # as many of either class, so that the rarer one is seen
+    sample = [present.where(F.col("good") == c).orderBy(by_hash).limit(LABELLED_SAMPLE // 2) for c in (0, 1)]
+    marks = {row["doc_id"]: row["good"] for row in sample[0].unionByName(sample[1]).collect()}
+    if len(set(marks.values())) < 2:
+        none = document_views([None], [None], [None])
+        return [LinearView(np.zeros(view.shape[1] + 1)) for view in none], 0.0
+
+    def features(ids: list[int]) -> dict[int, list[np.ndarray]]:
+        return views_of(documents, documents.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long"))
+
+    found = features(list(marks))
+    ids = sorted(found)
+    good = np.array([marks[i] for i in ids], dtype=float)
+    views = [np.array([found[i][v] for i in ids]) for v in (0, 1)]
     held = np.arange(len(good)) % HELD_OUT == HELD_OUT - 1
-    own = [(view[~held], good[~held]) for view in views]
-    weights = [fit(*rows) for rows in own]
+    weights = [fit(view[~held], good[~held]) for view in views]
+
+    def calibrated() -> list[LinearView]:
+        return [calibrate(w, view[held], good[held]) for w, view in zip(weights, views)]
+
     for _ in range(ROUNDS):
-        calibrated = [calibrate(w, view[held], good[held]) for w, view in zip(weights, views)]
+        handed = surest_documents(documents, known, calibrated())
+        if not handed:
+            break
+        found = features(sorted({row["doc_id"] for row in handed}))
         for teacher, student in ((0, 1), (1, 0)):
-            logits = calibrated[teacher].logit(unlabelled[teacher])
-            sure = np.log(SURE / (1 - SURE))
-            order = np.argsort(logits, kind="stable")
-            bad = order[:HANDED_OVER][logits[order[:HANDED_OVER]] <= -sure]
-            fine = order[::-1][: HANDED_OVER][logits[order[::-1][:HANDED_OVER]] >= sure]
-            chosen = np.concatenate([bad, fine])
-            rows = np.vstack([own[student][0], unlabelled[student][chosen]])
-            marks = np.concatenate([own[student][1], np.zeros(len(bad)), np.ones(len(fine))])
-            weights[student] = fit(rows, marks, weights[student], steps=40)
-    return [calibrate(w, view[held], good[held]) for w, view in zip(weights, views)]
-
-
-def sampled_views(documents: DataFrame, ids: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Both views of the documents in ``ids`` (doc_id, good), a bounded sample, and their labels."""
-
-    def compute(doc_ids, good, *columns):
-        texts = [(text or "").encode("utf-8", "replace") for text in columns[0]]
-        return {
-            "doc_id": doc_ids, "good": good, "content": [content_features(t).tobytes() for t in texts],
-            "metadata": [metadata_features(t, *rest).tobytes() for t, *rest in zip(texts, *columns[1:])],
-        }
+            taught = sorted({(row["doc_id"], row["good"]) for row in handed if row["teacher"] == teacher})
+            rows = np.vstack([views[student][~held], *(found[i][student] for i, _ in taught)])
+            weights[student] = fit(rows, np.concatenate([good[~held], [mark for _, mark in taught]]), weights[student], steps=40)
+    return calibrated(), float(np.log(max(1, (good == 1).sum()) / max(1, (good == 0).sum())))
+
+
+def trained_scores(documents: DataFrame, labels: DataFrame) -> Callable[..., list[np.ndarray]]:
+    """A function that gives the content, metadata and combined probabilities of good quality of some documents."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("good"))
+    views, prior = co_train(documents, known)
 
-    rows = documents.join(F.broadcast(ids), "doc_id").select("doc_id", "good", *DOCUMENT_VIEW)
-    found = map_slices(rows, "doc_id long, good int, content binary, metadata binary", compute).toArrow().sort_by("doc_id")
-    views = [
-        np.array([np.frombuffer(v, dtype=np.float32) for v in found[name].to_pylist()]).reshape(len(found), size)
-        for name, size in (("content", CONTENT_SIZE), ("metadata", 2 * NAME_SIZE + 9))
-    ]
-    return views, np.array(found["good"].to_pylist(), dtype=float)
+    def scores(*columns: list[str | None]) -> list[np.ndarray]:
+        content, metadata = (view.logit(features) for view, features in zip(views, document_views(*columns)))
+        # independent evidence adds up; the prior counts once
+        return [1 / (1 + np.exp(-x)) for x in (content, metadata, content + metadata - prior)]
+
+    return scores
 
 
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -157,27 +210,10 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     columns aren't read. Without usable labels every document gets 0.5 and
     stays.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("good"))
-    by_hash = F.xxhash64("doc_id")
-    # as many of either class, so that the rarer one is seen
-    parts = [known.where(F.col("good") == c).orderBy(by_hash).limit(LABELLED_SAMPLE // 2) for c in (0, 1)]
-    others = documents.select("doc_id").where(F.col("doc_id").isNotNull()).join(known, "doc_id", "left_anti").distinct()
-    sample = parts[0].unionByName(parts[1]).unionByName(
-        others.orderBy(by_hash).limit(UNLABELLED_SAMPLE).select("doc_id", F.lit(-1).alias("good"))
-    )
-    views, good = sampled_views(documents, sample)
-    marked = good >= 0
-    trained = co_train([v[marked] for v in views], good[marked], [v[~marked] for v in views]) if len(set(good[marked])) == 2 else [
-        LinearView(np.zeros(v.shape[1] + 1)) for v in views
-    ]
-    prior = np.log(max(1, (good == 1).sum()) / max(1, (good == 0).sum())) if len(set(good[marked])) == 2 else 0.0
-
-    def compute(doc_ids, texts, langs, sources):
-        texts = [(text or "").encode("utf-8", "replace") for text in texts]
-        content = trained[0].logit(np.array([content_features(t) for t in texts]))
-        metadata = trained[1].logit(np.array([metadata_features(*row) for row in zip(texts, langs, sources)]))
-        both = content + metadata - prior  # independent evidence adds up; the prior counts once
-        chances = [1 / (1 + np.exp(-x)) for x in (content, metadata, both)]
+    scores = trained_scores(documents, labels)
+
+    def compute(doc_ids, *columns):
+        chances = scores(*columns)
         return dict(zip(("content", "metadata", "quality"), chances)) | {"doc_id": doc_ids, "kept": chances[2] >= MIN_QUALITY}
 
     schema = "doc_id long, content double, metadata double, quality double, kept boolean"
@@ -185,9 +221,17 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, that the classifier keeps; rows without doc_id stay."""
-    rejected = score_documents(documents, labels).where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return documents.join(rejected, documents["doc_id"] == rejected["rejected_id"], "left_anti")
+    """The rows of ``documents``, unchanged, that the classifier keeps; each row is judged by itself, with or without doc_id."""
+    scores = trained_scores(documents, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                quality = scores(*(part.column(name).to_pylist() for name in DOCUMENT_VIEW))[2]
+                yield part.filter(pa.array(quality >= MIN_QUALITY))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

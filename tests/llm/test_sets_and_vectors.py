@@ -68,6 +68,17 @@ def test_quality_of_odd_documents(spark):
     assert quality_views.keep_good_documents(docs, none).count() == 4
 
 
+def test_rows_are_kept_one_by_one(spark):
+    # invented rows: clean sentences and shouted adverts, most without a label, some without an id
+    rows = [(i if i % 5 else None, ("The river rises in the hills and runs to the sea. " if i % 2 else "BUY NOW!!! $$$ 777 ") * (3 + i % 7), "en", "web", i)
+            for i in range(1200)]
+    docs = spark.createDataFrame(rows + rows[:50], "doc_id long, text string, lang string, source string, kept long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 1200, 3)] + [(90_000 + i, 0) for i in range(5000)], "doc_id long, quality int")
+    found = quality_views.keep_good_documents(docs, labels)
+    assert found.columns == docs.columns
+    assert sorted(r.kept for r in found.collect()) == sorted(r[4] for r in rows + rows[:50] if r[4] % 2)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [rng.normal(0, 0.1, 16).tolist() for _ in range(300)]
