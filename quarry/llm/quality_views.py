@@ -29,6 +29,8 @@ ROUNDS = 3
 #: Pseudo-labels that a view hands over per class and round, if it is at least this sure.
 HANDED_OVER = 200
 SURE = 0.97
+#: Parts in which the surest documents of a class are looked for first.
+SHARES = 64
 #: Every fourth labelled document is held out for calibration.
 HELD_OUT = 4
 #: Documents whose combined probability of good quality is lower are rejected.
@@ -148,9 +150,13 @@ def surest_documents(documents: DataFrame, known: DataFrame, views: list[LinearV
         documents.where(F.col("doc_id").isNotNull()).select("doc_id", *DOCUMENT_VIEW), "doc_id long, teacher int, good int, certainty double", compute
     )
     # documents at the bound of certainty are taken by hash, so that they are a fair choice
-    order = Window.partitionBy("teacher", "good").orderBy(F.desc("certainty"), F.xxhash64("doc_id"))
-    ranked = scored.join(known, "doc_id", "left_anti").withColumn("place", F.row_number().over(order))
-    return ranked.where(F.col("place") <= HANDED_OVER).select("doc_id", "teacher", "good").collect()
+    by_hash = F.xxhash64("doc_id")
+    chosen = scored.join(known, "doc_id", "left_anti")
+    # first within each of SHARES parts, so that the last step sees a bounded number of rows
+    for part in ([F.pmod(by_hash, F.lit(SHARES))], []):
+        order = Window.partitionBy("teacher", "good", *part).orderBy(F.desc("certainty"), by_hash)
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HANDED_OVER)
+    return chosen.select("doc_id", "teacher", "good").collect()
 
 
 def co_train(documents: DataFrame, known: DataFrame) -> tuple[list[LinearView], float]:
