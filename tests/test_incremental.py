@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from quarry.operators import merge
 from quarry.operators.merge import append_members, current_rows, merge_latest
 from quarry.plans import dm
 from quarry.sources import staging
+from quarry.sources.blocks import write_blocks
 
 # Made-up versions of two row ids: (row_id, value, landed)
 EARLY = dt.datetime(2024, 1, 1, 8, 0, 0)
@@ -97,3 +99,21 @@ def test_clustered_fact_files_cover_narrow_order_ranges(spark, medium, workdir):
     assert len(ranges) > 1
     assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
     assert spark.read.parquet(path).count() == fact.count()
+
+
+def test_merges_shuffle_only_rows_with_delivered_keys(spark, workdir, monkeypatch):
+    plans = []
+
+    def record(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_blocks(rows, *where)
+
+    monkeypatch.setattr(merge, "write_blocks", record)
+    rows = spark.range(-40_000, 40_000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    later = rows.where("k % 1000 = 7").withColumn("v", F.lit(2)).union(spark.sql("SELECT CAST(NULL AS bigint), 3"))
+    for batch in (rows, later, later):
+        merge_latest(batch, f"{workdir}/t", "k", "v")
+    assert "Exchange hashpartitioning(key_block" in plans[0] and plans[0].count("Exchange hashpartitioning") == 1
+    assert "Union" in plans[1] and plans[1].count("Exchange hashpartitioning(key_block") == 1
+    found = {(r.v, r.n) for r in current_rows(spark, f"{workdir}/t").groupBy("v").agg(F.count("*").alias("n")).collect()}
+    assert found == {(1, 80_000 - later.count() + 1), (2, later.count() - 1), (3, 1)}
