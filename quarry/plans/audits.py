@@ -184,18 +184,19 @@ def discount_overflow_lines(lines: DataFrame) -> DataFrame:
 def order_line_row_id_repeats(lines: DataFrame) -> DataFrame:
     """Row ids delivered more than once: how often, in how many landings, and whether they changed.
 
-    The repeated ids are found from the id column alone; only their rows are
-    compared.
+    Lines are compared by a SHA-256 digest of their other columns, so only the
+    id, the landing time and the digest are shuffled, once.
     """
     content = F.struct(*[c for c in staging.ORDER_LINE_COLUMNS if c not in ("row_id", "loaded_at")])
-    repeated = find_duplicates(lines.select(F.col("row_id").alias("__id")), ["__id"])
+    digest = F.unhex(F.sha2(F.to_json(content, {"ignoreNullFields": "false"}), 256))
+    landings = (
+        lines.select("row_id", "loaded_at", digest.alias("digest")).repartition("row_id")
+        .groupBy("row_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    )
     return (
-        lines.join(repeated, F.col("row_id").eqNullSafe(F.col("__id")))
-        .groupBy("row_id", "n")
-        .agg(
-            F.count_distinct("loaded_at").alias("versions"),
-            (F.min(content) != F.max(content)).alias("changed"),
-        )
+        landings.groupBy("row_id")
+        .agg(F.sum("n").alias("n"), F.count("loaded_at").alias("versions"), (F.min("low") != F.max("high")).alias("changed"))
+        .where("n > 1")
     )
 
 
