@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 PARALLEL_JOBS = 8
+#: Whole order lines that one task sorts at most, about; they take some 500 bytes each.
+ROWS_PER_TASK = 500_000
 T_ = TypeVar("T_")
 
 
@@ -53,6 +55,11 @@ def default_buckets(spark: SparkSession) -> int:
         return max(1, spark.sparkContext.defaultParallelism)
 
 
+def buckets_for(df: DataFrame) -> int:
+    """Buckets for the rows of ``df``: the session's width, or more, so that one task's share stops growing."""
+    return max(default_buckets(df.sparkSession), -(-df.count() // ROWS_PER_TASK))
+
+
 def materialize(df: DataFrame, label: str, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.runtime import scratch_path
+from quarry.operators.merge import latest_per_key
+from quarry.runtime import buckets_for, scratch_path
 from quarry.sources import staging
 from quarry.sources.blocks import read_or_empty
 
 LANDING_MONTH = "landing_month"
 IDENTITY = ["row_id", "loaded_at"]
+#: Files at most that a batch adds to a month.
+FILES_PER_MONTH = 8
 
 
 def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,17 +45,23 @@ def landing_month(loaded_at: str) -> Column:
 
 
 def land_batch(batch: DataFrame, sink: str) -> None:
-    """Append the batch's rows that are not yet in ``sink``; copies collapse to one."""
+    """Append the batch's rows that are not yet in ``sink``; copies collapse to one.
+
+    Of the landed rows only the identities are read. They meet the batch in the
+    one shuffle that also lays out the new files.
+    """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(IDENTITY).withColumn(LANDING_MONTH, landing_month("loaded_at")).persist()
-    try:
-        # few values; as literals they prune the landed folders before the scan
-        months = [row[0] for row in fresh.select(LANDING_MONTH).distinct().collect()]
-        landed = read_or_empty(spark, sink, _landed_schema()).where(F.col(LANDING_MONTH).isin(months))
-        new = fresh.join(landed.select(LANDING_MONTH, *IDENTITY), [LANDING_MONTH, *IDENTITY], "left_anti")
-        new.repartition(LANDING_MONTH).write.mode("append").partitionBy(LANDING_MONTH).parquet(sink)
-    finally:
-        fresh.unpersist()
+    rows = batch.withColumn(LANDING_MONTH, landing_month("loaded_at"))
+    # few values; as literals they prune the landed folders before the scan
+    months = [row[0] for row in rows.select(LANDING_MONTH).distinct().collect()]
+    landed = read_or_empty(spark, sink, _landed_schema()).where(F.col(LANDING_MONTH).isin(months))
+    known = landed.select(LANDING_MONTH, *IDENTITY, F.lit(True).alias("__landed"))
+    both = rows.withColumn("__landed", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    placed = both.withColumn("__file", F.pmod(F.xxhash64(*IDENTITY), F.lit(FILES_PER_MONTH))).repartition(
+        buckets_for(batch), LANDING_MONTH, "__file"
+    )
+    new = latest_per_key(placed, [LANDING_MONTH, "__file", *IDENTITY], "__landed").where("NOT __landed")
+    new.drop("__landed", "__file").write.mode("append").partitionBy(LANDING_MONTH).parquet(sink)
 
 
 def land_order_lines(

@@ -24,3 +24,19 @@ def test_changed_lines_differ_also_where_only_a_missing_value_moves(spark):
     city, state = empty.withColumn("city", F.lit("x")), empty.withColumn("state", F.lit("x"))
     assert audits.order_line_row_id_repeats(city.union(state)).first().changed
     assert not audits.order_line_row_id_repeats(city.union(city)).first().changed
+
+
+def test_landing_shuffles_a_batch_once(spark, small, workdir, monkeypatch):
+    seen = []
+    chosen = landing.latest_per_key
+
+    def record(*args):
+        seen.append(plan(chosen(*args)))
+        return chosen(*args)
+
+    monkeypatch.setattr(landing, "latest_per_key", record)
+    lines = staging.order_lines(spark, small)
+    for _ in range(2):
+        landing.land_batch(lines, f"{workdir}/landed")
+    assert [p.count("Exchange") for p in seen] == [1, 1]
+    assert landing.landed_lines(spark, f"{workdir}/landed").count() == lines.select(*landing.IDENTITY).distinct().count()
