@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quarry.plans import audits
+from quarry import runtime
+from quarry.plans import audits, current_lines
 from quarry.sources import staging
 from quarry.streaming import landing
 
@@ -40,3 +41,9 @@ def test_landing_shuffles_a_batch_once(spark, small, workdir, monkeypatch):
         landing.land_batch(lines, f"{workdir}/landed")
     assert [p.count("Exchange") for p in seen] == [1, 1]
     assert landing.landed_lines(spark, f"{workdir}/landed").count() == lines.select(*landing.IDENTITY).distinct().count()
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark, small, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    lines = staging.order_lines(spark, small)
+    assert current_lines.latest_lines(lines).rdd.getNumPartitions() == -(-lines.count() // 100)
