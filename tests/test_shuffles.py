@@ -43,6 +43,11 @@ def test_landing_shuffles_a_batch_once(spark, small, workdir, monkeypatch):
     assert landing.landed_lines(spark, f"{workdir}/landed").count() == lines.select(*landing.IDENTITY).distinct().count()
 
 
+def test_conforming_does_not_shuffle_the_lines(spark, small):
+    current = runtime.materialize(current_lines.latest_lines(staging.order_lines(spark, small)), "lines")
+    assert "Exchange hashpartitioning" not in plan(current_lines.conform_lines(current))
+
+
 def test_more_rows_make_more_tasks_not_larger_ones(spark, small, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
     lines = staging.order_lines(spark, small)
