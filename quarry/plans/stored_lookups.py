@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.modeling import lookup
 from quarry.plans import dm
 from quarry.plans.current_lines import latest_lines
-from quarry.runtime import default_buckets, materialize, scratch_path
+from quarry.runtime import buckets_for, materialize, scratch_path
 from quarry.sources import staging
 from quarry.sources.tables import write_bucketed, write_searchable
 
@@ -42,7 +42,7 @@ def dm_fact_colocated(spark: SparkSession, folder: str) -> DataFrame:
     """Store lines and orders by order code, and build the dimension-layer fact from them without moving the lines."""
     lines = staging.order_lines(spark, folder)
     dm.require_loads(lines, ["orders", "product"])
-    stored, orders = store_by_order(lines, scratch_path(spark, "by-order"), default_buckets(spark))
+    stored, orders = store_by_order(lines, scratch_path(spark, "by-order"), buckets_for(lines))
     return colocated_fact(stored, orders, materialize(dm.product(lines), "fact-products"))
 
 
