@@ -9,6 +9,7 @@ replaces what it had stored.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,7 +27,10 @@ REPORTS = "conflicts"
 REPORT = T.StructType(
     [T.StructField("order_cd", T.StringType()), T.StructField("n", T.LongType()), T.StructField("conflict_at", T.TimestampType())]
 )
-STATE = "pairs array<string>, landed array<bigint>"
+#: Orders are remembered in so many groups; one state for each order would cost more time than its lines.
+GROUPS = 1 << 15
+#: Each pair of each order of a group, when it first landed, and until when (in milliseconds) its order is kept.
+STATE = "orders array<string>, pairs array<string>, landed array<bigint>, until array<bigint>"
 
 
 def follow_orders(lines: DataFrame, keep_days: int | None = None) -> DataFrame:
@@ -37,29 +41,44 @@ def follow_orders(lines: DataFrame, keep_days: int | None = None) -> DataFrame:
     and lines that late are passed over.
     """
 
+    def report(known: dict[str, int]) -> tuple[int, int] | None:
+        times = sorted(known.values())
+        return (len(times), times[1]) if len(times) > 1 else None
+
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = dict(zip(*state.get)) if state.exists else {}
-        before = sorted(known.values())
-        for frame in frames:
-            for pair, landed in zip(frame["pair"], frame["landed"]):
+        orders, until, before = defaultdict(dict), {}, {}
+        if state.exists:
+            for order, pair, landed, end in zip(*state.get):
+                orders[order][pair] = landed
+                until[order] = end
+        for frame in [] if state.hasTimedOut else frames:
+            for order, pair, landed in zip(frame["order_id"], frame["pair"], frame["landed"]):
+                known = orders[order]
+                if order not in before:
+                    before[order] = report(known)
                 known[pair] = min(landed, known.get(pair, landed))
-        state.update((list(known), list(known.values())))
         if keep_days:
-            latest = max(max(known.values()) // 1000, state.getCurrentWatermarkMs())
-            state.setTimeoutTimestamp(latest + keep_days * 86_400_000)
-        times = sorted(known.values())
-        if len(times) > 1 and (len(times), times[1]) != (len(before), before[1] if len(before) > 1 else None):
-            yield pd.DataFrame({"order_cd": [key[0]], "n": [len(times)], "landed": [times[1]]})
+            now = state.getCurrentWatermarkMs()
+            for order in before:
+                until[order] = max(max(orders[order].values()) // 1000, now) + keep_days * 86_400_000
+        kept = [(o, p, t, until.get(o, 0)) for o, known in orders.items() if not keep_days or until[o] > now for p, t in known.items()]
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            if keep_days:
+                state.setTimeoutTimestamp(min(end for *_, end in kept))
+        else:
+            state.remove()
+        found = [(order, *report(orders[order])) for order in before if report(orders[order]) not in (None, before[order])]
+        if found:
+            yield pd.DataFrame(found, columns=["order_cd", "n", "landed"])
 
     if keep_days:
         lines = lines.withWatermark("loaded_at", f"{keep_days} days")
     pair = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("order_date", "ship_date")])
     timeout = GroupStateTimeout.EventTimeTimeout if keep_days else GroupStateTimeout.NoTimeout
     columns = ["order_id", pair.alias("pair"), F.unix_micros("loaded_at").alias("landed"), *(["loaded_at"] if keep_days else [])]
-    return lines.select(*columns).groupBy("order_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)).alias("group")
+    return lines.select(group, *columns).groupBy("group").applyInPandasWithState(
         follow, "order_cd string, n bigint, landed bigint", STATE, "update", timeout
     )
 

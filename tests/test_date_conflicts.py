@@ -67,3 +67,9 @@ def test_stream_matches_sql(spark, request, workdir, which):
     for _ in range(2):
         date_conflicts.report_date_conflicts(spark, f"{workdir}/source", workdir, f"{workdir}/checkpoint", max_files_per_trigger=1)
     assert_same_rows(date_conflicts.date_conflicts(spark, workdir).collect(), duck(folder, duckdb_sql("stream_order_date_conflicts")))
+
+
+def test_many_orders_share_few_states(spark, small, workdir):
+    date_conflicts.report_date_conflicts(spark, staging.table_glob(small, "order_lines"), workdir, f"{workdir}/checkpoint")
+    state = spark.read.format("statestore").load(f"{workdir}/checkpoint")
+    assert 0 < state.count() < staging.order_lines(spark, small).select("order_id").distinct().count()
