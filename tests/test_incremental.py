@@ -10,7 +10,7 @@ from quarry.operators import merge
 from quarry.operators.merge import append_members, current_rows, merge_latest
 from quarry.plans import dm
 from quarry.sources import staging
-from quarry.sources.blocks import write_blocks
+from quarry.sources.blocks import publish_blocks, read_blocks, write_blocks
 
 # Made-up versions of two row ids: (row_id, value, landed)
 EARLY = dt.datetime(2024, 1, 1, 8, 0, 0)
@@ -117,3 +117,14 @@ def test_merges_shuffle_only_rows_with_delivered_keys(spark, workdir, monkeypatc
     assert "Union" in plans[1] and plans[1].count("Exchange hashpartitioning(key_block") == 1
     found = {(r.v, r.n) for r in current_rows(spark, f"{workdir}/t").groupBy("v").agg(F.count("*").alias("n")).collect()}
     assert found == {(1, 80_000 - later.count() + 1), (2, later.count() - 1), (3, 1)}
+
+
+def test_blocks_are_written_as_they_come_and_found_by_statistics(spark, workdir):
+    rows = spark.range(0, 90, 1, 1).withColumn("key_block", F.col("id") % 3)
+    write_blocks(rows, workdir, "rows", "made")
+    assert spark.read.parquet(f"{workdir}/rows").select("_metadata.file_path").distinct().count() == 1
+    publish_blocks(spark, workdir, "made", {"rows": [0, 1]})
+    found = read_blocks(spark, workdir, "rows", spark.range(1).schema, [1, 2])
+    assert sorted(r.id for r in found.collect()) == list(range(1, 90, 3))
+    pushed = found._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1].split("]")[0]
+    assert "key_block" in pushed
