@@ -93,7 +93,10 @@ def buckets(signed: np.ndarray) -> list[int]:
 
 
 def sets_of(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, digest (equal for equal sets; null without words), buckets, signature and members of each row."""
+    """doc_id, n_shingles, digest (equal for equal sets; null without words), buckets, signature and text of each row.
+
+    A text takes less room than its set, so the few sets that are compared are made again from it.
+    """
 
     def compute(doc_ids, texts):
         sets = [shingle_set(text or "") for text in texts]
@@ -105,10 +108,10 @@ def sets_of(documents: DataFrame) -> DataFrame:
             "buckets": [[] if s is None else buckets(s) for s in signed],
             # one byte of each bin is enough to compare two signatures
             "signature": [None if s is None else s.astype(np.uint8).tobytes() for s in signed],
-            "members": [s.tobytes() for s in sets],
+            "text": texts,
         }
 
-    schema = "doc_id long, n_shingles long, digest binary, buckets array<long>, signature binary, members binary"
+    schema = "doc_id long, n_shingles long, digest binary, buckets array<long>, signature binary, text string"
     return map_slices(documents.select("doc_id", "text"), schema, compute)
 
 
@@ -150,14 +153,14 @@ def linked_sets(ones: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 
 
 def read_sets(rows: pd.DataFrame) -> list[np.ndarray]:
-    return [np.frombuffer(m, dtype=np.uint64) for m in rows["members"]]
+    return [shingle_set(text) for text in rows["text"]]
 
 
-def confirmed_links(classes: DataFrame, members: DataFrame) -> DataFrame:
+def confirmed_links(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """(key, hub) rows that connect the sets of each candidate class exactly as links do.
 
-    ``classes`` holds key and label (the lowest key of the class), ``members``
-    the full set of each key. Classes are dealt into parts. The set that names
+    ``classes`` holds key and label (the lowest key of the class), ``texts``
+    the whole text of each key. Classes are dealt into parts. The set that names
     the class visits every part; then those that it isn't linked to do.
     """
     parts = classes.groupBy("label").agg(F.ceil(F.count("*") / PART_SETS).alias("parts"))
@@ -174,7 +177,7 @@ def confirmed_links(classes: DataFrame, members: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": others["key"], "label": others["label"], "linked": linked})
 
     compared = materialize(
-        named.unionByName(own).join(members, "key").groupBy("label", "part")
+        named.unionByName(own).join(texts, "key").groupBy("label", "part")
         .applyInPandas(compare_with_first, "key long, label long, linked boolean"),
         "first-links",
     )
@@ -203,7 +206,7 @@ def confirmed_links(classes: DataFrame, members: DataFrame) -> DataFrame:
         square[from_, to] = square[to, from_] = True
         return pd.DataFrame({"key": keys, "hub": keys[roots(square)]})
 
-    further = guests.withColumn("linked", F.lit(False)).unionByName(hosts).join(members, "key").groupBy("label", "part", "visit").applyInPandas(
+    further = guests.withColumn("linked", F.lit(False)).unionByName(hosts).join(texts, "key").groupBy("label", "part", "visit").applyInPandas(
         compare_guests, "key long, hub long"
     )
     near = compared.where("linked").select("key", F.col("label").alias("hub"))
@@ -227,8 +230,8 @@ def find_near_copies(documents: DataFrame) -> DataFrame:
     )
     firsts = stored.join(groups.select("key"), F.col("row_no") == F.col("key"))
     classes = connected(candidate_stars(firsts.select("key", "buckets", "signature")), "candidate-classes")
-    members = classes.select("key").join(stored.select(F.col("row_no").alias("key"), "members"), "key")
-    components = connected(materialize(confirmed_links(classes, members), "confirmed-links"), "components")
+    texts = classes.select("key").join(stored.select(F.col("row_no").alias("key"), "text"), "key")
+    components = connected(materialize(confirmed_links(classes, texts), "confirmed-links"), "components")
     named = groups.join(components, "key", "left").withColumn("label", F.coalesce("label", "key"))
     lowest = named.groupBy("label").agg(F.min("lowest_id").alias("component_id"))
     placed = stored.select("doc_id", "n_shingles", "digest").join(named.join(lowest, "label").select("digest", "component_id"), "digest", "left")

@@ -80,3 +80,10 @@ def test_stored_documents(spark, medium):
     rows = [tuple(r) for r in spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").collect()]
     found = near_copies.document_near_copies(spark, medium).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows)
+
+
+def test_a_stored_row_takes_no_more_room_than_its_text(spark):
+    text = " ".join(f"{i:x}" for i in range(3000))  # made up: every sequence differs
+    row = near_copies.sets_of(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_shingles == 2997
+    assert sum(len(v) for v in row if isinstance(v, (str, bytes, bytearray))) < len(text) + 200 < 8 * row.n_shingles
