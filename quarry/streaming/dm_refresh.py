@@ -22,7 +22,7 @@ from quarry.functions.text import too_long
 from quarry.operators.checks import ConstraintViolation
 from quarry.operators.merge import append_members
 from quarry.plans import audits, dm
-from quarry.runtime import in_parallel, materialize, scratch_path
+from quarry.runtime import in_parallel, materialize, materialize_at, remove_folder, scratch_path
 from quarry.sources.blocks import read_or_empty
 from quarry.sources.staging import table_glob
 from quarry.streaming.landing import order_line_stream
@@ -75,11 +75,13 @@ def apply_batch(lines: DataFrame, root: str) -> None:
 
     Tables that do not depend on each other are appended as concurrent jobs:
     first the dimensions, products and order rows, then the links and the fact.
+    The batch is stored for the time of the run, so each of them reads only its columns.
     """
     spark = lines.sparkSession
-    _check(lines)
-    lines = dm.stored_lines(lines).persist()
+    batch = scratch_path(spark, "dm-batch")
     try:
+        lines = materialize_at(dm.stored_lines(lines).drop("row_id", "loaded_at"), f"{batch}/lines")
+        _check(lines)
         first = {}
         for table, (source, stored, _) in dm.SINGLE.items():
             values = lines.select(F.col(source).alias(stored))
@@ -102,19 +104,18 @@ def apply_batch(lines: DataFrame, root: str) -> None:
         pairs = dm.category_subcategory_link(lines, stored["product_category"], stored["product_subcategory"]).drop("id")
         second[link] = lambda: append_members(pairs, f"{root}/{link}", dm.SPECS[link].schema, "id")
         siblings = order_siblings(lines, stored["orders"]).persist()
-        grain = dm.order_grain(lines, stored["orders"]).persist()
+        grain = materialize_at(dm.order_grain(lines, stored["orders"]), f"{batch}/grain")
         members = {name: dm.link_members(grain, stored[dim], name) for name, (dim, _) in dm.ORDER_LINKS.items()}
         members["link_orders_products"] = dm.fact_members(lines, stored["orders"], stored["product"])
         for name, rows in members.items():
             every = with_copies(rows, model_table(spark, root, name), siblings)
-            second[name] = (lambda n=name, r=every: append_members(r, f"{root}/{n}", dm.SPECS[n].schema, "id"))
+            second[name] = (lambda n=name, r=every: append_members(r, f"{root}/{n}", dm.SPECS[n].schema, "id", in_place=True))
         try:
             in_parallel(second)
         finally:
-            grain.unpersist()
             siblings.unpersist()
     finally:
-        lines.unpersist()
+        remove_folder(spark, batch)
 
 
 def refresh_dm_model(

@@ -8,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import assign_keys, assign_ordered_keys
+from quarry.operators.keys import assign_clustered_keys, assign_keys, assign_ordered_keys
+from quarry.runtime import materialize
 
 
 def keyed_rows(df, key="k"):
@@ -47,6 +48,21 @@ def test_ordered_keys_rise_with_a_hot_value(spark):
     assert dates[-1] is None and dates[:-1] == sorted(dates[:-1])
 
 
+def test_clustered_keys_number_and_lay_out_rows_in_one_shuffle(spark):
+    ids = F.when(F.col("id") % 1000 > 0, F.col("id") % 50_000 + 1).alias("o")
+    rows = materialize(spark.range(150_000).select(ids, (F.col("id") % 3).cast("string").alias("s")), "clustered-keys-test")
+    for distinct in (True, False):
+        keyed = assign_clustered_keys(rows, "k", "o", 50_000, distinct=distinct)
+        keyed.collect()
+        plan = keyed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("FileScan parquet") == 1 and "rangepartitioning" not in plan
+        found = materialize(keyed, "clustered-keys-test").orderBy("k").collect()
+        expected = rows.distinct() if distinct else rows
+        assert [r.k for r in found] == list(range(1, expected.count() + 1))
+        assert [r.o or 0 for r in found] == sorted(r.o or 0 for r in found)
+        assert sorted(((r.o or 0, r.s) for r in found)) == sorted((r.o or 0, r.s) for r in expected.collect())
+
+
 values = st.lists(
     st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.one_of(st.none(), st.sampled_from(["", "a", "A", "a "]))),
     max_size=40,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quarry import runtime
+from quarry.operators.merge import append_members
 from quarry.plans import audits, current_lines
 from quarry.sources import staging
 from quarry.streaming import landing
@@ -52,3 +53,13 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark, small, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
     lines = staging.order_lines(spark, small)
     assert current_lines.latest_lines(lines).rdd.getNumPartitions() == -(-lines.count() // 100)
+
+
+def test_rows_appended_in_place_continue_the_keys(spark, workdir):
+    rows = spark.range(1000).select((F.col("id") % 400).alias("v")).repartition(7)
+    schema = spark.createDataFrame([], "id long, v long").schema
+    assert append_members(rows.where("v < 100"), f"{workdir}/t", schema, "id", in_place=True) == 100
+    assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 300
+    assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 0
+    stored = spark.read.schema(schema).parquet(f"{workdir}/t").orderBy("id").collect()
+    assert [r.id for r in stored] == list(range(1, 401)) and max(r.v for r in stored[:100]) == 99
