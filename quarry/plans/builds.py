@@ -9,8 +9,8 @@ comes out of one scan and one shuffle, and the distinct order attributes
 ("order grain") are joined to the order table once for all order links and
 properties. When every table is staged, all declared constraints are
 checked; only if none is violated are the tables published to
-``<root>/<run id>/<table>``. Large tables are staged already laid out by
-``order_id`` and published by renaming their folder, small ones by writing
+``<root>/<run id>/<table>``. Large tables are numbered, laid out by
+``order_id`` and staged in one shuffle each, and published by renaming their folder, small ones by writing
 them. A failed check writes nothing under ``root``; every rebuild goes to a
 new run folder, so a rerun after a stop starts clean.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.checks import ConstraintViolation, enforce, model_report
+from quarry.operators.keys import assign_clustered_keys
 from quarry.plans import dds, dm
 from quarry.runtime import in_parallel, materialize, materialize_at, move_folder, remove_folder, scratch_path
 from quarry.sources import staging
@@ -114,6 +115,7 @@ def stage_dm(lines: DataFrame) -> Stage:
     for table in dm.SINGLE:
         stage.view(table, dm.dimension_from(first["dictionaries"], table))
     product, orders = first["product"], first["orders"]
+    known_orders = orders.count()
     link = "link_product_category_product_subcategory"
     second = in_parallel(
         {
@@ -121,18 +123,21 @@ def stage_dm(lines: DataFrame) -> Stage:
                 link, dm.category_subcategory_link(lines, stage.tables["product_category"], stage.tables["product_subcategory"])
             ),
             "grain": lambda: materialize(dm.order_grain(lines, orders), "dm-order-grain"),
-            "fact": lambda: stage.put("link_orders_products", dm.fact(lines, orders, product), ("order_id",)),
+            "fact": lambda: stage.put(
+                "link_orders_products",
+                assign_clustered_keys(dm.fact_members(lines, orders, product), "id", "order_id", known_orders, distinct=True),
+            ),
             "audit_product": lambda: stage.put("audit_product_duplicates", dm.audit_product_duplicates(product)),
             "audit_order": lambda: stage.put("audit_order_duplicates", dm.audit_order_duplicates(orders)),
         }
     )
     grain = second["grain"]
-    in_parallel(
-        {
-            name: (lambda name=name, dim=dim: stage.put(name, dm.link_from_grain(grain, stage.tables[dim], name), ("order_id",)))
-            for name, (dim, _) in dm.ORDER_LINKS.items()
-        }
-    )
+
+    def put_link(name: str, dim: str) -> DataFrame:
+        pairs = dm.link_members(grain, stage.tables[dim], name)
+        return stage.put(name, assign_clustered_keys(pairs, "id", "order_id", known_orders, distinct=True))
+
+    in_parallel({name: (lambda name=name, dim=dim: put_link(name, dim)) for name, (dim, _) in dm.ORDER_LINKS.items()})
     return stage
 
 

@@ -147,9 +147,10 @@ def customers(lines: DataFrame) -> DataFrame:
 
 def product_members(lines: DataFrame) -> DataFrame:
     """Each product code with its greatest name spelling, as stored."""
-    names = pick_survivor(
-        stored_lines(lines).select(F.col("product_id").alias("product_cd"), "product_name"), ["product_cd"], "product_name"
-    )
+    # Spark sorts rows to find the greatest text of each code, so it gets each
+    # spelling once; without the repartitioning it would leave out the distinct
+    spellings = stored_lines(lines).select(F.col("product_id").alias("product_cd"), "product_name").distinct()
+    names = pick_survivor(spellings.repartition("product_cd"), ["product_cd"], "product_name")
     return names.select("product_cd", fit_varchar("product_name", NAME_LIMIT).alias("product_name"))
 
 
@@ -241,19 +242,14 @@ def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
 
 
 def link_members(grain: DataFrame, dim: DataFrame, table: str) -> DataFrame:
-    """(order row id, dimension id) pairs of an order link from :func:`order_grain`, without keys."""
+    """(order row id, dimension id) pairs of an order link from :func:`order_grain`, without keys; pairs may repeat."""
     dim_table, link_column = ORDER_LINKS[table]
     source, stored, _ = SINGLE[dim_table]
-    pairs = grain.select("__order_key", source).where(F.col(source).isNotNull()).distinct()
+    pairs = grain.select("__order_key", source).where(F.col(source).isNotNull())
     pairs = lookup(pairs, dim, {source: stored}, {"id": link_column})
     return pairs.select(F.col("__order_key").alias("order_id"), link_column)
 
 
-def link_from_grain(grain: DataFrame, dim: DataFrame, table: str) -> DataFrame:
-    """An order link from :func:`order_grain`: distinct (order row id, dimension id) pairs."""
-    return assign_keys(link_members(grain, dim, table), "id", distinct=True)
-
-
 def audit_product_duplicates(product_: DataFrame) -> DataFrame:
     return find_duplicates(product_.select("product_cd"), ["product_cd"])
 

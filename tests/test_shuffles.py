@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry import runtime
 from quarry.operators.merge import append_members
-from quarry.plans import audits, current_lines
+from quarry.plans import audits, current_lines, dm
 from quarry.sources import staging
 from quarry.streaming import landing
 
@@ -63,3 +63,8 @@ def test_rows_appended_in_place_continue_the_keys(spark, workdir):
     assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 0
     stored = spark.read.schema(schema).parquet(f"{workdir}/t").orderBy("id").collect()
     assert [r.id for r in stored] == list(range(1, 401)) and max(r.v for r in stored[:100]) == 99
+
+
+def test_spellings_are_reduced_before_they_are_sorted(spark, small):
+    found = plan(dm.product_members(staging.order_lines(spark, small)))
+    assert found.rindex("HashAggregate") > found.rindex("SortAggregate")
