@@ -235,8 +235,9 @@ def broken_keys(
     ids = reduce(DataFrame.unionByName, [
         tables[t].select(F.lit(f"{t}.{c}").alias("name"), F.col(c).cast("long").alias("id")) for t, c in columns
     ])
+    # Spark sorts the ids by these two, which is quick by range first, as most are stored in order
     bitmaps = materialize(
-        ids.groupBy("name", F.bitmap_bucket_number("id").alias("range"))
+        ids.groupBy(F.bitmap_bucket_number("id").alias("range"), "name")
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"), F.count(F.lit(1)).alias("n")),
         "key-bitmaps",
     )

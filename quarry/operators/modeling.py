@@ -100,7 +100,7 @@ def property_rows(
     value_column: str,
     value_columns: Mapping[str, str],
 ) -> DataFrame:
-    """Distinct (entity, property, typed value) rows; the unused value columns are typed nulls.
+    """(entity, property, typed value) rows, one for each row of ``df``; the unused value columns are typed nulls.
 
     ``value_columns`` maps every value column of the property table to its
     type; ``value`` goes into ``value_column`` and nulls are kept as values.
@@ -108,7 +108,7 @@ def property_rows(
     cols = [F.col(entity).alias("order_id"), F.lit(property_id).cast("long").alias("property_id")]
     for name, type_ in value_columns.items():
         cols.append((value if name == value_column else F.lit(None)).cast(type_).alias(name))
-    return df.select(*cols).distinct()
+    return df.select(*cols)
 
 
 def seed_values(spark, names: Sequence[str], key: str, column: str) -> DataFrame:

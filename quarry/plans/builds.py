@@ -50,10 +50,10 @@ class Stage:
         self.tables: dict[str, DataFrame] = {}
         self.paths: dict[str, str] = {}
 
-    def put(self, name: str, df: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    def put(self, name: str, df: DataFrame) -> DataFrame:
         """Stage ``df`` as table ``name``."""
         path = scratch_path(df.sparkSession, f"{self.label}-{name}")
-        stored = materialize_at(df, path, cluster_by)
+        stored = materialize_at(df, path)
         self.tables[name] = stored
         self.paths[name] = path
         return stored
@@ -168,6 +168,7 @@ def stage_dds(spark: SparkSession, lines: DataFrame, people: DataFrame) -> Stage
         stage.view(table, dds.dictionary_from(first["dictionaries"], table))
     stage.view("dict_property", dds.dict_property(spark))
     orders, customers = first["orders"], first["customers"]
+    known_orders = orders.count()
     second = in_parallel(
         {
             "sub": lambda: stage.put(
@@ -182,18 +183,16 @@ def stage_dds(spark: SparkSession, lines: DataFrame, people: DataFrame) -> Stage
     )
     grain = second["grain"]
     products = stage.put("products", dds.products(lines, second["sub"]))
-    links = dds.links_from_grain(grain, stage.tables["dict_ship_modes"], customers)
-    in_parallel(
-        {
-            "order_properties": lambda: stage.put(
-                "order_properties", dds.properties_from_grain(grain, people, second["employee"]), ("order_id",)
-            ),
-            "link_order_product": lambda: stage.put(
-                "link_order_product", dds.link_order_product(lines, orders, products), ("order_id",)
-            ),
-            **{name: (lambda name=name, df=df: stage.put(name, df, ("order_id",))) for name, df in links.items()},
-        }
-    )
+    members = dds.link_members(grain, stage.tables["dict_ship_modes"], customers)
+    members["order_properties"] = dds.property_members(grain, people, second["employee"])
+    members["link_order_product"] = dds.fact_members(lines, orders, products)
+
+    def put_rows(name: str, rows: DataFrame) -> DataFrame:
+        # the fact keeps every staging line, repeats included
+        distinct = name != "link_order_product"
+        return stage.put(name, assign_clustered_keys(rows, "link_id", "order_id", known_orders, distinct=distinct))
+
+    in_parallel({name: (lambda name=name, rows=rows: put_rows(name, rows)) for name, rows in members.items()})
     return stage
 
 

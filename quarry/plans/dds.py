@@ -258,14 +258,14 @@ def property_load(
         pairs = lookup(pairs, employee_, {"__person": "employee_name"}, {"employee_id": "__value"}, "left")
         return property_rows(
             _order_key(pairs, orders_), "__order_key", PROPERTY_ID["order_employee"], F.col("__value"), "value_int", VALUE_COLUMNS
-        )
+        ).distinct()
     source, property_name, value_column = {
         "prop_postal_code": ("postal_code", "order_postal_code", "value_text"),
         "prop_order_date": ("order_date", "order_date", "value_date"),
         "prop_ship_date": ("ship_date", "order_ship_date", "value_date"),
     }[load]
     pairs = _order_key(lines.select("order_id", source).distinct(), orders_)
-    return property_rows(pairs, "__order_key", PROPERTY_ID[property_name], F.col(source), value_column, VALUE_COLUMNS)
+    return property_rows(pairs, "__order_key", PROPERTY_ID[property_name], F.col(source), value_column, VALUE_COLUMNS).distinct()
 
 
 def order_properties(parts: list[DataFrame]) -> DataFrame:
@@ -278,7 +278,7 @@ def return_flag_rows(returns: DataFrame, orders_: DataFrame) -> DataFrame:
     pairs = _order_key(returns.select("order_id", "returned").distinct(), orders_)
     return property_rows(
         pairs, "__order_key", PROPERTY_ID["order_return_flag"], F.col("returned"), "value_text", VALUE_COLUMNS
-    )
+    ).distinct()
 
 
 def return_flags(returns: DataFrame, orders_: DataFrame) -> DataFrame:
@@ -345,7 +345,7 @@ def order_grain(lines: DataFrame, orders_: DataFrame) -> DataFrame:
 
 
 def property_members(grain: DataFrame, people: DataFrame, employee_: DataFrame) -> DataFrame:
-    """The four property loads from :func:`order_grain` together, without keys."""
+    """The four property loads from :func:`order_grain` together, without keys; rows may repeat."""
     simple = [
         ("postal_code", "order_postal_code", "value_text"),
         ("order_date", "order_date", "value_date"),
@@ -355,7 +355,7 @@ def property_members(grain: DataFrame, people: DataFrame, employee_: DataFrame)
         property_rows(grain, "__order_key", PROPERTY_ID[name], F.col(source), value_column, VALUE_COLUMNS)
         for source, name, value_column in simple
     ]
-    regions = grain.select("__order_key", "region").distinct()
+    regions = grain.select("__order_key", "region")
     regions = lookup(regions, people, {"region": "region"}, {"person": "__person"}, "left")
     regions = lookup(regions, employee_, {"__person": "employee_name"}, {"employee_id": "__value"}, "left")
     parts.append(
@@ -365,25 +365,19 @@ def property_members(grain: DataFrame, people: DataFrame, employee_: DataFrame)
 
 
 def properties_from_grain(grain: DataFrame, people: DataFrame, employee_: DataFrame) -> DataFrame:
-    """:func:`property_members` with keys 1..n."""
-    return assign_keys(property_members(grain, people, employee_), "link_id")
+    """Distinct :func:`property_members` with keys 1..n."""
+    return assign_keys(property_members(grain, people, employee_), "link_id", distinct=True)
 
 
-def links_from_grain(grain: DataFrame, ship_modes: DataFrame, customers_: DataFrame) -> dict[str, DataFrame]:
-    """The order-ship mode and order-customer links from :func:`order_grain`."""
-    modes = grain.select("__order_key", "ship_mode").distinct()
+def link_members(grain: DataFrame, ship_modes: DataFrame, customers_: DataFrame) -> dict[str, DataFrame]:
+    """The order-ship mode and order-customer links from :func:`order_grain`, without keys; pairs may repeat."""
+    modes = grain.select("__order_key", "ship_mode")
     modes = lookup(modes, ship_modes, {"ship_mode": "ship_mode_name"}, {"ship_mode_id": "ship_mode_id"}, "left")
-    buyers = grain.select("__order_key", "customer_id").distinct()
+    buyers = grain.select("__order_key", "customer_id")
     buyers = lookup(buyers, customers_, {"customer_id": "customer_src_id"}, {"customer_id": "__customer_key"}, "left")
     return {
-        "link_order_ship_mode": build_link(
-            modes.select(F.col("__order_key").alias("order_id"), "ship_mode_id"), "link_id", ["order_id", "ship_mode_id"]
-        ),
-        "link_order_customer": build_link(
-            buyers.select(F.col("__order_key").alias("order_id"), F.col("__customer_key").alias("customer_id")),
-            "link_id",
-            ["order_id", "customer_id"],
-        ),
+        "link_order_ship_mode": modes.select(F.col("__order_key").alias("order_id"), "ship_mode_id"),
+        "link_order_customer": buyers.select(F.col("__order_key").alias("order_id"), F.col("__customer_key").alias("customer_id")),
     }
 
 

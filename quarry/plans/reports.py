@@ -158,7 +158,7 @@ def _dds(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]
             built[table] = dds.fact_members(lines, need("orders"), need("products"))
         elif table == "order_properties":
             grain = dds.order_grain(lines, need("orders"))
-            built[table] = dds.property_members(grain, people, need("employee"))
+            built[table] = dds.property_members(grain, people, need("employee")).distinct()
         else:
             need(table)
     dds.require_loads(lines, built)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry import runtime
 from quarry.operators.merge import append_members
-from quarry.plans import audits, current_lines, dm
+from quarry.plans import audits, current_lines, dds, dm
 from quarry.sources import staging
 from quarry.streaming import landing
 
@@ -68,3 +68,13 @@ def test_rows_appended_in_place_continue_the_keys(spark, workdir):
 def test_spellings_are_reduced_before_they_are_sorted(spark, small):
     found = plan(dm.product_members(staging.order_lines(spark, small)))
     assert found.rindex("HashAggregate") > found.rindex("SortAggregate")
+
+
+def test_link_and_property_rows_are_not_shuffled_before_they_are_numbered(spark, small):
+    lines, people = staging.order_lines(spark, small), staging.region_managers(spark, small)
+    orders, places = runtime.materialize(dm.orders(lines), "orders"), runtime.materialize(dm.dimension(lines, "city"), "city")
+    grain = runtime.materialize(dm.order_grain(lines, orders), "grain")
+    assert "Aggregate" not in plan(dm.link_members(grain, places, "link_order_city"))
+    orders, employee = runtime.materialize(dds.orders(lines), "orders"), runtime.materialize(dds.build_table(spark, lines, people, "employee", {}), "employee")
+    grain = runtime.materialize(dds.order_grain(lines, orders), "grain")
+    assert "Aggregate" not in plan(dds.property_members(grain, people, employee))
