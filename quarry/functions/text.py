@@ -24,8 +24,12 @@ def significant_length(c: str | Column) -> Column:
 
 
 def too_long(c: str | Column, limit: int) -> Column:
-    """True where a value does not fit ``varchar(limit)``; null stays null."""
-    return significant_length(c) > F.lit(limit)
+    """True where a value does not fit ``varchar(limit)``; null stays null.
+
+    A text has at most as many characters as bytes, whose number is known, so
+    the spaces and characters of short texts need not be counted.
+    """
+    return (F.octet_length(_col(c)) > F.lit(limit)) & (significant_length(c) > F.lit(limit))
 
 
 def fit_varchar(c: str | Column, limit: int) -> Column:
@@ -35,7 +39,7 @@ def fit_varchar(c: str | Column, limit: int) -> Column:
     so that the length check still sees it.
     """
     value = _col(c)
-    cut = (F.length(value) > limit) & ~too_long(value, limit)
+    cut = (F.octet_length(value) > limit) & (F.length(value) > limit) & ~too_long(value, limit)
     return F.when(cut, F.substring(value, 1, limit)).otherwise(value)
 
 

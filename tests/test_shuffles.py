@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quarry import runtime
+from quarry.functions.text import too_long
 from quarry.operators.merge import append_members
 from quarry.plans import audits, current_lines, dds, dm
 from quarry.sources import staging
@@ -55,16 +56,6 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark, small, monkeypatch):
     assert current_lines.latest_lines(lines).rdd.getNumPartitions() == -(-lines.count() // 100)
 
 
-def test_rows_appended_in_place_continue_the_keys(spark, workdir):
-    rows = spark.range(1000).select((F.col("id") % 400).alias("v")).repartition(7)
-    schema = spark.createDataFrame([], "id long, v long").schema
-    assert append_members(rows.where("v < 100"), f"{workdir}/t", schema, "id", in_place=True) == 100
-    assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 300
-    assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 0
-    stored = spark.read.schema(schema).parquet(f"{workdir}/t").orderBy("id").collect()
-    assert [r.id for r in stored] == list(range(1, 401)) and max(r.v for r in stored[:100]) == 99
-
-
 def test_spellings_are_reduced_before_they_are_sorted(spark, small):
     found = plan(dm.product_members(staging.order_lines(spark, small)))
     assert found.rindex("HashAggregate") > found.rindex("SortAggregate")
@@ -78,3 +69,21 @@ def test_link_and_property_rows_are_not_shuffled_before_they_are_numbered(spark,
     orders, employee = runtime.materialize(dds.orders(lines), "orders"), runtime.materialize(dds.build_table(spark, lines, people, "employee", {}), "employee")
     grain = runtime.materialize(dds.order_grain(lines, orders), "grain")
     assert "Aggregate" not in plan(dds.property_members(grain, people, employee))
+
+
+def test_rows_appended_in_place_continue_the_keys(spark, workdir):
+    rows = spark.range(1000).select((F.col("id") % 400).alias("v")).repartition(7)
+    schema = spark.createDataFrame([], "id long, v long").schema
+    assert append_members(rows.where("v < 100"), f"{workdir}/t", schema, "id", in_place=True) == 100
+    assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 300
+    assert append_members(rows, f"{workdir}/t", schema, "id", in_place=True) == 0
+    stored = spark.read.schema(schema).parquet(f"{workdir}/t").orderBy("id").collect()
+    assert [r.id for r in stored] == list(range(1, 401)) and max(r.v for r in stored[:100]) == 99
+
+
+def test_characters_are_only_counted_in_texts_with_more_bytes(spark):
+    texts = {"éé": False, "ééé": False, "éééé": True, "abc   ": False, "abcd": True, "": False, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select("t", too_long("t", 3).alias("long"))
+    assert {r.t: r.long for r in found.collect()} == texts
+    assert "octet_length" in plan(rows.where(too_long("t", 3)))
