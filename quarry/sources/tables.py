@@ -115,42 +115,41 @@ def write_table(
     writer.parquet(path)
 
 
-#: Bits of each column that a position on the curve holds.
-CURVE_BITS = 16
 #: Rows per file of a table laid out along a curve, and its least number of files.
 CURVE_FILE_ROWS = 4_000_000
 CURVE_FILES = 64
 
 
-def curve_position(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A row's place on a curve that keeps rows near in all ``columns`` (whole numbers) near each other.
+def curve_position(df: DataFrame, columns: Sequence[str], bands: int) -> Column:
+    """A row's place on a curve through two columns of whole numbers, which winds through ``bands`` of the first.
 
-    Each column is scaled to its range in ``df``, and the bits of the scaled
-    values take turns, the highest first (a Z-order curve).
+    It runs up the second column in one band and down in the next, so that
+    a stretch of it that reaches into another band stays narrow in both.
     """
     ends = df.agg(*[f(c).cast("long").alias(f"{f.__name__}_{i}") for i, c in enumerate(columns) for f in (F.min, F.max)]).first()
-    position = F.lit(0).cast("long")
-    for i, column in enumerate(columns):
+
+    def scaled(i: int, steps: int) -> Column:
         low, high = ends[f"min_{i}"] or 0, ends[f"max_{i}"] or 0
-        scaled = F.floor((F.col(column) - low) * F.lit(float(1 << CURVE_BITS) / (high - low + 1)))
-        for bit in range(CURVE_BITS):
-            position = position.bitwiseOR(F.shiftleft(F.shiftright(scaled, bit).bitwiseAND(F.lit(1)), len(columns) * bit + i))
-    return position
+        return F.floor((F.col(columns[i]) - low) * F.lit(float(steps) / (high - low + 1)))
+
+    band, along = scaled(0, bands), scaled(1, 1 << 31)
+    return F.shiftleft(band, 32) + F.when(band % 2 == 0, along).otherwise((1 << 31) - along)
 
 
 def write_along_curve(df: DataFrame, path: str, columns: Sequence[str], file_rows: int = CURVE_FILE_ROWS) -> None:
-    """Write a new table folder that serves lookups by each of ``columns`` alike.
+    """Write a new table folder that serves lookups by each of two ``columns`` alike.
 
-    Each file covers a narrow range of every column, so its statistics let
+    Each file covers a narrow range of both columns, so its statistics let
     readers skip most files whichever column they filter on; of n files, a
-    value that few rows hold is in about the square root of n for two columns.
+    value that few rows hold is in about the square root of n.
     """
     df = materialize(df, "curve-rows")
     files = max(CURVE_FILES, -(-df.count() // file_rows))
-    place = "__place"
+    # the first column again, so that a value of the second that many rows hold fills several files
+    place = ["__place", columns[0]]
     (
-        df.withColumn(place, curve_position(df, columns)).repartitionByRange(files, place)
-        .sortWithinPartitions(place).drop(place).write.mode("errorifexists").parquet(path)
+        df.withColumn("__place", curve_position(df, columns, round(files**0.5))).repartitionByRange(files, *place)
+        .sortWithinPartitions(*place).drop("__place").write.mode("errorifexists").parquet(path)
     )
 
 
