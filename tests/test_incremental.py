@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.operators import merge
-from quarry.operators.merge import append_members, current_rows, merge_latest
+from quarry.operators.merge import append_members, current_rows, latest_per_key, merge_latest
 from quarry.plans import dm
 from quarry.sources import staging
 from quarry.sources.blocks import publish_blocks, read_blocks, write_blocks
@@ -119,6 +119,26 @@ def test_merges_shuffle_only_rows_with_delivered_keys(spark, workdir, monkeypatc
     assert found == {(1, 80_000 - later.count() + 1), (2, later.count() - 1), (3, 1)}
 
 
+def test_merges_compare_only_rows_whose_key_occurs_again(spark, workdir, monkeypatch):
+    compared = []
+
+    def record(rows, *by):
+        compared.append(rows.count())
+        return latest_per_key(rows, *by)
+
+    monkeypatch.setattr(merge, "latest_per_key", record)
+    first = spark.range(-2_000, 2_000_000, 1_000).selectExpr("id AS k", "1 AS v")
+    first = first.union(first.where("k < 0").withColumn("v", F.lit(2)))
+    # two new keys, one of them twice, and one that is stored
+    second = spark.createDataFrame([(7, 3), (9, 3), (9, 4), (5_000, 5)], "k long, v int")
+    for batch in (first, second, second):
+        merge_latest(batch, f"{workdir}/t", "k", "v")
+    assert compared == [4, 4, 7]
+    found = {r.k: r.v for r in current_rows(spark, f"{workdir}/t").where("v > 1").collect()}
+    assert found == {-2_000: 2, -1_000: 2, 7: 3, 9: 4, 5_000: 5}
+    assert current_rows(spark, f"{workdir}/t").count() == 2_004
+
+
 def test_blocks_are_written_as_they_come_and_found_by_statistics(spark, workdir):
     rows = spark.range(0, 90, 1, 1).withColumn("key_block", F.col("id") % 3)
     write_blocks(rows, workdir, "rows", "made")
